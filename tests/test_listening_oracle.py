@@ -1,0 +1,32 @@
+"""Listening reports agree with their reference SQL on the sample tables."""
+
+import pytest
+
+from cadenza.plans import listening
+from cadenza.plans.sql import reference_sql
+
+from .conftest import data_dir
+from .oracle import assert_same_rows
+
+REPORTS = {
+    "artist_country_reach": listening.run_artist_country_reach,
+    "source_device_mix": listening.run_source_device_mix,
+    "completion_by_hour": listening.run_completion_by_hour,
+    "user_daily_listening": listening.run_user_daily_listening,
+    "top_tracks_per_artist": listening.run_top_tracks_per_artist,
+    "track_weekly_trend": listening.run_track_weekly_trend,
+    "listening_sessions": listening.run_listening_sessions,
+    "rolling_weekly_listeners": listening.run_rolling_weekly_listeners,
+    "new_vs_returning_listeners": listening.run_new_vs_returning_listeners,
+    "lapsed_listeners": listening.run_lapsed_listeners,
+    "duplicate_play_report": listening.run_duplicate_play_report,
+    "explicit_listening_share": listening.run_explicit_listening_share,
+    "listening_by_plan": listening.run_listening_by_plan,
+}
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(REPORTS))
+def test_matches_reference_sql(spark, name, scale):
+    folder = data_dir(scale)
+    assert_same_rows(REPORTS[name](spark, folder), reference_sql(name), folder)
