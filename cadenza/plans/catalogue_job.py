@@ -105,10 +105,10 @@ def stage_counts(raw_tracks: DataFrame, raw_chart: DataFrame, terms: DataFrame)
         ("chart_selected", chart_selected),
         ("merged", merged),
     ]
-    return _count_union(stages)
+    return count_stages(stages)
 
 
-def _count_union(stages: list[tuple[str, DataFrame]]) -> DataFrame:
+def count_stages(stages: list[tuple[str, DataFrame]]) -> DataFrame:
     parts = [
         df.agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(name).alias("stage"), F.col("row_count")
