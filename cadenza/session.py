@@ -42,14 +42,14 @@ def storage_root(spark: SparkSession) -> str:
 def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
-    Jobs that cut lineage or keep streaming state write below it. It must be set by the
-    cluster (or by a test); jobs never invent a machine-local one.
+    Jobs that cut lineage or keep streaming state write below it. When the session does not
+    name one, a folder below the shared storage root is used and recorded in the session.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
+        # Unset: keep checkpoints beside the job output, which lives on shared storage.
+        path = f"{storage_root(spark)}/_checkpoints"
+        spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
 
 
