@@ -80,7 +80,8 @@ def _new_kept_rows(spark: SparkSession, batch: DataFrame, kept_path: str) -> Dat
 
 def _overwrite_partitions(df: DataFrame, path: str, column: str) -> None:
     (
-        df.write.mode("overwrite")
+        df.repartition(column)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(column)
         .parquet(path)
@@ -124,7 +125,10 @@ def process_play_batch(spark: SparkSession, tables: PlayStreamTables, reports: t
         stage = f"{tables.root}/_incoming/batch={batch_id}"
         incoming.write.mode("overwrite").parquet(stage)
         fresh = spark.read.parquet(stage)
-        fresh.write.mode("append").partitionBy("play_date").parquet(tables.kept)
+        # One file per touched day and batch: a micro-batch is small next to a day's plays.
+        fresh.repartition("play_date").write.mode("append").partitionBy("play_date").parquet(
+            tables.kept
+        )
         kept = spark.read.parquet(tables.kept)
         if "daily_artist_listeners" in reports or "hourly_track_plays" in reports:
             days = fresh.select("play_date").distinct()
@@ -212,7 +216,9 @@ def start_subscription_stream(
             rows = rows.join(loaded, [*EVENT_KEY, "date_id"], "left_anti")
         stage = f"{fact}_incoming/batch={batch_id}"
         rows.write.mode("overwrite").parquet(stage)
-        spark.read.parquet(stage).write.mode("append").partitionBy("date_id").parquet(fact)
+        spark.read.parquet(stage).repartition("date_id").write.mode("append").partitionBy(
+            "date_id"
+        ).parquet(fact)
 
     return (
         file_stream(spark, SUBSCRIPTION_EVENTS, source, pattern)
