@@ -139,6 +139,7 @@ class Dimensions:
 def build_dimensions(
     plays: DataFrame, snapshots: DataFrame, track_meta: DataFrame, subscription_events: DataFrame
 ) -> Dimensions:
+    """Dimension plans (not yet stored)."""
     artists = scd2.with_artist_keys(scd2.build_history(snapshots))
     return Dimensions(
         artists=artists,
@@ -147,6 +148,21 @@ def build_dimensions(
     )
 
 
+def store_dimensions(dims: Dimensions, folder: str) -> Dimensions:
+    """Write the dimensions below ``folder`` and return them read back.
+
+    Keys are fixed once stored, and every later fact job reads the stored tables instead of
+    recomputing them from the logs.
+    """
+    spark = dims.artists.sparkSession
+    out = {}
+    for name in ("artists", "tracks", "users"):
+        path = f"{folder}/dim_{name}"
+        files.write_table(getattr(dims, name), path)
+        out[name] = spark.read.parquet(path)
+    return Dimensions(**out)
+
+
 # ----------------------------------------------------------------------------------------------
 # play fact
 

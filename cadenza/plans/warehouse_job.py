@@ -97,8 +97,9 @@ def artist_history(spark: SparkSession, folder: str) -> DataFrame:
 # facts
 
 
-def _dims(t: RawTables) -> wh.Dimensions:
-    return wh.build_dimensions(t.plays, t.artist_snapshots, t.track_meta, t.subscription_events)
+def _dims(t: RawTables, root: str) -> wh.Dimensions:
+    dims = wh.build_dimensions(t.plays, t.artist_snapshots, t.track_meta, t.subscription_events)
+    return wh.store_dimensions(dims, f"{root}/dw")
 
 
 def _fact_natural(spark: SparkSession, path: str) -> DataFrame:
@@ -109,7 +110,7 @@ def streams_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """Load the whole play period into an empty fact (month by month), report dropped plays."""
     t = _tables(spark, folder)
     root = session.run_folder(session.storage_root(spark), "backfill")
-    dims = _dims(t)
+    dims = _dims(t, root)
     wh.backfill_fact(t.plays, dims, f"{root}/fact_streams")
     files.write_table(
         wh.dropped_plays(t.plays, dims, PERIOD_START, PERIOD_END), f"{root}/fact_streams_dropped"
@@ -121,7 +122,7 @@ def streams_backfill_resume(spark: SparkSession, folder: str) -> DataFrame:
     """A backfill stopped after a few months and started again ends as one uninterrupted run."""
     t = _tables(spark, folder)
     root = session.run_folder(session.storage_root(spark), "backfill_resume")
-    dims = _dims(t)
+    dims = _dims(t, root)
     fact = f"{root}/fact_streams"
     wh.backfill_fact(t.plays, dims, fact, stop_after_chunks=3)
     wh.backfill_fact(t.plays, dims, fact)
@@ -134,7 +135,7 @@ def streams_daily_load(spark: SparkSession, folder: str, day: dt.date | None = N
     day = day or dt.date(2024, 2, 29)
     t = _tables(spark, folder)
     root = session.run_folder(session.storage_root(spark), "daily_load")
-    dims = _dims(t)
+    dims = _dims(t, root)
     fact = f"{root}/fact_streams"
     before = day - dt.timedelta(days=1)
     after = day + dt.timedelta(days=1)
