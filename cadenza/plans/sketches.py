@@ -1,8 +1,10 @@
 """Approximate reports for very large play logs, and reproducible per-artist sampling.
 
-Distinct counts use HyperLogLog++ (``approx_count_distinct``) and quantiles the
-Greenwald-Khanna summary behind ``percentile_approx``; both merge partial sketches, so a heavy
-artist or track is summarised on every executor before anything is shuffled.
+Distinct counts use the DataSketches HLL sketch (``hll_sketch_agg``): small groups are kept as
+an exact list of hashed ids, large ones as 2^14 registers (about 0.8% standard error), and
+sketches merge, so they can also be stored and combined across days. Quantiles use the
+Greenwald-Khanna summary behind ``percentile_approx``. Both aggregate partially on every
+executor, so a heavy artist or track is summarised before anything is shuffled.
 """
 
 from __future__ import annotations
@@ -12,26 +14,28 @@ from pyspark.sql import functions as F
 
 from cadenza.functions.dates import utc_day
 
-#: Relative standard deviation of the distinct-count sketch; 1% keeps 5% error far out of reach.
-DISTINCT_RSD = 0.01
+#: log2 of the HLL sketch's register count; 14 gives about 0.8% standard error.
+HLL_LG_K = 14
 
 #: percentile_approx accuracy: rank error at most 1/accuracy of the group size.
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_artist_mau(plays: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_distinct(col: str, lg_k: int = HLL_LG_K):
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k)).cast("double")
+
+
+def approx_artist_mau(plays: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
     """Approximate distinct listeners per UTC calendar month and artist."""
     day = utc_day("listened_at")
     return plays.groupBy(
         F.year(day).cast("int").alias("year"), F.month(day).cast("int").alias("month"), "artist_id"
-    ).agg(F.approx_count_distinct("user_id", rsd).cast("double").alias("approx_listeners"))
+    ).agg(approx_distinct("user_id", lg_k).alias("approx_listeners"))
 
 
-def approx_track_listeners(plays: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_track_listeners(plays: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
     """Approximate distinct lifetime listeners per track."""
-    return plays.groupBy("track_id").agg(
-        F.approx_count_distinct("user_id", rsd).cast("double").alias("approx_listeners")
-    )
+    return plays.groupBy("track_id").agg(approx_distinct("user_id", lg_k).alias("approx_listeners"))
 
 
 def duration_quantiles(plays: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
