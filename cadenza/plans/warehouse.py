@@ -592,3 +592,140 @@ def refresh_warehouse(
     )
     files.write_table(track_completion(fact, artists, dims.tracks), wh.mart("top_tracks"))
     return with_natural_ids(fact)
+
+
+# ----------------------------------------------------------------------------------------------
+# scheduled daily run
+
+
+def _overwrite_partitions(df: DataFrame, path: str, column: str) -> None:
+    (
+        df.repartition(column)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(column)
+        .parquet(path)
+    )
+
+
+def _month_range(day: dt.date) -> tuple[int, int]:
+    first = day.replace(day=1)
+    nxt = (first + dt.timedelta(days=32)).replace(day=1)
+    last = nxt - dt.timedelta(days=1)
+    return int(first.strftime("%Y%m%d")), int(last.strftime("%Y%m%d"))
+
+
+def _key(day: dt.date) -> int:
+    return int(day.strftime("%Y%m%d"))
+
+
+def daily_increment(
+    spark: SparkSession,
+    plays: DataFrame,
+    snapshots: DataFrame,
+    track_meta: DataFrame,
+    subscription_events: DataFrame,
+    root: str,
+    run_day: dt.date,
+) -> DataFrame:
+    """The scheduled run on ``run_day`` over a warehouse built by ``refresh_warehouse``.
+
+    1. apply the artist snapshot dated ``run_day``, if any (closing and opening versions);
+    2. refresh the track dimension and key new users, keeping existing keys;
+    3. load the plays and subscription events of the previous day;
+    4. update the marts only where that day counts: the day's month of artist_dau_mau, the
+       cohorts of the last 31 days of user_retention, the month of conversion_funnel, and the
+       per-track totals behind top_tracks.
+
+    Marts touched here are partitioned tables replaced partition by partition. Returns one row
+    per step with the rows it wrote.
+    """
+    wh = Warehouse(root)
+    load_day = run_day - dt.timedelta(days=1)
+    log: list[tuple[str, int]] = []
+
+    artist_table = VersionedTable(spark, wh.dw("dim_artist"))
+    artists = artist_table.read()
+    todays = snapshots.where(F.col("snapshot_date") == F.lit(run_day))
+    if not todays.isEmpty():
+        artist_table.replace(
+            scd2.apply_snapshot(artists, todays, run_day),
+            [require_clean_dimension(["artist_key"], ["artist_key", "artist_id", "valid_from"]),
+             current_only_one],
+        )
+        artists = artist_table.read()
+        log.append(("dim_artist", artists.count()))
+
+    track_table = VersionedTable(spark, wh.dw("dim_track"))
+    track_table.replace(
+        track_dimension(track_meta, artists, track_table.read()),
+        [require_clean_dimension(["track_key"], ["track_key", "track_id"])],
+    )
+    user_table = VersionedTable(spark, wh.dw("dim_user"))
+    users = user_table.read()
+    day_plays = plays.where(timestamp_range_filter("listened_at", load_day, load_day))
+    day_events = subscription_events.where(timestamp_range_filter("event_at", load_day, load_day))
+    newcomers = (
+        day_plays.select("user_id").unionByName(day_events.select("user_id")).distinct()
+        .join(users.select("user_id"), "user_id", "left_anti")
+    )
+    if not newcomers.isEmpty():
+        fresh = user_dimension(
+            day_plays.join(newcomers, "user_id", "left_semi"),
+            day_events.join(newcomers, "user_id", "left_semi"),
+            users,
+        ).join(newcomers, "user_id", "left_semi")
+        user_table.replace(
+            users.unionByName(fresh),
+            [require_clean_dimension(["user_key"], ["user_key", "user_id"])],
+        )
+        log.append(("dim_user_new", fresh.count()))
+    dims = Dimensions(artists, track_table.read(), user_table.read())
+
+    fact_path = wh.dw("fact_streams")
+    staged = load_fact_day(plays, dims, fact_path, load_day, f"{root}/_incoming/{_key(load_day)}")
+    log.append(("fact_streams", staged.count()))
+
+    sub_path = wh.dw("fact_subscriptions")
+    day_subs = subs.subscription_facts(day_events).join(dims.users.select("user_id", "user_key"), "user_id")
+    loaded = spark.read.parquet(sub_path).where(F.col("date_id") == _key(load_day))
+    day_subs = day_subs.join(loaded.select(*subs.EVENT_KEY), subs.EVENT_KEY, "left_anti")
+    day_subs.write.mode("append").partitionBy("date_id").parquet(sub_path)
+    log.append(("fact_subscriptions", spark.read.parquet(sub_path).where(F.col("date_id") == _key(load_day)).count()))
+
+    fact = spark.read.parquet(fact_path)
+    lo, hi = _month_range(load_day)
+    month_fact = fact.where(F.col("date_id").between(lo, hi))
+    dau_mau = artist_dau_mau(month_fact, artists).withColumn("month_key", F.lit(lo // 100))
+    _overwrite_partitions(dau_mau, wh.mart("artist_dau_mau_by_month"), "month_key")
+    log.append(("artist_dau_mau", dau_mau.count()))
+
+    # Cohorts whose 30-day window includes the load day; their members' first days are known
+    # from plays up to the load day only.
+    first_cohort = _key(load_day - dt.timedelta(days=30))
+    recent = fact.where(F.col("date_id") >= first_cohort)
+    earlier = fact.where(F.col("date_id") < first_cohort).select("user_id").distinct()
+    window_users = recent.select("user_id").distinct().join(earlier, "user_id", "left_anti")
+    retention = user_retention(recent.join(window_users, "user_id", "left_semi"))
+    _overwrite_partitions(retention, wh.mart("user_retention_by_cohort"), "cohort_date_id")
+    log.append(("user_retention", retention.count()))
+
+    sub_facts = spark.read.parquet(sub_path).where(F.col("date_id").between(lo, hi))
+    funnel = subs.conversion_funnel(sub_facts).withColumn("month_key", F.lit(lo // 100))
+    _overwrite_partitions(funnel, wh.mart("conversion_funnel_by_month"), "month_key")
+    log.append(("conversion_funnel", funnel.count()))
+
+    totals_path = wh.mart("track_artist_totals")
+    day_totals = staged.groupBy("track_id", "artist_id").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("completed")).alias("done")
+    )
+    if files.table_exists(spark, totals_path):
+        day_totals = day_totals.unionByName(spark.read.parquet(totals_path)).groupBy(
+            "track_id", "artist_id"
+        ).agg(F.sum("n").alias("n"), F.sum("done").alias("done"))
+    next_totals = f"{totals_path}_next"
+    day_totals.write.mode("overwrite").parquet(next_totals)
+    spark.read.parquet(next_totals).write.mode("overwrite").parquet(totals_path)
+    log.append(("track_artist_totals", spark.read.parquet(totals_path).count()))
+
+    return spark.createDataFrame(log, "step string, rows long")

@@ -251,3 +251,25 @@ def load_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     counts = catalogue_job.stage_counts(t.catalog_tracks, t.chart_songs, t.watch_terms)
     plays = [("plays_read", t.plays), ("facts_loaded", _fact(t))]
     return counts.unionByName(catalogue_job.count_stages(plays))
+
+
+def warehouse_daily_increment(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the warehouse up to 2025-02-27 from the snapshots before March 2025, then run the
+    scheduled job of 2025-03-01: it applies the March snapshot, loads 2025-02-28 and updates the
+    marts for that day, month and the cohorts it touches."""
+    t = _tables(spark, folder)
+    run_day = dt.date(2025, 3, 1)
+    root = session.run_folder(session.storage_root(spark), "warehouse_daily")
+    wh.refresh_warehouse(
+        spark,
+        t.plays,
+        t.artist_snapshots.where(F.col("snapshot_date") < F.lit(run_day)),
+        t.track_meta,
+        t.subscription_events.where(F.col("event_at") < F.lit(dt.datetime(2025, 2, 28, tzinfo=dt.timezone.utc))),
+        root,
+        PERIOD_START,
+        run_day - dt.timedelta(days=2),
+    )
+    return wh.daily_increment(
+        spark, t.plays, t.artist_snapshots, t.track_meta, t.subscription_events, root, run_day
+    )

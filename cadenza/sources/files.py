@@ -146,11 +146,15 @@ def _split(pdf: pd.DataFrame, parts: int):
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Replace the Parquet table at ``path``."""
-    writer = df.write.mode("overwrite")
+    """Replace the Parquet table at ``path``.
+
+    A partitioned table is clustered by its partition columns first, so each partition is
+    written by one task as one file instead of one file per task.
+    """
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+        df.repartition(*partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    else:
+        df.write.mode("overwrite").parquet(path)
 
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
