@@ -164,6 +164,16 @@ def subscriptions_fact_load(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(path).select("date_id", "user_id", "event_type", "plan_type", "event_at")
 
 
+def fact_dropped_plays(spark: SparkSession, folder: str) -> DataFrame:
+    """Plays a full backfill leaves out of the fact, counted by reason (outside the load
+    range, unknown track, unknown artist), for reconciling the fact with the raw log."""
+    t = _tables(spark, folder)
+    artists = scd2.build_history(t.artist_snapshots).select("artist_id", "is_current")
+    tracks = t.track_meta.select("track_id").distinct()
+    dims = wh.Dimensions(artists=artists, tracks=tracks, users=t.plays.select("user_id"))
+    return wh.dropped_plays(t.plays, dims, PERIOD_START, PERIOD_END)
+
+
 def plays_day_layout(spark: SparkSession, folder: str) -> DataFrame:
     """Store the fact partitioned by day, ordered by artist then time, with column statistics and
     a bloom filter on user_id for point lookups; returns the stored rows."""
