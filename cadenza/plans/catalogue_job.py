@@ -155,6 +155,26 @@ def run_catalogue(
     return CatalogueRun(merged, marts, summary, counts, written, published)
 
 
+def run_catalogue_from_exports(
+    spark: SparkSession,
+    tracks_csv: str,
+    chart_csv: str,
+    watch_terms: DataFrame,
+    out_root: str,
+    jdbc_url: str | None = None,
+    jdbc_properties: dict[str, str] | None = None,
+) -> CatalogueRun:
+    """The catalogue job over landed CSV exports: the catalogue as UTF-8, the chart as Latin-1,
+    both read with an all-text schema taken from their header rows."""
+    def text_schema(path: str, encoding: str):
+        header = spark.read.option("encoding", encoding).option("header", "true").csv(path).columns
+        return files.all_text_schema(header)
+
+    tracks = files.read_catalogue_csv(spark, tracks_csv, text_schema(tracks_csv, "UTF-8"))
+    chart = files.read_chart_csv(spark, chart_csv, text_schema(chart_csv, "ISO-8859-1"))
+    return run_catalogue(spark, tracks, chart, watch_terms, out_root, jdbc_url, jdbc_properties)
+
+
 def catalogue_run(spark: SparkSession, folder: str) -> DataFrame:
     """The whole catalogue job over the raw tables in ``folder``; returns the merged table."""
     tracks, chart, terms = _inputs(spark, folder)

@@ -5,8 +5,8 @@ written so that a very heavy listener or artist never ends up whole in one task:
 
 * aggregations shuffle on their full grouping key after a map-side partial aggregate;
 * joins to dimension-like tables happen after plays were reduced to one row per join key;
-* per-listener ordering (sessions) is computed per listener *and day*, with a small per-day
-  carry-over step, instead of one window over all of a listener's plays.
+* per-listener ordering (sessions) is computed per listener *and hour*, with a small
+  carry-over step between hours, instead of one window over all of a listener's plays.
 """
 
 from __future__ import annotations
@@ -127,43 +127,45 @@ def sessions_of(p: DataFrame, gap: dt.timedelta = SESSION_GAP) -> DataFrame:
     """Sessions of already deduplicated plays.
 
     A play opens a session when the previous play of the same listener started more than
-    ``gap`` earlier. The previous play is looked up inside (listener, day) partitions; the first
-    play of a day looks at the last play of the listener's previous active day, taken from a
-    per-day summary. Session starts are carried the same way, so no task ever holds more than
-    one listener-day of plays.
+    ``gap`` earlier. The previous play is looked up inside (listener, hour) slots; the first
+    play of a slot looks at the last play of the listener's previous active slot, taken from a
+    per-slot summary. Session starts are carried the same way, so no task ever holds more than
+    one listener-hour of plays, however heavy the listener.
     """
     gap_us = int(gap.total_seconds() * 1_000_000)
-    p = p.withColumns({"day": utc_day("listened_at"), "_us": F.unix_micros("listened_at")})
+    p = p.withColumns(
+        {"_slot": F.date_trunc("hour", "listened_at"), "_us": F.unix_micros("listened_at")}
+    )
     # stream_id breaks ties between plays starting at the same instant, so every window below
     # sees the same order.
-    in_day = Window.partitionBy("user_id", "day").orderBy("_us", "stream_id")
-    p = p.withColumn("_prev_us", F.lag("_us").over(in_day))
+    in_slot = Window.partitionBy("user_id", "_slot").orderBy("_us", "stream_id")
+    p = p.withColumn("_prev_us", F.lag("_us").over(in_slot))
 
-    # Per listener-day: the last play time; the previous active day's last play comes from a
-    # window over these summaries (one row per listener and day).
-    days = p.groupBy("user_id", "day").agg(F.max("_us").alias("_last_us"))
-    by_day = Window.partitionBy("user_id").orderBy("day")
-    days = days.withColumn("_carry_us", F.lag("_last_us").over(by_day))
+    # Per listener-slot: the last play time; the previous active slot's last play comes from a
+    # window over these summaries (one row per listener and active hour).
+    slots = p.groupBy("user_id", "_slot").agg(F.max("_us").alias("_last_us"))
+    by_slot = Window.partitionBy("user_id").orderBy("_slot")
+    slots = slots.withColumn("_carry_us", F.lag("_last_us").over(by_slot))
 
-    p = p.join(days.select("user_id", "day", "_carry_us"), ["user_id", "day"])
+    p = p.join(slots.select("user_id", "_slot", "_carry_us"), ["user_id", "_slot"])
     prev = F.coalesce(F.col("_prev_us"), F.col("_carry_us"))
     p = p.withColumn("_opens", prev.isNull() | ((F.col("_us") - prev) > gap_us))
 
-    # Latest session start at or before each play, first within the day ...
-    upto = in_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # Latest session start at or before each play, first within the slot ...
+    upto = in_slot.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     p = p.withColumn(
-        "_start_in_day", F.max(F.when(F.col("_opens"), F.col("_us"))).over(upto)
+        "_start_in_slot", F.max(F.when(F.col("_opens"), F.col("_us"))).over(upto)
     )
-    # ... then, for plays before the day's first opening, the last start of earlier days.
-    starts = p.groupBy("user_id", "day").agg(
-        F.max(F.when(F.col("_opens"), F.col("_us"))).alias("_day_last_start")
+    # ... then, for plays before the slot's first opening, the last start of earlier slots.
+    starts = p.groupBy("user_id", "_slot").agg(
+        F.max(F.when(F.col("_opens"), F.col("_us"))).alias("_slot_last_start")
     )
-    earlier = by_day.rowsBetween(Window.unboundedPreceding, -1)
+    earlier = by_slot.rowsBetween(Window.unboundedPreceding, -1)
     starts = starts.withColumn(
-        "_earlier_start", F.last("_day_last_start", ignorenulls=True).over(earlier)
+        "_earlier_start", F.last("_slot_last_start", ignorenulls=True).over(earlier)
     )
-    p = p.join(starts.select("user_id", "day", "_earlier_start"), ["user_id", "day"])
-    p = p.withColumn("_session", F.coalesce("_start_in_day", "_earlier_start"))
+    p = p.join(starts.select("user_id", "_slot", "_earlier_start"), ["user_id", "_slot"])
+    p = p.withColumn("_session", F.coalesce("_start_in_slot", "_earlier_start"))
     return p.groupBy("user_id", "_session").agg(
         F.min("listened_at").alias("session_start"),
         F.max("listened_at").alias("session_end"),

@@ -89,3 +89,27 @@ def test_missing_driver_fails(spark):
         assert "not available" in str(exc)
     else:
         raise AssertionError("expected a failure")
+
+
+def test_catalogue_job_from_csv_exports(spark, tmp_path):
+    from cadenza.plans import catalogue_job
+    from cadenza.sources.raw import WATCH_TERMS
+
+    from .conftest import data_dir
+
+    folder = data_dir("sf0.001")
+    raw = spark.read.parquet(f"{folder}/catalog_tracks.parquet")
+    chart = spark.read.parquet(f"{folder}/chart_songs.parquet")
+    as_text = [c for c in raw.columns]
+    files.write_csv(raw.select(*[F.col(c).cast("string") for c in as_text]), str(tmp_path / "tracks"))
+    chart.select(*[F.col(c).cast("string") for c in chart.columns]).write.options(
+        **files.CSV_OPTIONS
+    ).option("encoding", "ISO-8859-1").csv(str(tmp_path / "chart"))
+    terms = spark.read.schema(WATCH_TERMS).parquet(f"{folder}/watch_terms.parquet")
+    run = catalogue_job.run_catalogue_from_exports(
+        spark, str(tmp_path / "tracks"), str(tmp_path / "chart"), terms, str(tmp_path / "out")
+    )
+    direct = catalogue_job.enriched_catalogue(spark, folder)
+    assert run.merged.count() == direct.count()
+    assert set(run.written_marts) <= {"top_tracks", "artist_profile", "genre_profile", "explicit_analysis"}
+    assert run.summary.first().track_count == direct.count()
