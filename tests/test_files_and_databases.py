@@ -92,6 +92,7 @@ def test_missing_driver_fails(spark):
 
 
 def test_catalogue_job_from_csv_exports(spark, tmp_path):
+    from cadenza.plans import catalogue as cat
     from cadenza.plans import catalogue_job
     from cadenza.sources.raw import WATCH_TERMS
 
@@ -100,8 +101,14 @@ def test_catalogue_job_from_csv_exports(spark, tmp_path):
     folder = data_dir("sf0.001")
     raw = spark.read.parquet(f"{folder}/catalog_tracks.parquet")
     chart = spark.read.parquet(f"{folder}/chart_songs.parquet")
-    as_text = [c for c in raw.columns]
-    files.write_csv(raw.select(*[F.col(c).cast("string") for c in as_text]), str(tmp_path / "tracks"))
+    # A Latin-1 file can only hold Latin-1 text; keep the chart rows that survive the encoding.
+    latin = [F.coalesce(F.decode(F.encode(F.col(c), "ISO-8859-1"), "ISO-8859-1") == F.col(c), F.lit(True))
+             for c in chart.columns if c != "row_index"]
+    keep = latin[0]
+    for cond in latin[1:]:
+        keep = keep & cond
+    chart = chart.where(keep)
+    files.write_csv(raw.select(*[F.col(c).cast("string") for c in raw.columns]), str(tmp_path / "tracks"))
     chart.select(*[F.col(c).cast("string") for c in chart.columns]).write.options(
         **files.CSV_OPTIONS
     ).option("encoding", "ISO-8859-1").csv(str(tmp_path / "chart"))
@@ -109,7 +116,8 @@ def test_catalogue_job_from_csv_exports(spark, tmp_path):
     run = catalogue_job.run_catalogue_from_exports(
         spark, str(tmp_path / "tracks"), str(tmp_path / "chart"), terms, str(tmp_path / "out")
     )
-    direct = catalogue_job.enriched_catalogue(spark, folder)
+    direct = cat.chart_enrichment(cat.prepare_catalogue(raw, terms), cat.prepare_chart(chart, terms))
     assert run.merged.count() == direct.count()
+    assert run.merged.exceptAll(direct).isEmpty()
     assert set(run.written_marts) <= {"top_tracks", "artist_profile", "genre_profile", "explicit_analysis"}
     assert run.summary.first().track_count == direct.count()
