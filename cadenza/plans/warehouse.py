@@ -76,6 +76,34 @@ def date_dimension(
     )
 
 
+# ----------------------------------------------------------------------------------------------
+# column defaults
+
+
+def column_defaults(now: dt.datetime) -> dict[str, dict[str, object]]:
+    """Values the warehouse tables give to columns a load leaves out, per table."""
+    today = now.date()
+    return {
+        "raw.streams": {"loaded_at": now},
+        "raw.artists": {"verified": False, "loaded_at": now},
+        "raw.tracks": {"loaded_at": now},
+        "raw.user_subscriptions": {"loaded_at": now},
+        "dw.dim_artist": {"valid_from": today, "is_current": True},
+        "dw.dim_user": {"plan_type": "free"},
+    }
+
+
+def apply_defaults(df: DataFrame, table: str, now: dt.datetime) -> DataFrame:
+    """Add the table's defaulted columns that ``df`` omits; columns it carries keep their values,
+    explicit NULLs included. The clock is a parameter so that loads are repeatable."""
+    missing = {
+        name: F.lit(value)
+        for name, value in column_defaults(now)[table].items()
+        if name not in df.columns
+    }
+    return df.withColumns(missing) if missing else df
+
+
 # ----------------------------------------------------------------------------------------------
 # dimensions
 

@@ -211,3 +211,12 @@ def test_refresh_twice_changes_nothing(spark, tmp_path, scale):
     dim2 = spark.read.parquet(f"{root}/dw/dim_artist/v=2").collect()
     assert Counter(map(tuple, first)) == Counter(map(tuple, second))
     assert Counter(map(tuple, dim1)) == Counter(map(tuple, dim2))
+
+
+def test_defaults_fill_only_omitted_columns(spark):
+    now = dt.datetime(2025, 1, 2, 3, 4, 5, tzinfo=dt.timezone.utc)
+    rows = spark.createDataFrame([("a", None)], "artist_id string, is_current boolean")
+    out = wh.apply_defaults(rows, "dw.dim_artist", now).first()
+    assert out.is_current is None and out.valid_from == D(2025, 1, 2)
+    users = wh.apply_defaults(spark.createDataFrame([("u",)], "user_id string"), "dw.dim_user", now).first()
+    assert users.plan_type == "free"
