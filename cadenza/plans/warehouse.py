@@ -267,11 +267,13 @@ def days_between(start: dt.date, end: dt.date) -> list[dt.date]:
     return [start + dt.timedelta(days=i) for i in range((end - start).days + 1)]
 
 
-def month_chunks(start: dt.date, end: dt.date) -> list[tuple[dt.date, dt.date]]:
-    """Consecutive calendar-month ranges covering ``start``..``end``."""
+def month_chunks(start: dt.date, end: dt.date, months: int = 1) -> list[tuple[dt.date, dt.date]]:
+    """Consecutive ranges of ``months`` calendar months covering ``start``..``end``."""
     chunks, lo = [], start
     while lo <= end:
-        nxt = (lo.replace(day=1) + dt.timedelta(days=32)).replace(day=1)
+        nxt = lo.replace(day=1)
+        for _ in range(months):
+            nxt = (nxt + dt.timedelta(days=32)).replace(day=1)
         hi = min(end, nxt - dt.timedelta(days=1))
         chunks.append((lo, hi))
         lo = hi + dt.timedelta(days=1)
@@ -295,8 +297,10 @@ def backfill_fact(
     start: dt.date = PERIOD_START,
     end: dt.date = PERIOD_END,
     stop_after_chunks: int | None = None,
+    months_per_job: int = 3,
 ) -> int:
-    """Load every day of ``start``..``end`` into the fact, one month per job, resumably.
+    """Load every day of ``start``..``end`` into the fact, ``months_per_job`` months per job,
+    resumably.
 
     Each job overwrites its days' partitions and, only after its commit, appends those days to
     the load log ``<fact_path>_log``. A restart skips logged days and redoes the rest; since a
@@ -307,7 +311,7 @@ def backfill_fact(
     log_path = f"{fact_path}_log"
     done = completed_days(spark, log_path)
     jobs = 0
-    for lo, hi in month_chunks(start, end):
+    for lo, hi in month_chunks(start, end, months_per_job):
         keys = [int(d.strftime("%Y%m%d")) for d in days_between(lo, hi)]
         if all(k in done for k in keys):
             continue

@@ -107,7 +107,7 @@ def _fact_natural(spark: SparkSession, path: str) -> DataFrame:
 
 
 def streams_backfill(spark: SparkSession, folder: str) -> DataFrame:
-    """Load the whole play period into an empty fact (month by month), report dropped plays."""
+    """Load the whole play period into an empty fact (quarter by quarter), report dropped plays."""
     t = _tables(spark, folder)
     root = session.run_folder(session.storage_root(spark), "backfill")
     dims = _dims(t, root)

@@ -192,9 +192,9 @@ def test_backfill_resume_equals_single_run(spark, tmp_path):
     once = str(tmp_path / "once")
     wh.backfill_fact(plays, dims, once, start, end)
     resumed = str(tmp_path / "resumed")
-    assert wh.backfill_fact(plays, dims, resumed, start, end, stop_after_chunks=2) == 2
-    assert wh.backfill_fact(plays, dims, resumed, start, end) == 4
-    assert wh.backfill_fact(plays, dims, resumed, start, end) == 0
+    assert wh.backfill_fact(plays, dims, resumed, start, end, stop_after_chunks=2, months_per_job=1) == 2
+    assert wh.backfill_fact(plays, dims, resumed, start, end, months_per_job=1) == 4
+    assert wh.backfill_fact(plays, dims, resumed, start, end, months_per_job=1) == 0
     a = spark.read.parquet(once).drop("stream_id")
     b = spark.read.parquet(resumed).drop("stream_id")
     assert a.count() == b.count() and a.exceptAll(b).isEmpty()
