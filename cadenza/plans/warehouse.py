@@ -108,11 +108,16 @@ def apply_defaults(df: DataFrame, table: str, now: dt.datetime) -> DataFrame:
 # dimensions
 
 
+def latest_track_rows(track_meta: DataFrame) -> DataFrame:
+    """Each track's latest delivery (greatest loaded_at)."""
+    return keep_first(track_meta, ["track_id"], [F.col("loaded_at").desc()])
+
+
 def track_dimension(
     track_meta: DataFrame, artist_dim: DataFrame, existing: DataFrame | None = None
 ) -> DataFrame:
     """One row per delivered track with its latest delivery and its artist's current key."""
-    latest = keep_first(track_meta, ["track_id"], [F.col("loaded_at").desc()])
+    latest = latest_track_rows(track_meta)
     current = artist_dim.where("is_current").select("artist_id", "artist_key")
     tracks = latest.join(current, "artist_id", "left")
     keyed = assign_keys(

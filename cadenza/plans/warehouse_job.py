@@ -229,7 +229,8 @@ def user_retention_date_key(spark: SparkSession, folder: str) -> DataFrame:
 
 def track_completion(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
-    tracks = wh.track_dimension(t.track_meta, scd2.with_artist_keys(_history(t)))
+    # The mart needs only the tracks' latest attributes, not their keys.
+    tracks = wh.latest_track_rows(t.track_meta)
     mart = wh.track_completion(_fact(t), _history(t), tracks)
     stored = _store_mart(spark, "top_tracks", mart)
     return stored.orderBy(F.col("total_streams").desc(), "track_id", "artist_name")
