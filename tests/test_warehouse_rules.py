@@ -220,3 +220,31 @@ def test_defaults_fill_only_omitted_columns(spark):
     assert out.is_current is None and out.valid_from == D(2025, 1, 2)
     users = wh.apply_defaults(spark.createDataFrame([("u",)], "user_id string"), "dw.dim_user", now).first()
     assert users.plan_type == "free"
+
+
+def test_daily_increment_matches_a_full_build(spark, tmp_path):
+    t = data_dir("sf0.001")
+    plays, snaps, meta, events = (
+        read_table(spark, t, n) for n in ("plays", "artist_snapshots", "track_meta", "subscription_events")
+    )
+    run_day = D(2025, 3, 1)
+    root = str(tmp_path / "wh")
+    wh.refresh_warehouse(
+        spark, plays, snaps.where(F.col("snapshot_date") < F.lit(run_day)), meta,
+        events.where(F.col("event_at") < F.lit(dt.datetime(2025, 2, 28, tzinfo=dt.timezone.utc))),
+        root, D(2024, 1, 1), D(2025, 2, 27),
+    )
+    log = {r.step: r.rows for r in wh.daily_increment(spark, plays, snaps, meta, events, root, run_day).collect()}
+    fact = spark.read.parquet(f"{root}/dw/fact_streams")
+    day = fact.where(F.col("date_id") == 20250228)
+    assert day.count() == log["fact_streams"]
+    # The increment's artist dimension equals a build from every snapshot up to the run day.
+    dim = wh.VersionedTable(spark, f"{root}/dw/dim_artist").read()
+    full = scd2.build_history(snaps.where(F.col("snapshot_date") <= F.lit(run_day)))
+    cols = ["artist_id", "followers", "popularity", "valid_from", "valid_to", "is_current"]
+    assert Counter(map(tuple, dim.select(cols).collect())) == Counter(map(tuple, full.select(cols).collect()))
+    # The month's DAU/MAU partition equals the mart computed from the whole fact of that month.
+    month = spark.read.parquet(f"{root}/mart/artist_dau_mau_by_month").where("month_key = 202502")
+    expected = wh.artist_dau_mau(fact.where(F.col("date_id").between(20250201, 20250228)), dim)
+    assert month.drop("month_key").exceptAll(expected).isEmpty()
+    assert month.count() == expected.count()
