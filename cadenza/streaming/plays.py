@@ -9,8 +9,9 @@ declared schema). Each micro-batch goes through ``foreachBatch``:
    partition pruning) - however late a copy arrives, it meets its original;
 2. append the kept rows to the deduplicated play table;
 3. refresh each live report for exactly what the batch touched: the affected day partitions
-   (daily listeners, hourly track plays) or the affected listener buckets (sessions) are
-   recomputed from the deduplicated table and replaced with dynamic partition overwrite.
+   (daily listeners, hourly track plays) are recomputed from the deduplicated table, and for
+   sessions only the kept plays near the new ones are split again; the results replace their
+   partitions with dynamic partition overwrite.
 
 Progress is in the stream checkpoint. A batch that is replayed after a failure re-runs the same
 steps: the anti-join finds its rows already kept, and the report partitions are recomputed from
@@ -19,18 +20,21 @@ the table, so nothing is lost or counted twice.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cadenza import session
 from cadenza.functions.dates import utc_day
 from cadenza.operators.dedup import PLAY_IDENTITY, keep_first
-from cadenza.plans.listening import lag_bucket, sessions_of
+from cadenza.plans.listening import SESSION_GAP, lag_bucket, sessions_of
 from cadenza.sources import files
 from cadenza.sources.raw import PLAYS, SUBSCRIPTION_EVENTS
 
-#: Listener buckets of the live session table; a batch recomputes only the buckets it touches.
-SESSION_BUCKETS = 256
+#: Inactivity that ends a session, in microseconds.
+SESSION_GAP_US = int(SESSION_GAP.total_seconds() * 1_000_000)
+
+#: Listener buckets partitioning the live session table; a batch rewrites the buckets it touches.
+SESSION_BUCKETS = 128
 
 REPORTS = ("daily_artist_listeners", "hourly_track_plays", "listening_sessions")
 
@@ -108,12 +112,80 @@ def _bucket(user: str = "user_id"):
     return F.pmod(F.xxhash64(F.col(user)), F.lit(SESSION_BUCKETS)).cast("int")
 
 
-def _refresh_sessions(spark, kept: DataFrame, buckets: DataFrame, path: str) -> None:
-    touched = kept.withColumn("user_bucket", _bucket()).join(
-        F.broadcast(buckets), "user_bucket", "left_semi"
+def _by_day(df: DataFrame, lo: str, hi: str, pad_us: int = 0) -> DataFrame:
+    """``df`` with one row per UTC day touched by [lo - pad, hi + pad] (microsecond columns)."""
+    first = F.to_date(F.timestamp_micros(F.col(lo) - F.lit(pad_us)))
+    last = F.to_date(F.timestamp_micros(F.col(hi) + F.lit(pad_us)))
+    return df.withColumn("play_date", F.explode(F.sequence(first, last)))
+
+
+def _refresh_sessions(spark, kept: DataFrame, fresh: DataFrame, path: str, gap_us: int) -> None:
+    """Update the session table for a batch of new plays without recomputing untouched sessions.
+
+    A new play can only change the sessions within ``gap`` of it. For each new play, those
+    sessions and the play span an interval; overlapping intervals of a listener are merged, the
+    kept plays inside the merged intervals are split into sessions again, and they replace the
+    old sessions inside the intervals. Sessions further than ``gap`` from every new play stay as
+    they are, so the result equals a full recomputation. Plays and sessions are paired on
+    (listener, day), and a listener has at most a few dozen sessions a day, so no join emits
+    all pairs of a heavy listener. The table is partitioned by listener bucket; a batch
+    rewrites only the buckets of its listeners.
+    """
+    if not files.table_exists(spark, path):
+        # First batch: every kept play is new, so split them all.
+        _overwrite_partitions(sessions_of(kept.select(*PLAYS.fieldNames())).withColumn(
+            "user_bucket", _bucket()), path, "user_bucket")
+        return
+    new = fresh.select("user_id", F.unix_micros("listened_at").alias("_t")).distinct()
+    current = spark.read.parquet(path)
+    old = current.select(
+        "user_id",
+        F.unix_micros("session_start").alias("_s"),
+        F.unix_micros("session_end").alias("_e"),
+    )
+    near = (
+        _by_day(old, "_s", "_e", gap_us)
+        .join(new.withColumn("play_date", F.to_date(F.timestamp_micros("_t"))), ["user_id", "play_date"])
+        .where((F.col("_s") - F.lit(gap_us) <= F.col("_t")) & (F.col("_t") <= F.col("_e") + F.lit(gap_us)))
+        .groupBy("user_id", "_t")
+        .agg(F.min("_s").alias("_smin"), F.max("_e").alias("_emax"))
+    )
+    spans = new.join(near, ["user_id", "_t"], "left").select(
+        "user_id",
+        F.least("_t", F.coalesce("_smin", "_t")).alias("_lo"),
+        F.greatest("_t", F.coalesce("_emax", "_t")).alias("_hi"),
+    )
+    # Merge intervals of a listener that overlap or lie within ``gap`` of each other: plays that
+    # close together end in one session anyway, and the merged regions are then more than
+    # ``gap`` apart, so a listener has at most a few dozen of them a day.
+    order = Window.partitionBy("user_id").orderBy("_lo", "_hi")
+    reach = F.max("_hi").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    spans = spans.withColumn(
+        "_opens", (reach.isNull() | (F.col("_lo") - reach > F.lit(gap_us))).cast("int")
+    )
+    spans = spans.withColumn("_group", F.sum("_opens").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    regions = spans.groupBy("user_id", "_group").agg(F.min("_lo").alias("_lo"), F.max("_hi").alias("_hi"))
+    region_days = _by_day(regions, "_lo", "_hi")
+    region_plays = (
+        kept.join(F.broadcast(region_days.select("play_date").distinct()), "play_date", "left_semi")
+        .join(region_days, ["user_id", "play_date"])
+        .where(F.unix_micros("listened_at").between(F.col("_lo"), F.col("_hi")))
+        .select(*PLAYS.fieldNames())
+    )
+    rebuilt = sessions_of(region_plays).withColumn("user_bucket", _bucket())
+    buckets = fresh.select(_bucket().alias("user_bucket")).distinct()
+    touched = current.join(F.broadcast(buckets), "user_bucket", "left_semi").select(*current.columns)
+    inside = (
+        touched.withColumn("_ss", F.unix_micros("session_start"))
+        .withColumn("play_date", F.to_date("session_start"))
+        .join(region_days, ["user_id", "play_date"])
+        .where((F.col("_ss") >= F.col("_lo")) & (F.col("_ss") <= F.col("_hi")))
+        .select(*current.columns)
     )
-    out = sessions_of(touched.drop("play_date")).withColumn("user_bucket", _bucket())
-    _overwrite_partitions(out, path, "user_bucket")
+    out = touched.exceptAll(inside).unionByName(rebuilt.select(*current.columns))
+    staged = f"{path}_next"
+    out.write.mode("overwrite").parquet(staged)
+    _overwrite_partitions(spark.read.parquet(staged), path, "user_bucket")
 
 
 def process_play_batch(spark: SparkSession, tables: PlayStreamTables, reports: tuple[str, ...]):
@@ -137,8 +209,7 @@ def process_play_batch(spark: SparkSession, tables: PlayStreamTables, reports: t
             if "hourly_track_plays" in reports:
                 _refresh_hourly_tracks(spark, kept, days, tables.report("hourly_track_plays"))
         if "listening_sessions" in reports:
-            buckets = fresh.select(_bucket().alias("user_bucket")).distinct()
-            _refresh_sessions(spark, kept, buckets, tables.report("listening_sessions"))
+            _refresh_sessions(spark, kept, fresh, tables.report("listening_sessions"), SESSION_GAP_US)
 
     return process
 
