@@ -551,6 +551,17 @@ class Warehouse:
     def mart(self, name: str) -> str:
         return f"{self.root}/mart/{name}"
 
+    def materialize(
+        self, df: DataFrame, layer: str, name: str, partition_by: list[str] | None = None
+    ) -> DataFrame:
+        """Store ``df`` as table ``name`` of the ``raw``, ``dw`` or ``mart`` layer, replacing the
+        previous build, and return the stored table."""
+        if layer not in ("raw", "dw", "mart"):
+            raise ValueError(f"unknown layer {layer}")
+        path = f"{self.root}/{layer}/{name}"
+        files.write_table(df, path, partition_by)
+        return df.sparkSession.read.parquet(path)
+
 
 def refresh_warehouse(
     spark: SparkSession,

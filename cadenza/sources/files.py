@@ -152,7 +152,13 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     written by one task as one file instead of one file per task.
     """
     if partition_by:
-        df.repartition(*partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+        (
+            df.repartition(*partition_by)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "static")
+            .partitionBy(*partition_by)
+            .parquet(path)
+        )
     else:
         df.write.mode("overwrite").parquet(path)
 

@@ -248,3 +248,16 @@ def test_daily_increment_matches_a_full_build(spark, tmp_path):
     expected = wh.artist_dau_mau(fact.where(F.col("date_id").between(20250201, 20250228)), dim)
     assert month.drop("month_key").exceptAll(expected).isEmpty()
     assert month.count() == expected.count()
+
+
+def test_materialize_replaces_a_layer_table(spark, tmp_path):
+    from cadenza import session
+
+    session.prepare(spark)  # jobs switch the session to dynamic partition overwrite
+    store = wh.Warehouse(str(tmp_path / "wh"))
+    first = spark.createDataFrame([(1, "a"), (2, "b")], "date_id int, v string")
+    store.materialize(first, "mart", "t", ["date_id"])
+    again = store.materialize(first.limit(1).where("date_id = 1"), "mart", "t", ["date_id"])
+    assert [tuple(r) for r in again.select("date_id", "v").collect()] == [(1, "a")]
+    with pytest.raises(ValueError):
+        store.materialize(first, "scratch", "t")
