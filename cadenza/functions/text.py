@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 MISSING_TOKENS = ["", "NA", "N/A", "n/a", "NaN", "nan", "null", "NULL", "None", "<NA>", "#N/A"]
 
 #: A plain decimal number: optional sign, digits with an optional fraction, optional exponent.
-NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
 
 #: Surrounding white space in the Unicode sense (tabs, no-break spaces and the like included).
 _OUTER_SPACE = r"(?U)^\s+|\s+$"
@@ -56,7 +56,9 @@ def parse_number(c) -> Column:
 def parse_whole_number(c, to: str = "bigint") -> Column:
     """A plain decimal number truncated toward zero, as an integer type; NULL otherwise."""
     t = strip_space(as_col(c))
-    return F.when(t.rlike(NUMBER_PATTERN), t.try_cast("decimal(38,9)").try_cast(to))
+    # Without an exponent the digits before the point are the result; a decimal would round long fractions.
+    whole = F.when(t.rlike("[eE]"), t.try_cast("decimal(38,18)").cast("string")).otherwise(t)
+    return F.when(t.rlike(NUMBER_PATTERN), F.regexp_extract(whole, r"^[+-]?[0-9]+", 0).try_cast("decimal(38,0)").try_cast(to))
 
 
 def parse_flag(c, missing: bool = True) -> Column:

@@ -1,13 +1,10 @@
 """Matching names against a selection list of terms.
 
 A term matches a name when the lower-cased name contains the lower-cased term (a substring
-test, so a short term also hits longer names). Two plans give the same rows:
-
-* a short list (checked by counting at most ``MAX_INLINE_TERMS + 1`` rows) is turned into a
-  single boolean expression, evaluated inside generated code without any join;
-* a longer list is matched by an equi-join: every substring of each name whose length equals
-  some term length is generated and joined to the terms on equality. The join is
-  shuffle-based, so neither side has to fit in memory.
+test, so a short term also hits longer names). An empty term is contained in every name, and a
+missing name contains nothing. A list of at most ``MAX_INLINE_TERMS`` terms becomes one boolean
+expression; a longer one is joined to the substrings of each distinct name, so that it never has
+to fit in memory. Both ways give the same rows.
 """
 
 from __future__ import annotations
@@ -49,31 +46,24 @@ def contains_any(text, needles: list[str]) -> Column:
     return reduce(lambda a, b: a | b, [low.contains(F.lit(t)) for t in needles])
 
 
-def substring_matches(
-    df: DataFrame, id_cols: list[str], text, terms: DataFrame
-) -> DataFrame:
-    """Pairs (``id_cols``, term) where the lower-cased text contains the term, by equi-join.
-
-    ``terms`` has columns ``term`` and ``term_lower``. Works for term lists of any size.
-    """
-    lengths = terms.select(F.length("term_lower").alias("n")).distinct().where("n > 0")
-    texts = df.select(*id_cols, F.lower(as_col(text)).alias("_text")).where(
-        F.col("_text").isNotNull()
-    )
-    # One row per (text, term length, start position); the length table is bounded by the
-    # longest term, so joining it is a broadcast of a few hundred rows at most.
+def name_terms(names: DataFrame, terms: DataFrame) -> DataFrame:
+    """(name, term) for every distinct lower-cased ``name`` and each term that it contains."""
+    # Distinct lengths are bounded by the longest term.
+    lengths = sorted(r[0] for r in terms.select(F.length("term_lower")).distinct().collect())
+    if not lengths:
+        return names.limit(0).crossJoin(terms.select("term"))
     pieces = (
-        texts.join(F.broadcast(lengths), F.length("_text") >= F.col("n"))
-        .select(
-            *id_cols,
-            F.col("n"),
-            F.explode(F.sequence(F.lit(1), F.length("_text") - F.col("n") + 1)).alias("_pos"),
-            F.col("_text"),
-        )
-        .select(*id_cols, F.substring("_text", F.col("_pos"), F.col("n")).alias("_piece"))
-    )
-    return (
-        pieces.join(terms, pieces["_piece"] == terms["term_lower"])
-        .select(*id_cols, "term")
-        .dropDuplicates()
+        names.where("name IS NOT NULL").distinct()
+        .select("name", F.explode(F.array(*map(F.lit, lengths))).alias("n")).where("n <= length(name)")
+        .select("name", F.explode(F.expr("transform(sequence(1, length(name) - n + 1), i -> substring(name, i, n))")).alias("term_lower"))
     )
+    return pieces.distinct().join(terms, "term_lower").select("name", "term")
+
+
+def rows_naming(df: DataFrame, text: str, terms: DataFrame) -> DataFrame:
+    """The rows of ``df`` whose ``text`` contains one of ``terms``, as given by ``terms_of_kind``."""
+    short = small_term_list(terms)
+    if short is not None:
+        return df.where(F.coalesce(contains_any(text, short), F.lit(False)))
+    named = name_terms(df.select(F.lower(text).alias("name")), terms).select("name").distinct()
+    return df.join(named, F.lower(df[text]) == named["name"], "left_semi")

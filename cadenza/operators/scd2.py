@@ -19,7 +19,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadenza.operators.keys import assign_keys
@@ -121,3 +121,16 @@ def apply_snapshot(
     )
     opened = with_artist_keys(opening, dim.select("artist_id", "valid_from", "artist_key"))
     return kept.unionByName(opened)
+
+
+def snapshot_changes(snapshots: DataFrame) -> DataFrame:
+    """Per snapshot date, the artists whose version its load opened, closed or kept current.
+
+    A version closes on the day before the next one opens, so both come from the same row. The
+    versions that stay current follow from running totals over the few snapshot dates.
+    """
+    history = build_history(snapshots).select("valid_from", (F.lag("valid_from").over(Window.partitionBy("artist_id").orderBy("valid_from")).isNotNull()).alias("again"))
+    opened = history.groupBy(F.col("valid_from").alias("snapshot_date")).agg(F.count(F.lit(1)).alias("opened"), F.count_if("again").alias("closed"))
+    dates = snapshots.select("snapshot_date").distinct().join(opened, "snapshot_date", "left").fillna(0)
+    before = F.sum(F.col("opened") - F.col("closed")).over(Window.orderBy("snapshot_date")) - F.col("opened")
+    return dates.select("snapshot_date", "opened", "closed", before.cast("bigint").alias("kept"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cadenza.functions.dates import utc_day
 from cadenza.operators import scd2
 from cadenza.operators.dedup import dedupe_plays, keep_first
-from cadenza.operators.matching import small_term_list, substring_matches, terms_of_kind
+from cadenza.operators.matching import name_terms, terms_of_kind
 
 PROFILE_COLUMNS = [
     "artist_id", "artist_name", "followers", "popularity", "monthly_listeners", "verified",
@@ -68,15 +68,8 @@ def plays_with_artist_version(plays: DataFrame, history: DataFrame) -> DataFrame
 def artist_term_matches(profiles: DataFrame, watch_terms: DataFrame) -> DataFrame:
     """(artist_id, term) for every artist whose lower-cased name contains an artist term."""
     terms = terms_of_kind(watch_terms, "artist")
-    listed = small_term_list(terms, "term")
-    if listed is not None:
-        pairs = F.array(*[F.struct(F.lit(t).alias("term"), F.lit(t.lower()).alias("low")) for t in listed])
-        low = F.lower("artist_name")
-        return profiles.select(
-            "artist_id",
-            F.explode(F.filter(pairs, lambda t: low.contains(t["low"]))).alias("t"),
-        ).select("artist_id", F.col("t.term").alias("term"))
-    return substring_matches(profiles, ["artist_id"], "artist_name", terms)
+    named = profiles.select("artist_id", F.lower("artist_name").alias("name"))
+    return named.join(name_terms(named.select("name"), terms), "name").select("artist_id", "term")
 
 
 def watchlist_listening(plays: DataFrame, snapshots: DataFrame, watch_terms: DataFrame) -> DataFrame:

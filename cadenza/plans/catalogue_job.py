@@ -121,6 +121,19 @@ def count_stages(stages: list[tuple[str, DataFrame]]) -> DataFrame:
     return out
 
 
+def run_counts(tracks: DataFrame, chart: DataFrame, terms: DataFrame, merged: DataFrame, marts: dict[str, DataFrame]) -> DataFrame:
+    """(stage, dataset, row_count) of one run, from what it read to every table it wrote."""
+    first = cat.deduplicate_tracks(tracks)
+    stages = {
+        "read/catalogue": tracks, "read/chart": chart, "deduplicated/catalogue": first,
+        "complete/catalogue": cat.complete_tracks(first), "complete/chart": cat.complete_chart(chart),
+        "selected/catalogue": cat.prepare_catalogue(tracks, terms), "selected/chart": cat.prepare_chart(chart, terms),
+        "merged/tracks": merged, "written/dim_tracks": merged, **{f"written/{name}": mart for name, mart in marts.items()},
+    }
+    at = F.split("stage", "/")
+    return count_stages(list(stages.items())).select(at[0].alias("stage"), at[1].alias("dataset"), "row_count")
+
+
 def run_catalogue(
     spark: SparkSession,
     tracks_export: DataFrame,
@@ -131,8 +144,9 @@ def run_catalogue(
     jdbc_properties: dict[str, str] | None = None,
 ) -> CatalogueRun:
     """Clean and select tracks, attach chart streams, build and write the marts, publish and
-    summarise. Writes ``<out_root>/stage`` and ``<out_root>/mart_<name>``; replaces the tables in
-    the reporting database when a JDBC URL is given."""
+    summarise. Writes ``<out_root>/stage``, ``<out_root>/mart_<name>`` and the run's row counts in
+    ``<out_root>/stage_counts``; replaces the tables in the reporting database when a JDBC URL is
+    given."""
     session.prepare(spark)
     catalogue = cat.prepare_catalogue(tracks_export, watch_terms)
     chart = cat.prepare_chart(chart_export, watch_terms)
@@ -144,15 +158,12 @@ def run_catalogue(
     marts = cat.catalogue_marts(merged)
     written = files.write_marts_csv(marts, out_root)
     published: list[str] = []
+    counts = run_counts(tracks_export, chart_export, watch_terms, merged, {name: marts[name] for name in written})
+    files.write_table(counts, f"{out_root}/stage_counts")
     if jdbc_url is not None:
         published = database.publish_tables(spark, merged, marts, jdbc_url, jdbc_properties or {})
     summary = cat.catalogue_summary(merged, marts["artist_profile"])
-    counts = stage_counts(tracks_export, chart_export, watch_terms).unionByName(
-        merged.agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit("written").alias("stage"), "row_count"
-        )
-    )
-    return CatalogueRun(merged, marts, summary, counts, written, published)
+    return CatalogueRun(merged, marts, summary, spark.read.parquet(f"{out_root}/stage_counts"), written, published)
 
 
 def run_catalogue_from_exports(
@@ -170,25 +181,35 @@ def run_catalogue_from_exports(
         header = spark.read.option("encoding", encoding).option("header", "true").csv(path).columns
         return files.all_text_schema(header)
 
-    tracks = files.read_catalogue_csv(spark, tracks_csv, text_schema(tracks_csv, "UTF-8"))
+    tracks = files.in_file_order(files.read_catalogue_csv(spark, tracks_csv, text_schema(tracks_csv, "UTF-8")))
     chart = files.read_chart_csv(spark, chart_csv, text_schema(chart_csv, "ISO-8859-1"))
     return run_catalogue(spark, tracks, chart, watch_terms, out_root, jdbc_url, jdbc_properties)
 
 
-def catalogue_run(spark: SparkSession, folder: str) -> DataFrame:
-    """The whole catalogue job over the raw tables in ``folder``; returns the merged table."""
+def _run(spark: SparkSession, folder: str) -> CatalogueRun:
     tracks, chart, terms = _inputs(spark, folder)
-    root = session.run_folder(session.storage_root(spark), "catalogue")
-    url, props = database.embedded_derby_url(f"{root}/reporting_db")
-    result = run_catalogue(spark, tracks, chart, terms, root, url, props)
-    result.summary.collect()
-    return result.merged
+    url, properties = database.reporting_database(spark) or (None, None)
+    return run_catalogue(spark, tracks, chart, terms, f"{session.storage_root(spark)}/catalogue", url, properties)
+
+
+def catalogue_run(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole catalogue job over the raw tables in ``folder``; returns the merged table.
+
+    Publishes too where the session names a reporting database (``spark.cadenza.jdbc.url``).
+    """
+    return _run(spark, folder).merged
+
+
+def catalogue_stage_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """The row counts that a run of the catalogue job recorded after each of its stages."""
+    return _run(spark, folder).stage_counts
 
 
 def stage_csv_export(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the merged table and marts as CSV and return the merged table read back."""
+    """Write the merged table and marts as CSV, replacing the last export; return the merged
+    table read back."""
     merged = enriched_catalogue(spark, folder)
-    root = session.run_folder(session.storage_root(spark), "catalogue_csv")
+    root = f"{session.storage_root(spark)}/catalogue_csv"
     files.write_csv(merged, f"{root}/stage")
     files.write_marts_csv(cat.catalogue_marts(merged), root)
     return files.read_csv(spark, f"{root}/stage", merged.schema)
@@ -196,9 +217,8 @@ def stage_csv_export(spark: SparkSession, folder: str) -> DataFrame:
 
 def publish_catalogue_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the merged table and marts to the reporting database; return dim_tracks read back."""
+    url, props = database.required_database(spark)
     merged = enriched_catalogue(spark, folder)
-    root = session.run_folder(session.storage_root(spark), "catalogue_db")
-    url, props = database.embedded_derby_url(f"{root}/reporting_db")
     database.publish_tables(spark, merged, cat.catalogue_marts(merged), url, props)
     back = database.read_back(spark, url, "dim_tracks", props)
     return back.select(*[F.col(f.name).cast(f.dataType) for f in merged.schema.fields])
@@ -206,9 +226,8 @@ def publish_catalogue_tables(spark: SparkSession, folder: str) -> DataFrame:
 
 def publish_as_text(spark: SparkSession, folder: str) -> DataFrame:
     """Load the merged table as all-text dim_tracks in one transaction; return it read back."""
+    url, props = database.required_database(spark)
     merged = enriched_catalogue(spark, folder)
-    root = session.run_folder(session.storage_root(spark), "catalogue_text_db")
-    url, props = database.embedded_derby_url(f"{root}/reporting_db")
     database.publish_as_text(spark, merged, url, "dim_tracks", props)
     back = database.read_back(spark, url, "dim_tracks", props)
-    return back.select(*[F.col(c.upper()).alias(c) for c in merged.columns])
+    return back.select(*[F.col(c).alias(c) for c in merged.columns])

@@ -76,9 +76,9 @@ def play_sample_by_artist(plays: DataFrame, fraction: float = 0.01, seed: int =
 
     Every play gets a pseudo-random rank from a hash of (seed, stream_id). An artist's plays are
     split by that hash into ``ceil(sqrt(n) / 64)`` slices, so a very heavy artist is spread over
-    many tasks; each slice keeps the ``round(fraction * slice size)`` plays with the lowest
-    ranks. Every play of an artist is equally likely to be drawn, and the number drawn differs
-    from ``fraction * n`` by at most half a play per slice, far inside sampling noise.
+    many tasks; each slice keeps the ``fraction * slice size`` plays with the lowest ranks.
+    That number is rounded up or down by a hash of the seed, the artist and the slice, so that on
+    average it is exact and the plays of small artists are as likely to be drawn as any.
     """
     u = F.xxhash64(F.lit(seed), F.col("stream_id"))
     sizes = plays.groupBy("artist_id").agg(F.count(F.lit(1)).alias("_n"))
@@ -90,8 +90,9 @@ def play_sample_by_artist(plays: DataFrame, fraction: float = 0.01, seed: int =
     )
     w = Window.partitionBy("artist_id", "_slice")
     ordered = w.orderBy("_u", "stream_id")
+    chance = F.pmod(F.xxhash64(F.lit(seed), "artist_id", "_slice"), F.lit(1_000_003)) / 1_000_003
     picked = (
-        ranked.withColumn("_k", F.round(F.count(F.lit(1)).over(w) * F.lit(fraction)))
+        ranked.withColumn("_k", F.floor(F.count(F.lit(1)).over(w) * F.lit(fraction) + chance))
         .withColumn("_r", F.row_number().over(ordered))
         .where(F.col("_r") <= F.col("_k"))
     )

@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -254,15 +254,15 @@ def with_natural_ids(fact: DataFrame) -> DataFrame:
     return fact.select(*FACT_COLUMNS)
 
 
-def write_fact_days(fact: DataFrame, path: str) -> None:
-    """Replace the ``date_id`` partitions present in ``fact`` (dynamic partition overwrite)."""
+def write_fact_days(fact: DataFrame, path: str, replace_all: bool = False) -> None:
+    """Replace the ``date_id`` partitions present in ``fact``, or with ``replace_all`` the table."""
     (
         # Range partitioning keeps each task on a contiguous slice of (day, artist, time), so a
         # day is written as a few ordered files whatever its size or its heaviest listener.
         fact.repartitionByRange("date_id", "artist_id", "listened_at")
         .sortWithinPartitions("date_id", "artist_id", "listened_at")
         .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .option("partitionOverwriteMode", "static" if replace_all else "dynamic")
         .partitionBy("date_id")
         .parquet(path)
     )
@@ -303,18 +303,21 @@ def backfill_fact(
     end: dt.date = PERIOD_END,
     stop_after_chunks: int | None = None,
     months_per_job: int = 3,
+    resume: bool = False,
 ) -> int:
-    """Load every day of ``start``..``end`` into the fact, ``months_per_job`` months per job,
-    resumably.
+    """Load every day of ``start``..``end`` into the fact, ``months_per_job`` months per job.
 
     Each job overwrites its days' partitions and, only after its commit, appends those days to
-    the load log ``<fact_path>_log``. A restart skips logged days and redoes the rest; since a
-    job replaces whole partitions, an interrupted job leaves nothing that survives the redo.
-    Returns the number of jobs run.
+    the load log ``<fact_path>_log``. The log belongs to one run: a new run replaces the fact and
+    the log, whatever they hold. With ``resume``, a stopped run over the same input goes on: it
+    skips logged days and redoes the rest, and since a job replaces whole partitions, an
+    interrupted job leaves nothing that survives the redo. Returns the number of jobs run.
     """
     spark = plays.sparkSession
     log_path = f"{fact_path}_log"
-    done = completed_days(spark, log_path)
+    done = completed_days(spark, log_path) if resume else set()
+    if not resume:  # from here on, a stop leaves a run that can be resumed
+        spark.createDataFrame([], LOAD_LOG_SCHEMA).write.mode("overwrite").parquet(log_path)
     jobs = 0
     for lo, hi in month_chunks(start, end, months_per_job):
         keys = [int(d.strftime("%Y%m%d")) for d in days_between(lo, hi)]
@@ -322,7 +325,7 @@ def backfill_fact(
             continue
         if stop_after_chunks is not None and jobs >= stop_after_chunks:
             break
-        write_fact_days(fact_rows(resolve_plays(plays, dims, lo, hi)), fact_path)
+        write_fact_days(fact_rows(resolve_plays(plays, dims, lo, hi)), fact_path, replace_all=not done and not jobs)
         spark.createDataFrame([(k,) for k in keys if k not in done], LOAD_LOG_SCHEMA).write.mode(
             "append"
         ).parquet(log_path)
@@ -389,7 +392,11 @@ def monthly_artist_listeners(fact: DataFrame) -> DataFrame:
 
 
 def artist_dau_mau(fact: DataFrame, artist_dim: DataFrame) -> DataFrame:
-    """Daily listeners, hours, the month's listeners and their ratio (percent) per artist-day."""
+    """Daily listeners, hours, the month's listeners and their ratio (percent) per artist-day.
+
+    Every play of ``fact`` counts, under whichever version of its artist; only the name is that
+    of the current version.
+    """
     triples = _user_artist_days(fact)
     daily = triples.groupBy("date_id", "artist_id").agg(
         F.count(F.lit(1)).alias("dau"),
@@ -419,31 +426,63 @@ def user_cohorts(fact: DataFrame) -> DataFrame:
     return firsts.join(sizes, "cohort_date_id").select("user_id", "cohort_date_id", "cohort_size")
 
 
-def user_retention(fact: DataFrame, max_days: int = 30, date_math: str = "calendar") -> DataFrame:
-    """Share of each daily cohort active on each of the next ``max_days`` days.
+def _cohort_days(fact: DataFrame) -> DataFrame:
+    """Each listener's active days with the first of them."""
+    first = F.min("date_id").over(Window.partitionBy("user_id"))
+    return user_active_days(fact).withColumn("cohort_date_id", first)
 
-    ``date_math="key"`` reproduces offsets taken as differences of yyyymmdd numbers.
-    """
-    active = user_active_days(fact)
-    cohorts = user_cohorts(fact)
-    pairs = active.join(cohorts.select("user_id", "cohort_date_id"), "user_id")
+
+def _retained(days: DataFrame, by: list[str], max_days: int = 30, date_math: str = "calendar") -> DataFrame:
     if date_math == "key":
         offset = F.col("date_id") - F.col("cohort_date_id")
     else:
-        offset = F.datediff(
-            F.to_date(F.col("date_id").cast("string"), "yyyyMMdd"),
-            F.to_date(F.col("cohort_date_id").cast("string"), "yyyyMMdd"),
-        )
+        as_date = lambda c: F.to_date(F.col(c).cast("string"), "yyyyMMdd")
+        offset = F.datediff(as_date("date_id"), as_date("cohort_date_id"))
     counted = (
-        pairs.withColumn("days_since_first", offset.cast("int"))
-        .where(F.col("days_since_first").between(0, max_days))
-        .groupBy("cohort_date_id", "days_since_first")
-        .agg(F.count(F.lit(1)).alias("retained_users"))
+        days.withColumn("days_since_first", offset.cast("int")).where(F.col("days_since_first").between(0, max_days))
+        .groupBy(*by, "days_since_first").agg(F.count(F.lit(1)).alias("retained_users"))
     )
-    sizes = cohorts.select("cohort_date_id", "cohort_size").distinct()
-    return counted.join(sizes, "cohort_date_id").select(
-        "cohort_date_id", "days_since_first", "retained_users", "cohort_size",
-        percent("retained_users", "cohort_size").alias("retention_rate"),
+    # Everyone is active on the first day, so offset 0 counts the whole cohort.
+    size = F.max(F.when(F.col("days_since_first") == 0, F.col("retained_users"))).over(Window.partitionBy(*by))
+    return counted.withColumn("cohort_size", size).select(
+        *by, "days_since_first", "retained_users", "cohort_size", percent("retained_users", "cohort_size").alias("retention_rate"))
+
+
+def user_retention(fact: DataFrame, max_days: int = 30, date_math: str = "calendar") -> DataFrame:
+    """Share of each daily cohort active on each of the next ``max_days`` days.
+
+    ``date_math="key"`` reproduces offsets taken as differences of yyyymmdd numbers.
+    """
+    return _retained(_cohort_days(fact), ["cohort_date_id"], max_days, date_math)
+
+
+def retention_by_plan(fact: DataFrame, subscription_events: DataFrame) -> DataFrame:
+    """Daily cohort retention split by the plan each user held at the end of their first day.
+
+    The plan is that of the latest subscription event up to then that names one, else ``free``.
+    """
+    days = _cohort_days(fact)
+    firsts = days.where("date_id = cohort_date_id").select("user_id", "cohort_date_id")
+    events = subscription_events.where("plan_type IS NOT NULL").select("user_id", "plan_type", "event_at", date_id(utc_day("event_at")).alias("event_day"))
+    plans = (
+        events.join(firsts, "user_id").where("event_day <= cohort_date_id")
+        .groupBy("user_id").agg(F.max_by("plan_type", F.struct("event_at", "plan_type")).alias("plan_type"))
+    )
+    planned = days.join(plans, "user_id", "left").fillna("free", "plan_type")
+    return _retained(planned, ["cohort_date_id", "plan_type"])
+
+
+def genre_listening(fact: DataFrame, tracks: DataFrame) -> DataFrame:
+    """Monthly listeners, plays, completion and hours per genre; ``tracks`` has a genre per track."""
+    year, month = (F.col("date_id") / 10000).cast("int"), ((F.col("date_id") / 100).cast("int") % 100).cast("int")
+    heard = fact.groupBy(year.alias("year"), month.alias("month"), "track_id", "user_id").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("completed")).alias("done"), F.sum(F.col("duration_ms").cast("bigint")).alias("ms"))
+    return (
+        heard.join(tracks.where("track_genre IS NOT NULL").select("track_id", "track_genre"), "track_id")
+        .groupBy("year", "month", "track_genre").agg(
+            F.count_distinct("user_id").alias("listeners"), F.sum("n").cast("bigint").alias("plays"),
+            F.sum("done").cast("bigint").alias("_done"), (F.sum("ms").cast("double") / 3_600_000.0).alias("hours"))
+        .select("year", "month", "track_genre", "listeners", "plays", percent("_done", "plays").alias("completion_rate"), "hours")
     )
 
 
@@ -476,39 +515,43 @@ def track_completion(fact: DataFrame, artist_dim: DataFrame, track_dim: DataFram
 class VersionedTable:
     """A table rewritten as a new version folder and switched to only after success.
 
-    ``<path>/v=<n>`` holds version n; ``<path>/_current`` is a one-row table naming the version
-    readers use. Writing a version never touches the one being read.
+    ``<path>/v=<n>`` holds version n. ``<path>/_versions`` lists the finished ones, and readers
+    use the latest. Writing a version never touches the one being read, and finishing it adds a
+    row, so that a stop at any point leaves a current version.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def _pointer(self) -> str:
-        return f"{self.path}/_current"
-
     def current_version(self) -> int | None:
-        if not files.table_exists(self.spark, self._pointer()):
+        if not files.table_exists(self.spark, f"{self.path}/_versions"):
             return None
-        return self.spark.read.parquet(self._pointer()).first()["version"]
+        return self.spark.read.parquet(f"{self.path}/_versions").agg(F.max("version")).first()[0]
 
-    def read(self) -> DataFrame:
-        v = self.current_version()
-        if v is None:
+    def folder(self, version: int | None) -> str:
+        if version is None:
             raise FileNotFoundError(self.path)
-        return self.spark.read.parquet(f"{self.path}/v={v}")
+        return f"{self.path}/v={version}"
+
+    def next_version(self) -> int:
+        return (self.current_version() or 0) + 1
+
+    def finish(self, version: int) -> None:
+        """Make a completely written version the current one."""
+        self.spark.createDataFrame([(version,)], "version int").coalesce(1).write.mode("append").parquet(f"{self.path}/_versions")
+
+    def read(self) -> DataFrame:
+        return self.spark.read.parquet(self.folder(self.current_version()))
 
     def replace(self, df: DataFrame, checks=()) -> int:
         """Write ``df`` as a new version, run ``checks`` on what was written, then switch."""
-        v = (self.current_version() or 0) + 1
-        target = f"{self.path}/v={v}"
-        df.write.mode("overwrite").parquet(target)
-        written = self.spark.read.parquet(target)
+        v = self.next_version()
+        df.write.mode("overwrite").parquet(self.folder(v))
+        written = self.spark.read.parquet(self.folder(v))
         for check in checks:
             check(written)
-        self.spark.createDataFrame([(v,)], "version int").write.mode("overwrite").parquet(
-            self._pointer()
-        )
+        self.finish(v)
         return v
 
 
@@ -621,52 +664,38 @@ def refresh_warehouse(
     )
     dims = Dimensions(artists, track_table.read(), user_table.read())
 
-    fact_path = wh.dw("fact_streams")
-    backfill_fact(plays, dims, fact_path, start, end)
+    # Each refresh loads every day again, into a version of its own.
+    facts = VersionedTable(spark, wh.dw("fact_streams"))
+    version = facts.next_version()
+    backfill_fact(plays, dims, facts.folder(version), start, end)
+    facts.finish(version)
     files.write_table(dropped_plays(plays, dims, start, end), wh.dw("fact_streams_dropped"))
     sub_facts = subs.subscription_facts(subscription_events).join(
         dims.users.select("user_id", "user_key"), "user_id"
     )
     files.write_table(sub_facts, wh.dw("fact_subscriptions"), ["date_id"])
-
-    fact = spark.read.parquet(fact_path).where(
-        F.col("date_id").between(int(start.strftime("%Y%m%d")), int(end.strftime("%Y%m%d")))
-    )
-    files.write_table(artist_dau_mau(fact, artists), wh.mart("artist_dau_mau"))
-    files.write_table(user_retention(fact), wh.mart("user_retention"))
-    files.write_table(
-        subs.conversion_funnel(spark.read.parquet(wh.dw("fact_subscriptions"))),
-        wh.mart("conversion_funnel"),
-    )
-    files.write_table(track_completion(fact, artists, dims.tracks), wh.mart("top_tracks"))
-    return with_natural_ids(fact)
+    store_marts(spark, wh, dims)
+    return with_natural_ids(facts.read())
+
+
+def store_marts(spark: SparkSession, wh: Warehouse, dims: Dimensions) -> dict[str, int]:
+    """Rebuild the four audience marts from the current facts; returns the rows of each."""
+    fact = VersionedTable(spark, wh.dw("fact_streams")).read()
+    marts = {
+        "artist_dau_mau": artist_dau_mau(fact, dims.artists),
+        "user_retention": user_retention(fact),
+        "conversion_funnel": subs.conversion_funnel(spark.read.parquet(wh.dw("fact_subscriptions"))),
+        "top_tracks": track_completion(fact, dims.artists, dims.tracks),
+    }
+    for name, mart in marts.items():
+        files.write_table(mart, wh.mart(name))
+    return {name: spark.read.parquet(wh.mart(name)).count() for name in marts}
 
 
 # ----------------------------------------------------------------------------------------------
 # scheduled daily run
 
 
-def _overwrite_partitions(df: DataFrame, path: str, column: str) -> None:
-    (
-        df.repartition(column)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(column)
-        .parquet(path)
-    )
-
-
-def _month_range(day: dt.date) -> tuple[int, int]:
-    first = day.replace(day=1)
-    nxt = (first + dt.timedelta(days=32)).replace(day=1)
-    last = nxt - dt.timedelta(days=1)
-    return int(first.strftime("%Y%m%d")), int(last.strftime("%Y%m%d"))
-
-
-def _key(day: dt.date) -> int:
-    return int(day.strftime("%Y%m%d"))
-
-
 def daily_increment(
     spark: SparkSession,
     plays: DataFrame,
@@ -675,105 +704,62 @@ def daily_increment(
     subscription_events: DataFrame,
     root: str,
     run_day: dt.date,
+    start: dt.date = PERIOD_START,
 ) -> DataFrame:
     """The scheduled run on ``run_day`` over a warehouse built by ``refresh_warehouse``.
 
-    1. apply the artist snapshot dated ``run_day``, if any (closing and opening versions);
-    2. refresh the track dimension and key new users, keeping existing keys;
-    3. load the plays and subscription events of the previous day;
-    4. update the marts only where that day counts: the day's month of artist_dau_mau, the
-       cohorts of the last 31 days of user_retention, the month of conversion_funnel, and the
-       per-track totals behind top_tracks.
-
-    Marts touched here are partitioned tables replaced partition by partition. Returns one row
-    per step with the rows it wrote.
+    The tables hold all that has arrived so far. The run applies the artist snapshot of the day,
+    if any, and refreshes the track and user dimensions, keeping their keys. It then loads again
+    the listening days that yesterday's arrivals belong to, however late they came, and the days
+    with plays of tracks or artists that were unknown until now. Subscription events that aren't
+    in their fact yet are added. Last, the marts are rebuilt from the facts, as new names and
+    late plays may change any of their rows. Everything ends as a full build over the same tables
+    would leave it. Returns one row per table with the rows it wrote.
     """
-    wh = Warehouse(root)
-    load_day = run_day - dt.timedelta(days=1)
-    log: list[tuple[str, int]] = []
-
-    artist_table = VersionedTable(spark, wh.dw("dim_artist"))
-    artists = artist_table.read()
+    wh, load_day = Warehouse(root), run_day - dt.timedelta(days=1)
+    artist_table, track_table, user_table = (VersionedTable(spark, wh.dw(f"dim_{n}")) for n in ("artist", "track", "user"))
+    old_artists, old_tracks = artist_table.read(), track_table.read()
     todays = snapshots.where(F.col("snapshot_date") == F.lit(run_day))
     if not todays.isEmpty():
         artist_table.replace(
-            scd2.apply_snapshot(artists, todays, run_day),
-            [require_clean_dimension(["artist_key"], ["artist_key", "artist_id", "valid_from"]),
-             current_only_one],
+            scd2.apply_snapshot(old_artists, todays, run_day),
+            [require_clean_dimension(["artist_key"], ["artist_key", "artist_id", "valid_from"]), current_only_one],
         )
-        artists = artist_table.read()
-        log.append(("dim_artist", artists.count()))
-
-    track_table = VersionedTable(spark, wh.dw("dim_track"))
     track_table.replace(
-        track_dimension(track_meta, artists, track_table.read()),
+        track_dimension(track_meta, artist_table.read(), old_tracks),
         [require_clean_dimension(["track_key"], ["track_key", "track_id"])],
     )
-    user_table = VersionedTable(spark, wh.dw("dim_user"))
-    users = user_table.read()
-    day_plays = plays.where(timestamp_range_filter("listened_at", load_day, load_day))
-    day_events = subscription_events.where(timestamp_range_filter("event_at", load_day, load_day))
-    newcomers = (
-        day_plays.select("user_id").unionByName(day_events.select("user_id")).distinct()
-        .join(users.select("user_id"), "user_id", "left_anti")
-    )
-    if not newcomers.isEmpty():
-        fresh = user_dimension(
-            day_plays.join(newcomers, "user_id", "left_semi"),
-            day_events.join(newcomers, "user_id", "left_semi"),
-            users,
-        ).join(newcomers, "user_id", "left_semi")
-        user_table.replace(
-            users.unionByName(fresh),
-            [require_clean_dimension(["user_key"], ["user_key", "user_id"])],
-        )
-        log.append(("dim_user_new", fresh.count()))
-    dims = Dimensions(artists, track_table.read(), user_table.read())
-
-    fact_path = wh.dw("fact_streams")
-    staged = load_fact_day(plays, dims, fact_path, load_day, f"{root}/_incoming/{_key(load_day)}")
-    log.append(("fact_streams", staged.count()))
+    user_table.replace(
+        user_dimension(plays, subscription_events, user_table.read()),
+        [require_clean_dimension(["user_key"], ["user_key", "user_id"])],
+    )
+    dims = Dimensions(artist_table.read(), track_table.read(), user_table.read())
+
+    valid = plays.where(timestamp_range_filter("listened_at", start, load_day))
+    new_tracks = dims.tracks.select("track_id").join(old_tracks, "track_id", "left_anti")
+    new_artists = dims.artists.select("artist_id").join(old_artists, "artist_id", "left_anti").distinct()
+    late = (
+        valid.where(timestamp_range_filter("loaded_at", load_day, load_day)).select("listened_at")
+        .unionByName(valid.join(new_tracks, "track_id", "left_semi").select("listened_at"))
+        .unionByName(valid.join(new_artists, "artist_id", "left_semi").select("listened_at"))
+        .select(utc_day("listened_at").alias("day")).distinct()
+    )
+    fact_table = VersionedTable(spark, wh.dw("fact_streams"))
+    fact_path = fact_table.folder(fact_table.current_version())
+    # At most one row per day of the period, so the days may be named in the plan.
+    days = sorted(r.day for r in late.collect())
+    again = fact_rows(resolve_plays(plays, dims, start, load_day)).where(F.col("date_id").isin([int(d.strftime("%Y%m%d")) for d in days]))
+    if days:
+        again = again.where(timestamp_range_filter("listened_at", days[0], days[-1]))
+        write_fact_days(again, fact_path)
 
     sub_path = wh.dw("fact_subscriptions")
-    day_subs = subs.subscription_facts(day_events).join(dims.users.select("user_id", "user_key"), "user_id")
-    loaded = spark.read.parquet(sub_path).where(F.col("date_id") == _key(load_day))
-    day_subs = day_subs.join(loaded.select(*subs.EVENT_KEY), subs.EVENT_KEY, "left_anti")
-    day_subs.write.mode("append").partitionBy("date_id").parquet(sub_path)
-    log.append(("fact_subscriptions", spark.read.parquet(sub_path).where(F.col("date_id") == _key(load_day)).count()))
-
-    fact = spark.read.parquet(fact_path)
-    lo, hi = _month_range(load_day)
-    month_fact = fact.where(F.col("date_id").between(lo, hi))
-    dau_mau = artist_dau_mau(month_fact, artists).withColumn("month_key", F.lit(lo // 100))
-    _overwrite_partitions(dau_mau, wh.mart("artist_dau_mau_by_month"), "month_key")
-    log.append(("artist_dau_mau", dau_mau.count()))
-
-    # Cohorts whose 30-day window includes the load day; their members' first days are known
-    # from plays up to the load day only.
-    first_cohort = _key(load_day - dt.timedelta(days=30))
-    recent = fact.where(F.col("date_id") >= first_cohort)
-    earlier = fact.where(F.col("date_id") < first_cohort).select("user_id").distinct()
-    window_users = recent.select("user_id").distinct().join(earlier, "user_id", "left_anti")
-    retention = user_retention(recent.join(window_users, "user_id", "left_semi"))
-    _overwrite_partitions(retention, wh.mart("user_retention_by_cohort"), "cohort_date_id")
-    log.append(("user_retention", retention.count()))
-
-    sub_facts = spark.read.parquet(sub_path).where(F.col("date_id").between(lo, hi))
-    funnel = subs.conversion_funnel(sub_facts).withColumn("month_key", F.lit(lo // 100))
-    _overwrite_partitions(funnel, wh.mart("conversion_funnel_by_month"), "month_key")
-    log.append(("conversion_funnel", funnel.count()))
-
-    totals_path = wh.mart("track_artist_totals")
-    day_totals = staged.groupBy("track_id", "artist_id").agg(
-        F.count(F.lit(1)).alias("n"), F.count_if(F.col("completed")).alias("done")
-    )
-    if files.table_exists(spark, totals_path):
-        day_totals = day_totals.unionByName(spark.read.parquet(totals_path)).groupBy(
-            "track_id", "artist_id"
-        ).agg(F.sum("n").alias("n"), F.sum("done").alias("done"))
-    next_totals = f"{totals_path}_next"
-    day_totals.write.mode("overwrite").parquet(next_totals)
-    spark.read.parquet(next_totals).write.mode("overwrite").parquet(totals_path)
-    log.append(("track_artist_totals", spark.read.parquet(totals_path).count()))
-
-    return spark.createDataFrame(log, "step string, rows long")
+    loaded = spark.read.parquet(sub_path).select(*subs.EVENT_KEY)
+    new_events = subs.subscription_facts(subscription_events).join(loaded, subs.EVENT_KEY, "left_anti")
+    staged = f"{root}/_incoming/subscriptions-{run_day:%Y%m%d}"
+    new_events.join(dims.users.select("user_id", "user_key"), "user_id").write.mode("overwrite").parquet(staged)
+    spark.read.parquet(staged).write.mode("append").partitionBy("date_id").parquet(sub_path)
+
+    log = {"dim_artist": dims.artists.count(), "dim_track": dims.tracks.count(), "dim_user": dims.users.count(),
+           "fact_streams": again.count(), "fact_subscriptions": spark.read.parquet(staged).count(), **store_marts(spark, wh, dims)}
+    return spark.createDataFrame(list(log.items()), "step string, rows long")

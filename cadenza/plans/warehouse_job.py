@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from cadenza import session
 from cadenza.functions.dates import PERIOD_END, PERIOD_START, date_id, timestamp_range_filter, utc_day
+from cadenza.functions.text import missing_to_null
 from cadenza.operators import scd2
+from cadenza.plans import catalogue
 from cadenza.plans import subscriptions as subs
 from cadenza.plans import warehouse as wh
 from cadenza.sources import files
@@ -125,14 +127,14 @@ def streams_backfill_resume(spark: SparkSession, folder: str) -> DataFrame:
     dims = _dims(t, root)
     fact = f"{root}/fact_streams"
     wh.backfill_fact(t.plays, dims, fact, stop_after_chunks=3)
-    wh.backfill_fact(t.plays, dims, fact)
+    wh.backfill_fact(t.plays, dims, fact, resume=True)
     return _fact_natural(spark, fact)
 
 
 def streams_daily_load(spark: SparkSession, folder: str, day: dt.date | None = None) -> DataFrame:
-    """Load one UTC day (default yesterday; here 2024-02-29) into a fact holding every other
-    day, then load it again; returns the rows the first load appended."""
-    day = day or dt.date(2024, 2, 29)
+    """Load one UTC day (default yesterday) into a fact holding every other day, then load it
+    again; returns the rows the first load appended."""
+    day = day or dt.datetime.now(dt.timezone.utc).date() - dt.timedelta(days=1)
     t = _tables(spark, folder)
     root = session.run_folder(session.storage_root(spark), "daily_load")
     dims = _dims(t, root)
@@ -210,6 +212,37 @@ def artist_dau_mau(spark: SparkSession, folder: str) -> DataFrame:
     return _store_mart(spark, "artist_dau_mau", wh.artist_dau_mau(_fact(t), _history(t)))
 
 
+def artist_dau_mau_all_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily and monthly listeners per artist, over plays that any version of the artist covers.
+
+    A later snapshot may rename an artist, but changes no number of an earlier month.
+    """
+    t = _tables(spark, folder)
+    history = _history(t)
+    began = history.groupBy("artist_id").agg(date_id(F.min("valid_from")).alias("began"))
+    covered = _fact(t).join(began, "artist_id").where("date_id >= began").drop("began")
+    return wh.artist_dau_mau(covered, history)
+
+
+def retention_by_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """Do users who start on a paid plan come back more often?"""
+    t = _tables(spark, folder)
+    return wh.retention_by_plan(_fact(t), t.subscription_events)
+
+
+def genre_listening(spark: SparkSession, folder: str) -> DataFrame:
+    """Which genres are heard, month by month? Stored as the genre mart."""
+    t = _tables(spark, folder)
+    first = catalogue.deduplicate_tracks(t.catalog_tracks).select("track_id", missing_to_null("track_genre").alias("track_genre"))
+    return _store_mart(spark, "genre_listening", wh.genre_listening(_fact(t), first))
+
+
+def artist_snapshot_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Per snapshot date, how many artists opened, closed or kept a version."""
+    t = _tables(spark, folder)
+    return scd2.snapshot_changes(t.artist_snapshots)
+
+
 def user_active_days(spark: SparkSession, folder: str) -> DataFrame:
     return wh.user_active_days(_fact(_tables(spark, folder)))
 
@@ -264,23 +297,20 @@ def load_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     return counts.unionByName(catalogue_job.count_stages(plays))
 
 
-def warehouse_daily_increment(spark: SparkSession, folder: str) -> DataFrame:
-    """Build the warehouse up to 2025-02-27 from the snapshots before March 2025, then run the
-    scheduled job of 2025-03-01: it applies the March snapshot, loads 2025-02-28 and updates the
-    marts for that day, month and the cohorts it touches."""
+def warehouse_daily_increment(spark: SparkSession, folder: str, run_day: dt.date = dt.date(2025, 3, 1)) -> DataFrame:
+    """Build the warehouse from what had arrived a day before ``run_day``, then do that day's run.
+
+    On the first of a month the run also applies the new artist snapshot.
+    """
     t = _tables(spark, folder)
-    run_day = dt.date(2025, 3, 1)
     root = session.run_folder(session.storage_root(spark), "warehouse_daily")
-    wh.refresh_warehouse(
-        spark,
-        t.plays,
-        t.artist_snapshots.where(F.col("snapshot_date") < F.lit(run_day)),
-        t.track_meta,
-        t.subscription_events.where(F.col("event_at") < F.lit(dt.datetime(2025, 2, 28, tzinfo=dt.timezone.utc))),
-        root,
-        PERIOD_START,
-        run_day - dt.timedelta(days=2),
-    )
-    return wh.daily_increment(
-        spark, t.plays, t.artist_snapshots, t.track_meta, t.subscription_events, root, run_day
-    )
+    before, load_day = run_day - dt.timedelta(days=2), run_day - dt.timedelta(days=1)
+
+    def arrived(last: dt.date) -> list[DataFrame]:
+        by = lambda df: df.where(F.col("loaded_at") < F.lit(last + dt.timedelta(days=1)).cast("timestamp"))
+        snapshots = t.artist_snapshots.where(F.col("snapshot_date") <= F.lit(last))
+        return [by(t.plays), snapshots, by(t.track_meta), by(t.subscription_events)]
+
+    wh.refresh_warehouse(spark, *arrived(before), root, PERIOD_START, before)
+    plays, _, tracks, events = arrived(load_day)
+    return wh.daily_increment(spark, plays, t.artist_snapshots, tracks, events, root, run_day)

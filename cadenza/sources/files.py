@@ -53,6 +53,15 @@ def read_catalogue_csv(spark: SparkSession, path: str, schema: T.StructType) ->
     return read_csv(spark, path, schema, "UTF-8")
 
 
+def in_file_order(exported: DataFrame) -> DataFrame:
+    """``exported``, just read from files, with ``file_order``: file name, place in it, then line.
+
+    For exports without row numbers. File names must sort in export order.
+    """
+    at = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id().alias("line"))
+    return exported.select("*", at.alias("file_order"))
+
+
 def read_chart_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """The chart export: Latin-1 CSV with a header."""
     return read_csv(spark, path, schema, "ISO-8859-1")
@@ -148,12 +157,12 @@ def _split(pdf: pd.DataFrame, parts: int):
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Replace the Parquet table at ``path``.
 
-    A partitioned table is clustered by its partition columns first, so each partition is
-    written by one task as one file instead of one file per task.
+    A partitioned table is clustered by its partition columns first, so that small partitions get
+    one file, while adaptive execution shares a large one out to several tasks.
     """
     if partition_by:
         (
-            df.repartition(*partition_by)
+            df.hint("rebalance", *partition_by)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "static")
             .partitionBy(*partition_by)
@@ -170,9 +179,20 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType | None = Non
     return reader.parquet(path)
 
 
+def _folder(spark: SparkSession, path: str):
+    at = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return at.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), at
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
-    """True when a readable Parquet table (with its success marker) is at ``path``."""
-    try:
-        return len(spark.read.parquet(path).columns) > 0
-    except Exception:
-        return False
+    """True when ``path`` holds files of a table. Only a missing path means no; storage faults raise."""
+    store, at = _folder(spark, path)
+    return store.exists(at) and any(not f.getPath().getName().startswith(("_", ".")) for f in store.listStatus(at))
+
+
+def stream_source(spark: SparkSession, folder: str, table: str) -> tuple[str, str]:
+    """(folder, file pattern) from which to stream a table kept as one file or as a folder of parts."""
+    store, at = _folder(spark, f"{folder.rstrip('/')}/{table}.parquet")
+    if store.exists(at) and store.getFileStatus(at).isDirectory():
+        return at.toString(), "*.parquet"
+    return folder, f"{table}.parquet"

@@ -109,8 +109,13 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read raw table ``name`` from ``folder`` with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
+    """Read raw table ``name`` from ``folder``; other types, or a missing column, fail the job."""
+    path = table_path(folder, name)
+    found = dict(spark.read.parquet(path).dtypes)
+    wrong = [f"{f.name}: {found.get(f.name)}" for f in SCHEMAS[name] if found.get(f.name) != f.dataType.simpleString()]
+    if wrong:
+        raise TypeError(f"{name} doesn't have its declared columns; found {', '.join(wrong)}")
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
 class RawTables:

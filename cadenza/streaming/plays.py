@@ -7,15 +7,16 @@ declared schema). Each micro-batch goes through ``foreachBatch``:
    then anti-join against the deduplicated play table. That table is partitioned by UTC play
    day and the join includes the day, so only the days present in the batch are read (dynamic
    partition pruning) - however late a copy arrives, it meets its original;
-2. append the kept rows to the deduplicated play table;
-3. refresh each live report for exactly what the batch touched: the affected day partitions
+2. append the kept rows to the deduplicated play table; should a copy with a smaller stream_id
+   come later, it is appended too and wins when the table is read;
+3. refresh each live report for exactly what the batch touched, whether or not its rows were new: the affected day partitions
    (daily listeners, hourly track plays) are recomputed from the deduplicated table, and for
    sessions only the kept plays near the new ones are split again; the results replace their
    partitions with dynamic partition overwrite.
 
 Progress is in the stream checkpoint. A batch that is replayed after a failure re-runs the same
-steps: the anti-join finds its rows already kept, and the report partitions are recomputed from
-the table, so nothing is lost or counted twice.
+steps: the join finds its rows already kept, and the report partitions of all days and listeners
+in the batch are recomputed from the table, so nothing is lost or counted twice.
 """
 
 from __future__ import annotations
@@ -72,19 +73,31 @@ class PlayStreamTables:
         return f"{self.root}/{name}"
 
 
-def _new_kept_rows(spark: SparkSession, batch: DataFrame, kept_path: str) -> DataFrame:
-    first = keep_first(batch, list(PLAY_IDENTITY), [F.col("stream_id").asc()]).withColumn(
-        "play_date", utc_day("listened_at")
-    )
+def _first_copies(batch: DataFrame) -> DataFrame:
+    first = keep_first(batch, list(PLAY_IDENTITY), [F.col("stream_id").asc()])
+    return first.withColumn("play_date", utc_day("listened_at"))
+
+
+def _not_kept(spark: SparkSession, first: DataFrame, kept_path: str) -> DataFrame:
+    """Plays that aren't stored yet, or only as a copy with a larger stream_id."""
     if not files.table_exists(spark, kept_path):
         return first
-    kept = spark.read.parquet(kept_path).select(*PLAY_IDENTITY, "play_date")
-    return first.join(kept, [*PLAY_IDENTITY, "play_date"], "left_anti")
+    identity = [*PLAY_IDENTITY, "play_date"]
+    stored = spark.read.parquet(kept_path).groupBy(*identity).agg(F.min("stream_id").alias("_stored"))
+    return first.join(stored, identity, "left").where("_stored IS NULL OR stream_id < _stored").drop("_stored")
+
+
+def kept_plays(spark: SparkSession, kept_path: str, days: DataFrame | None = None) -> DataFrame:
+    """The deduplicated plays, of all days or those in ``days``."""
+    rows = spark.read.parquet(kept_path)
+    if days is not None:
+        rows = rows.join(F.broadcast(days), "play_date", "left_semi")
+    return keep_first(rows, [*PLAY_IDENTITY, "play_date"], [F.col("stream_id").asc()])
 
 
 def _overwrite_partitions(df: DataFrame, path: str, column: str) -> None:
     (
-        df.repartition(column)
+        df.hint("rebalance", column)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(column)
@@ -92,16 +105,14 @@ def _overwrite_partitions(df: DataFrame, path: str, column: str) -> None:
     )
 
 
-def _refresh_daily_listeners(spark, kept: DataFrame, days: DataFrame, path: str) -> None:
-    touched = kept.join(F.broadcast(days), "play_date", "left_semi")
+def _refresh_daily_listeners(touched: DataFrame, path: str) -> None:
     out = touched.groupBy("play_date", "artist_id").agg(
         F.count_distinct("user_id").alias("listeners"), F.count(F.lit(1)).alias("plays")
     )
     _overwrite_partitions(out, path, "play_date")
 
 
-def _refresh_hourly_tracks(spark, kept: DataFrame, days: DataFrame, path: str) -> None:
-    touched = kept.join(F.broadcast(days), "play_date", "left_semi")
+def _refresh_hourly_tracks(touched: DataFrame, path: str) -> None:
     out = touched.groupBy(
         "play_date", F.date_trunc("hour", "listened_at").alias("window_start"), "track_id"
     ).agg(F.count(F.lit(1)).alias("plays"), F.count_distinct("user_id").alias("listeners"))
@@ -120,7 +131,7 @@ def _by_day(df: DataFrame, lo: str, hi: str, pad_us: int = 0) -> DataFrame:
 
 
 def _refresh_sessions(spark, kept: DataFrame, fresh: DataFrame, path: str, gap_us: int) -> None:
-    """Update the session table for a batch of new plays without recomputing untouched sessions.
+    """Update the session table for a batch's plays without recomputing untouched sessions.
 
     A new play can only change the sessions within ``gap`` of it. For each new play, those
     sessions and the play span an interval; overlapping intervals of a listener are merged, the
@@ -193,23 +204,20 @@ def process_play_batch(spark: SparkSession, tables: PlayStreamTables, reports: t
 
     def process(batch: DataFrame, batch_id: int) -> None:
         session.prepare(spark)
-        incoming = _new_kept_rows(spark, batch, tables.kept)
         stage = f"{tables.root}/_incoming/batch={batch_id}"
-        incoming.write.mode("overwrite").parquet(stage)
-        fresh = spark.read.parquet(stage)
-        # One file per touched day and batch: a micro-batch is small next to a day's plays.
-        fresh.repartition("play_date").write.mode("append").partitionBy("play_date").parquet(
-            tables.kept
-        )
-        kept = spark.read.parquet(tables.kept)
-        if "daily_artist_listeners" in reports or "hourly_track_plays" in reports:
-            days = fresh.select("play_date").distinct()
-            if "daily_artist_listeners" in reports:
-                _refresh_daily_listeners(spark, kept, days, tables.report("daily_artist_listeners"))
-            if "hourly_track_plays" in reports:
-                _refresh_hourly_tracks(spark, kept, days, tables.report("hourly_track_plays"))
+        _first_copies(batch).write.mode("overwrite").parquet(stage)
+        arrived = spark.read.parquet(stage)
+        fresh = _not_kept(spark, arrived, tables.kept)
+        fresh.hint("rebalance", "play_date").write.mode("append").partitionBy("play_date").parquet(tables.kept)
+        # What a batch touches is taken from the batch itself: after a stop at this point its
+        # plays are stored already, but no report counts them yet.
+        touched = kept_plays(spark, tables.kept, arrived.select("play_date").distinct())
+        if "daily_artist_listeners" in reports:
+            _refresh_daily_listeners(touched, tables.report("daily_artist_listeners"))
+        if "hourly_track_plays" in reports:
+            _refresh_hourly_tracks(touched, tables.report("hourly_track_plays"))
         if "listening_sessions" in reports:
-            _refresh_sessions(spark, kept, fresh, tables.report("listening_sessions"), SESSION_GAP_US)
+            _refresh_sessions(spark, kept_plays(spark, tables.kept), arrived, tables.report("listening_sessions"), SESSION_GAP_US)
 
     return process
 
@@ -287,7 +295,7 @@ def start_subscription_stream(
             rows = rows.join(loaded, [*EVENT_KEY, "date_id"], "left_anti")
         stage = f"{fact}_incoming/batch={batch_id}"
         rows.write.mode("overwrite").parquet(stage)
-        spark.read.parquet(stage).repartition("date_id").write.mode("append").partitionBy(
+        spark.read.parquet(stage).hint("rebalance", "date_id").write.mode("append").partitionBy(
             "date_id"
         ).parquet(fact)
 
@@ -308,13 +316,13 @@ def _run_play_stream(spark: SparkSession, folder: str, name: str, reports: tuple
     session.prepare(spark)
     root = session.run_folder(session.storage_root(spark), name)
     checkpoint = session.run_folder(session.checkpoint_root(spark), name)
-    run_to_end(start_play_stream(spark, folder, "plays.parquet", root, checkpoint, reports))
+    run_to_end(start_play_stream(spark, *files.stream_source(spark, folder, "plays"), root, checkpoint, reports))
     return PlayStreamTables(spark, root)
 
 
 def plays_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
     tables = _run_play_stream(spark, folder, "plays_stream", ())
-    return spark.read.parquet(tables.kept).select(*PLAYS.fieldNames())
+    return kept_plays(spark, tables.kept).select(*PLAYS.fieldNames())
 
 
 def live_artist_daily_listeners(spark: SparkSession, folder: str) -> DataFrame:
@@ -342,7 +350,7 @@ def late_play_report(spark: SparkSession, folder: str) -> DataFrame:
     session.prepare(spark)
     out = f"{session.run_folder(session.storage_root(spark), 'late_plays')}/report"
     checkpoint = session.run_folder(session.checkpoint_root(spark), "late_plays")
-    run_to_end(start_late_play_report(spark, folder, "plays.parquet", out, checkpoint))
+    run_to_end(start_late_play_report(spark, *files.stream_source(spark, folder, "plays"), out, checkpoint))
     return spark.read.parquet(out)
 
 
@@ -350,5 +358,5 @@ def subscription_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
     session.prepare(spark)
     fact = f"{session.run_folder(session.storage_root(spark), 'subscription_stream')}/fact_subscriptions"
     checkpoint = session.run_folder(session.checkpoint_root(spark), "subscription_stream")
-    run_to_end(start_subscription_stream(spark, folder, "subscription_events.parquet", fact, checkpoint))
+    run_to_end(start_subscription_stream(spark, *files.stream_source(spark, folder, "subscription_events"), fact, checkpoint))
     return spark.read.parquet(fact).select("date_id", "user_id", "event_type", "plan_type", "event_at")

@@ -59,26 +59,46 @@ def test_zipped_csv_members_are_read(spark, tmp_path):
     assert got[3].track_name == 'a, "b"\nc 3' and got[3].artists == " x " and got[3].album_name is None
 
 
-def test_publish_tables_to_embedded_database(spark, tmp_path):
-    df = awkward_rows(spark)
-    url, props = database.embedded_derby_url(str(tmp_path / "db"))
-    published = database.publish_tables(spark, df, {"m": df.limit(0), "k": df}, url, props, "dim_x")
-    assert published == ["dim_x", "k"]
-    back = database.read_back(spark, url, "dim_x", props)
-    back = back.select(*[F.col(c.upper()).cast(t).alias(c) for c, t in df.dtypes])
-    assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, df.collect()), key=str)
+class Letters:
+    """Stands in for a database's metadata."""
 
+    def __init__(self, lower, upper):
+        self.storesLowerCaseIdentifiers, self.storesUpperCaseIdentifiers = (lambda: lower), (lambda: upper)
 
-def test_publish_as_text_replaces_the_table(spark, tmp_path):
-    df = awkward_rows(spark)
-    url, props = database.embedded_derby_url(str(tmp_path / "db"))
-    database.publish_as_text(spark, df, url, "dim_t", props)
-    database.publish_as_text(spark, df.where("track_id = 't1'"), url, "dim_t", props)
-    back = database.read_back(spark, url, "dim_t", props).collect()
-    assert len(back) == 1
-    row = {k.lower(): v for k, v in back[0].asDict().items()}
+
+def test_the_old_table_is_found_in_the_databases_own_letters():
+    assert database.stored_name(Letters(True, False), "Dim_T") == "dim_t"
+    assert database.stored_name(Letters(False, True), "Dim_T") == "DIM_T"
+    assert database.stored_name(Letters(False, False), "Dim_T") == "Dim_T"
+    assert database.swap_statements("jdbc:postgresql://h/d", "s", "t", True) == ["DROP TABLE t", "ALTER TABLE s RENAME TO t"]
+    assert database.swap_statements("jdbc:derby:x", "s", "t", False) == ["RENAME TABLE s TO t"]
+
+
+def test_all_columns_as_text(spark):
+    row = database.as_text(awkward_rows(spark)).where("track_id = 't1'").first()
     assert float(row["d"]) == 1.0000000000000002e-05
-    assert row["f"] == "true" and row["n"] == "3" and row["c"] == "line\nbreak"
+    assert (row["f"], row["n"], row["c"]) == ("true", "3", "line\nbreak")
+
+
+def test_database_settings(spark):
+    assert database.reporting_database(spark) is None
+    spark.conf.set("spark.cadenza.jdbc.url", "jdbc:x:y")
+    spark.conf.set("spark.cadenza.jdbc.user", "u")
+    assert database.reporting_database(spark) == ("jdbc:x:y", {"user": "u"})
+    spark.conf.unset("spark.cadenza.jdbc.url")
+    spark.conf.unset("spark.cadenza.jdbc.user")
+
+
+def test_first_listing_follows_file_order(spark, tmp_path):
+    rows = [(f"t{i % 7}", f"title {i}\nsecond line", "" if i == 0 else f"a{i}") for i in range(40)]
+    schema = "track_id string, track_name string, artists string"
+    for part in range(4):
+        files.write_csv(spark.createDataFrame(rows[part * 10:part * 10 + 10], schema).coalesce(1), str(tmp_path / f"export/p={part}"))
+    read = files.read_catalogue_csv(spark, str(tmp_path / "export/*"), spark.createDataFrame(rows[:1], schema).schema)
+    from cadenza.plans.catalogue import first_listings
+
+    got = {r.track_id: (r.track_name, r.artists) for r in first_listings(files.in_file_order(read)).collect()}
+    assert got == {f"t{i}": (f"title {i}\nsecond line", None if i == 0 else f"a{i}") for i in range(7)}
 
 
 def test_missing_driver_fails(spark):

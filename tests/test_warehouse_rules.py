@@ -193,8 +193,8 @@ def test_backfill_resume_equals_single_run(spark, tmp_path):
     wh.backfill_fact(plays, dims, once, start, end)
     resumed = str(tmp_path / "resumed")
     assert wh.backfill_fact(plays, dims, resumed, start, end, stop_after_chunks=2, months_per_job=1) == 2
-    assert wh.backfill_fact(plays, dims, resumed, start, end, months_per_job=1) == 4
-    assert wh.backfill_fact(plays, dims, resumed, start, end, months_per_job=1) == 0
+    assert wh.backfill_fact(plays, dims, resumed, start, end, months_per_job=1, resume=True) == 4
+    assert wh.backfill_fact(plays, dims, resumed, start, end, months_per_job=1, resume=True) == 0
     a = spark.read.parquet(once).drop("stream_id")
     b = spark.read.parquet(resumed).drop("stream_id")
     assert a.count() == b.count() and a.exceptAll(b).isEmpty()
@@ -211,6 +211,10 @@ def test_refresh_twice_changes_nothing(spark, tmp_path, scale):
     dim2 = spark.read.parquet(f"{root}/dw/dim_artist/v=2").collect()
     assert Counter(map(tuple, first)) == Counter(map(tuple, second))
     assert Counter(map(tuple, dim1)) == Counter(map(tuple, dim2))
+    # Plays that come or go between two runs come or go in the fact.
+    fewer = [args[0].where("stream_id % 2 = 0"), *args[1:]]
+    less = wh.refresh_warehouse(spark, *fewer, root).count()
+    assert 0 < less < len(first) and wh.refresh_warehouse(spark, *args, root).count() == len(first)
 
 
 def test_defaults_fill_only_omitted_columns(spark):
@@ -222,32 +226,32 @@ def test_defaults_fill_only_omitted_columns(spark):
     assert users.plan_type == "free"
 
 
-def test_daily_increment_matches_a_full_build(spark, tmp_path):
+def test_daily_increments_match_a_full_build(spark, tmp_path):
     t = data_dir("sf0.001")
     plays, snaps, meta, events = (
         read_table(spark, t, n) for n in ("plays", "artist_snapshots", "track_meta", "subscription_events")
     )
-    run_day = D(2025, 3, 1)
-    root = str(tmp_path / "wh")
-    wh.refresh_warehouse(
-        spark, plays, snaps.where(F.col("snapshot_date") < F.lit(run_day)), meta,
-        events.where(F.col("event_at") < F.lit(dt.datetime(2025, 2, 28, tzinfo=dt.timezone.utc))),
-        root, D(2024, 1, 1), D(2025, 2, 27),
-    )
-    log = {r.step: r.rows for r in wh.daily_increment(spark, plays, snaps, meta, events, root, run_day).collect()}
-    fact = spark.read.parquet(f"{root}/dw/fact_streams")
-    day = fact.where(F.col("date_id") == 20250228)
-    assert day.count() == log["fact_streams"]
-    # The increment's artist dimension equals a build from every snapshot up to the run day.
-    dim = wh.VersionedTable(spark, f"{root}/dw/dim_artist").read()
-    full = scd2.build_history(snaps.where(F.col("snapshot_date") <= F.lit(run_day)))
-    cols = ["artist_id", "followers", "popularity", "valid_from", "valid_to", "is_current"]
-    assert Counter(map(tuple, dim.select(cols).collect())) == Counter(map(tuple, full.select(cols).collect()))
-    # The month's DAU/MAU partition equals the mart computed from the whole fact of that month.
-    month = spark.read.parquet(f"{root}/mart/artist_dau_mau_by_month").where("month_key = 202502")
-    expected = wh.artist_dau_mau(fact.where(F.col("date_id").between(20250201, 20250228)), dim)
-    assert month.drop("month_key").exceptAll(expected).isEmpty()
-    assert month.count() == expected.count()
+
+    def arrived(day):
+        until = F.lit(day + dt.timedelta(days=1)).cast("timestamp")
+        return [plays.where(F.col("loaded_at") < until), snaps.where(F.col("snapshot_date") <= F.lit(day)),
+                meta.where(F.col("loaded_at") < until), events.where(F.col("loaded_at") < until)]
+
+    grown, whole = str(tmp_path / "grown"), str(tmp_path / "whole")
+    wh.refresh_warehouse(spark, *arrived(D(2025, 2, 26)), grown, D(2024, 1, 1), D(2025, 2, 26))
+    for day in (D(2025, 2, 28), D(2025, 3, 1)):
+        tables = arrived(day - dt.timedelta(days=1))
+        tables[1] = snaps.where(F.col("snapshot_date") <= F.lit(day))
+        wh.daily_increment(spark, *tables, grown, day)
+    tables = arrived(D(2025, 2, 28))
+    tables[1] = snaps.where(F.col("snapshot_date") <= F.lit(D(2025, 3, 1)))
+    wh.refresh_warehouse(spark, *tables, whole, D(2024, 1, 1), D(2025, 2, 28))
+    for name in ("artist_dau_mau", "user_retention", "conversion_funnel", "top_tracks"):
+        a, b = (spark.read.parquet(f"{root}/mart/{name}") for root in (grown, whole))
+        assert a.count() == b.count() > 0 and a.exceptAll(b).isEmpty(), name
+    for name, keys in (("dim_user", ["user_key"]), ("dim_track", ["track_key", "artist_key"]), ("dim_artist", ["artist_key", "monthly_listeners", "verified", "artist_name"])):
+        a, b = (wh.VersionedTable(spark, f"{root}/dw/{name}").read().drop(*keys) for root in (grown, whole))
+        assert a.count() == b.count() and a.exceptAll(b).isEmpty(), name
 
 
 def test_materialize_replaces_a_layer_table(spark, tmp_path):
