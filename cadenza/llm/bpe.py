@@ -30,7 +30,7 @@ from cadenza.llm.storage import table
 #: How the published vocabularies split a text before merging bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Characters of text in a block, and in a piece of a longer text.
-BLOCK, PIECE = 1 << 25, 1 << 20
+BLOCK, PIECE = 1 << 24, 1 << 20
 #: Distinct words are dealt into so many parts; a task holds the words of one part at a time.
 PARTS = 1024
 
