@@ -78,6 +78,12 @@ def primary_artist(c) -> Column:
     return F.btrim(strip_space(head), F.lit(CREDIT_WRAPPERS))
 
 
+def credited_artists(c) -> Column:
+    """All credited artists, cleaned like the primary one, each once and in character order."""
+    names = F.transform(F.split(as_col(c), "[;,]"), lambda name: F.btrim(strip_space(name), F.lit(CREDIT_WRAPPERS)))
+    return F.array_sort(F.array_distinct(F.filter(names, lambda name: name != "")))
+
+
 def normalize_header(name: str) -> str:
     """Column-name normalisation of the exports: lower case, spaces as underscores."""
     return name.lower().replace(" ", "_")

@@ -43,6 +43,17 @@ def unmatched_chart_rows(spark: SparkSession, folder: str) -> DataFrame:
     return cat.chart_unmatched(cat.prepare_catalogue(tracks, terms), cat.prepare_chart(chart, terms))
 
 
+def chart_match_suggestions(spark: SparkSession, folder: str) -> DataFrame:
+    """Which catalogue track may each unmatched chart song be?"""
+    tracks, chart, terms = _inputs(spark, folder)
+    return cat.match_suggestions(cat.prepare_catalogue(tracks, terms), cat.prepare_chart(chart, terms))
+
+
+def artist_collaborations(spark: SparkSession, folder: str) -> DataFrame:
+    """Who makes music together?"""
+    return cat.artist_collaborations(_inputs(spark, folder)[0])
+
+
 def top_tracks(spark: SparkSession, folder: str) -> DataFrame:
     return cat.top_tracks(enriched_catalogue(spark, folder))
 

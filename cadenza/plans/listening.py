@@ -186,33 +186,19 @@ def rolling_weekly_listeners(
     plays: DataFrame, first_day: dt.date = dt.date(2024, 1, 7), last_day: dt.date = PERIOD_END
 ) -> DataFrame:
     """Per day: distinct listeners that day and over the seven days ending that day."""
-    spark = plays.sparkSession
-    active = (
-        in_period(plays).select("user_id", utc_day("listened_at").alias("active_day")).distinct()
-    )
-    daily = active.groupBy(F.col("active_day").alias("day")).agg(
-        F.count(F.lit(1)).alias("daily_listeners")
-    )
-    # Each active listener-day counts toward the seven windows ending on it and the six days after.
-    weekly = (
-        active.select(
-            "user_id",
-            F.explode(F.sequence("active_day", F.date_add("active_day", 6))).alias("day"),
-        )
-        .distinct()
+    active = in_period(plays).select("user_id", utc_day("listened_at").alias("active_day")).distinct()
+    # An active day counts until its week ends or the listener's next active day takes over, so
+    # that nobody is counted twice on a day and the counts combine before they are shuffled.
+    next_day = F.lead("active_day").over(Window.partitionBy("user_id").orderBy("active_day"))
+    last_day_counted = F.least(F.date_add("active_day", 6), F.date_sub(next_day, 1))
+    counts = (
+        active.select("active_day", last_day_counted.alias("until"))
+        .select("active_day", F.explode(F.sequence("active_day", "until")).alias("day"))
         .groupBy("day")
-        .agg(F.count(F.lit(1)).alias("weekly_listeners"))
-    )
-    days = calendar_days(spark, first_day, last_day)
-    return (
-        days.join(daily, "day", "left")
-        .join(weekly, "day", "left")
-        .select(
-            "day",
-            F.coalesce("daily_listeners", F.lit(0)).cast("bigint").alias("daily_listeners"),
-            F.coalesce("weekly_listeners", F.lit(0)).cast("bigint").alias("weekly_listeners"),
-        )
+        .agg(F.count_if(F.col("day") == F.col("active_day")).alias("daily_listeners"), F.count("*").alias("weekly_listeners"))
     )
+    days = calendar_days(plays.sparkSession, first_day, last_day)
+    return days.join(counts, "day", "left").fillna(0, ["daily_listeners", "weekly_listeners"])
 
 
 def new_vs_returning_listeners(plays: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IndexToString, Imputer, StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, IndexToString, Imputer, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -53,10 +53,10 @@ GENRE_FEATURES = [
 
 
 def genre_examples(catalog_tracks: DataFrame) -> DataFrame:
-    """First-listed row of each track with a genre: lower-cased label and numeric features."""
-    first = keep_first(catalog_tracks, ["track_id"], [F.col("row_index").asc()])
+    """Each track's first-listed row that has a genre: lower-cased label and numeric features."""
     genre = missing_to_null("track_genre")
-    ex = first.where(genre.isNotNull()).select(
+    first = keep_first(catalog_tracks.where(genre.isNotNull()), ["track_id"], [F.col("row_index").asc()])
+    ex = first.select(
         "track_id",
         "row_index",
         F.lower(genre).alias("label_text"),
@@ -84,96 +84,35 @@ def genre_classifier(catalog_tracks: DataFrame, holdout_mod: int = 5) -> DataFra
 # ----------------------------------------------------------------------------------------------
 # play completion
 
-PLAY_CATEGORIES = ["source", "device_type", "country_code"]
-PLAY_NUMERIC = [
-    "hour", "weekday", "track_duration_ms", "track_explicit", "danceability", "energy", "valence",
-    "tempo", "release_age_days", "user_rate", "user_plays", "track_rate", "track_plays",
-    "artist_rate", "artist_plays", "context_rate",
-]
-
+#: What the completion model knows of a play. The values are hashed into ``HASHED`` features.
+PLAY_FEATURES = ["track_id", "artist_id", "source", "hour"]
+HASHED = 1 << 18
 
-def completion_examples(plays: DataFrame, track_meta: DataFrame, holdout_mod: int = 5) -> DataFrame:
-    """Deduplicated plays with a known outcome, their context and track features.
-
-    Listener and track completion rates are estimated from training rows only (smoothed toward
-    the overall rate), so held-out labels never reach the features.
-    """
-    p = dedupe_plays(plays).where(F.col("completed").isNotNull())
-    p = p.withColumn("_held", F.col("stream_id") % holdout_mod == 0)
-    train = p.where(~F.col("_held"))
-    overall = train.agg(F.avg(F.col("completed").cast("double"))).first()[0] or 0.5
-    prior = 30.0
-
-    def rate(key: str, name: str) -> DataFrame:
-        return train.groupBy(key).agg(
-            ((F.sum(F.col("completed").cast("double")) + F.lit(prior * overall))
-             / (F.count(F.lit(1)) + F.lit(prior))).alias(f"{name}_rate"),
-            F.count(F.lit(1)).cast("double").alias(f"{name}_plays"),
-        )
 
-    tracks = latest_tracks(track_meta).select(
-        "track_id",
-        F.col("duration_ms").alias("track_duration_ms"),
-        F.col("explicit").cast("double").alias("track_explicit"),
-        "danceability", "energy", "valence", "tempo", "release_date",
-    )
-    # Completion by play context (source and hour of day), from training rows.
-    p = p.withColumns(
-        {"_source": F.coalesce(strip_space(F.lower("source")), F.lit("unknown")),
-         "_hour": F.hour("listened_at")}
-    )
-    train = p.where(~F.col("_held"))
-    context = train.groupBy("_source", "_hour").agg(
-        F.avg(F.col("completed").cast("double")).alias("context_rate")
-    )
-    ex = (
-        p.join(rate("user_id", "user"), "user_id", "left")
-        .join(rate("track_id", "track"), "track_id", "left")
-        .join(rate("artist_id", "artist"), "artist_id", "left")
-        .join(F.broadcast(context), ["_source", "_hour"], "left")
-        .join(tracks, "track_id", "left")
-    )
-    ex = ex.select(
+def completion_examples(plays: DataFrame, holdout_mod: int = 5) -> DataFrame:
+    """Deduplicated plays with a known outcome: ``label``, ``held_out`` and ``PLAY_FEATURES``."""
+    return dedupe_plays(plays).where("completed IS NOT NULL").select(
         "stream_id",
-        "_held",
+        (F.col("stream_id") % holdout_mod == 0).alias("held_out"),
         F.col("completed").cast("double").alias("label"),
-        *[F.coalesce(strip_space(F.lower(c)), F.lit("unknown")).alias(c) for c in PLAY_CATEGORIES],
-        F.hour("listened_at").alias("hour"),
-        F.dayofweek("listened_at").alias("weekday"),
-        "track_duration_ms", "track_explicit", "danceability", "energy", "valence", "tempo",
-        F.datediff(F.to_date("listened_at"), F.col("release_date")).alias("release_age_days"),
-        "user_rate", "user_plays", "track_rate", "track_plays", "artist_rate", "artist_plays",
-        "context_rate",
+        "track_id",
+        "artist_id",
+        F.coalesce(strip_space(F.lower("source")), F.lit("unknown")).alias("source"),
+        F.hour("listened_at").cast("string").alias("hour"),
     )
-    return _with_missing_flags(ex, PLAY_NUMERIC)
 
 
-#: Completion-rate features entered as log-odds into the completion model.
-RATE_FEATURES = ["context_rate", "track_rate", "artist_rate"]
-
-
-def completion_model(plays: DataFrame, track_meta: DataFrame, holdout_mod: int = 5) -> DataFrame:
+def completion_model(plays: DataFrame, holdout_mod: int = 5) -> DataFrame:
     """Probability that each held-out play (stream_id divisible by ``holdout_mod``) completes.
 
-    A logistic regression on the log-odds of the smoothed context, track, artist and listener
-    completion rates; with few plays per track, this generalises better than trees
-    over the raw columns.
+    A logistic regression on the play's track, artist, source and hour. Hashing them needs no
+    pass over the log to list its tracks, and bounds the model's size whatever the catalogue.
     """
-    ex = completion_examples(plays, track_meta, holdout_mod)
-    base = ex.where(~F.col("_held")).agg(F.avg("label")).first()[0] or 0.5
-    eps = 1e-4
-    logits = {
-        f"{c}__logit": F.log(
-            F.least(F.greatest(F.coalesce(F.col(c), F.lit(base)), F.lit(eps)), F.lit(1 - eps))
-            / (1 - F.least(F.greatest(F.coalesce(F.col(c), F.lit(base)), F.lit(eps)), F.lit(1 - eps)))
-        )
-        for c in RATE_FEATURES
-    }
-    ex = ex.withColumns(logits)
-    assembler = VectorAssembler(inputCols=list(logits), outputCol="features")
-    lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=0.001, maxIter=100)
-    model = Pipeline(stages=[assembler, lr]).fit(ex.where(~F.col("_held")))
-    scored = model.transform(ex.where(F.col("_held")))
+    examples = completion_examples(plays, holdout_mod)
+    hasher = FeatureHasher(inputCols=PLAY_FEATURES, outputCol="features", numFeatures=HASHED)
+    regression = LogisticRegression(regParam=0.01, maxIter=50)
+    model = Pipeline(stages=[hasher, regression]).fit(examples.where("NOT held_out"))
+    scored = model.transform(examples.where("held_out"))
     return scored.select("stream_id", vector_to_array("probability")[1].alias("p_completed"))
 
 
@@ -314,8 +253,7 @@ def run_genre_classifier(spark, folder):
 
 
 def run_completion_model(spark, folder):
-    t = _tables(spark, folder)
-    return completion_model(t.plays, t.track_meta)
+    return completion_model(_tables(spark, folder).plays)
 
 
 def run_churn_model(spark, folder):

@@ -90,24 +90,28 @@ def out_of_bounds(tables: dict[str, DataFrame]) -> DataFrame:
     return _union(parts)
 
 
-def play_rejections(plays: DataFrame) -> DataFrame:
+def repeated_play_ids(plays: DataFrame) -> DataFrame:
+    """The ``stream_id`` values found on more than one row."""
+    return quality.check_unique(plays, ["stream_id"]).select("stream_id")
+
+
+def play_rejections(plays: DataFrame, repeated: DataFrame) -> DataFrame:
     """Every play with the list of rules it breaks (empty list = accepted)."""
-    w_dupes = plays.groupBy("stream_id").agg(F.count(F.lit(1)).alias("_copies"))
-    p = plays.join(w_dupes, "stream_id", "left")
+    p = plays.join(repeated.withColumn("_repeated", F.lit(True)), "stream_id", "left")
     rules = [
         (F.col(c).isNull(), f"{c}_missing") for c in REQUIRED["plays"]
     ] + [
         (F.char_length(F.col(c)) > n, f"{c}_too_long") for c, n in TEXT_LIMITS["plays"].items()
-    ] + [(F.col("_copies") > 1, "stream_id_repeated")]
+    ] + [(F.col("_repeated"), "stream_id_repeated")]
     reasons = F.array_compact(
         F.array(*[F.when(F.coalesce(test, F.lit(False)), F.lit(label)) for test, label in rules])
     )
-    return p.withColumn("reasons", reasons).drop("_copies")
+    return p.withColumn("reasons", reasons).drop("_repeated")
 
 
-def validated_plays(plays: DataFrame) -> tuple[DataFrame, DataFrame]:
+def validated_plays(plays: DataFrame, repeated: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(accepted rows unchanged, rejected rows with their reasons)."""
-    checked = play_rejections(plays)
+    checked = play_rejections(plays, repeated)
     accepted = checked.where(F.size("reasons") == 0).select(*plays.columns)
     rejected = checked.where(F.size("reasons") > 0)
     return accepted, rejected
@@ -153,8 +157,10 @@ def run_plays_validated_ingest(spark, folder):
 
     session.prepare(spark)
     plays = read_table(spark, folder, "plays")
-    accepted, rejected = validated_plays(plays)
     root = session.run_folder(session.storage_root(spark), "plays_landing")
+    # Stored, the few repeated ids have a known size, and both outputs join them without a shuffle of plays.
+    repeated_play_ids(plays).write.parquet(f"{root}/repeated_ids")
+    accepted, rejected = validated_plays(plays, spark.read.parquet(f"{root}/repeated_ids"))
     accepted.write.mode("append").parquet(f"{root}/raw/plays")
     rejected.write.mode("append").parquet(f"{root}/quarantine/plays")
     landed = spark.read.parquet(f"{root}/raw/plays")

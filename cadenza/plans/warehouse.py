@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -28,6 +29,7 @@ from cadenza.operators.dedup import keep_first
 from cadenza.operators.keys import assign_keys
 from cadenza.plans import subscriptions as subs
 from cadenza.sources import files
+from cadenza.sources.raw import ARTIST_SNAPSHOTS
 
 CALENDAR_START = dt.date(2022, 1, 1)
 CALENDAR_END = dt.date(2025, 12, 31)
@@ -104,6 +106,20 @@ def apply_defaults(df: DataFrame, table: str, now: dt.datetime) -> DataFrame:
     return df.withColumns(missing) if missing else df
 
 
+def load_artist_deliveries(deliveries: list[DataFrame], path: str, now: dt.datetime) -> None:
+    """Append artist deliveries to the raw artist table, in one job.
+
+    A column that a delivery omits gets the table's default, or NULL where it has none.
+    """
+    complete = [
+        apply_defaults(d, "raw.artists", now).select(
+            *(F.col(f.name) if f.name in {*d.columns, *column_defaults(now)["raw.artists"]} else F.lit(None).cast(f.dataType).alias(f.name)
+              for f in ARTIST_SNAPSHOTS))
+        for d in deliveries
+    ]
+    reduce(DataFrame.unionByName, complete).write.mode("append").parquet(path)
+
+
 # ----------------------------------------------------------------------------------------------
 # dimensions
 
@@ -257,9 +273,9 @@ def with_natural_ids(fact: DataFrame) -> DataFrame:
 def write_fact_days(fact: DataFrame, path: str, replace_all: bool = False) -> None:
     """Replace the ``date_id`` partitions present in ``fact``, or with ``replace_all`` the table."""
     (
-        # Range partitioning keeps each task on a contiguous slice of (day, artist, time), so a
-        # day is written as a few ordered files whatever its size or its heaviest listener.
-        fact.repartitionByRange("date_id", "artist_id", "listened_at")
+        # Rebalancing splits a large day over several tasks by its measured size, without a
+        # sampling pass over the resolved plays, so a day is written as a few ordered files.
+        fact.hint("rebalance", F.col("date_id"))
         .sortWithinPartitions("date_id", "artist_id", "listened_at")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "static" if replace_all else "dynamic")
@@ -763,3 +779,30 @@ def daily_increment(
     log = {"dim_artist": dims.artists.count(), "dim_track": dims.tracks.count(), "dim_user": dims.users.count(),
            "fact_streams": again.count(), "fact_subscriptions": spark.read.parquet(staged).count(), **store_marts(spark, wh, dims)}
     return spark.createDataFrame(list(log.items()), "step string, rows long")
+
+
+def catch_up_late_plays(
+    spark: SparkSession, plays: DataFrame, subscription_events: DataFrame, root: str,
+    start: dt.date = PERIOD_START, end: dt.date = PERIOD_END,
+) -> DataFrame:
+    """Add the plays that a warehouse's fact lacks, each to its own listening day; returns them.
+
+    A play is skipped when the fact has one of the same listener and time. The marts are rebuilt
+    from the larger fact. The late plays are stored before any is added, and added by their
+    ``stream_id``, so that a run started again after a stop ends as one uninterrupted run.
+    """
+    wh = Warehouse(root)
+    late, added = (VersionedTable(spark, wh.dw(name)) for name in ("late_plays", "late_plays_added"))
+    artists, tracks, users, facts = (VersionedTable(spark, wh.dw(n)) for n in ("dim_artist", "dim_track", "dim_user", "fact_streams"))
+    fact_path = facts.folder(facts.current_version())
+    if late.current_version() == added.current_version():  # no earlier run is unfinished
+        users.replace(user_dimension(plays, subscription_events, users.read()), [require_clean_dimension(["user_key"], ["user_key", "user_id"])])
+        loaded = spark.read.parquet(fact_path).select("listened_at", "user_key")
+        found = fact_rows(resolve_plays(plays, Dimensions(artists.read(), tracks.read(), users.read()), start, end))
+        late.replace(found.join(loaded, ["listened_at", "user_key"], "left_anti"))
+    there = spark.read.parquet(fact_path).select("date_id", "stream_id")
+    missing = late.read().join(there, ["date_id", "stream_id"], "left_anti")
+    missing.hint("rebalance", F.col("date_id")).write.mode("append").partitionBy("date_id").parquet(fact_path)
+    store_marts(spark, wh, Dimensions(artists.read(), tracks.read(), users.read()))
+    added.finish(late.current_version())
+    return with_natural_ids(late.read())

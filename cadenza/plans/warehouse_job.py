@@ -43,7 +43,9 @@ def qualifying_plays(
     return p.select(date_id(utc_day("listened_at")).alias("date_id"), *wh.FACT_COLUMNS[1:])
 
 
-def _fact(t: RawTables) -> DataFrame:
+def fact_plays(t: RawTables) -> DataFrame:
+    """The rows of a full backfill, with natural ids."""
+    session.prepare(t.spark)
     return qualifying_plays(t.plays, t.track_meta, t.artist_snapshots)
 
 
@@ -51,7 +53,7 @@ def _history(t: RawTables) -> DataFrame:
     return scd2.build_history(t.artist_snapshots)
 
 
-def _store_mart(spark: SparkSession, name: str, mart: DataFrame) -> DataFrame:
+def store_mart(spark: SparkSession, name: str, mart: DataFrame) -> DataFrame:
     """Store ``mart`` as the named mart (replacing the previous build) and read it back."""
     path = f"{session.storage_root(spark)}/warehouse/mart/{name}"
     files.write_table(mart, path)
@@ -182,7 +184,7 @@ def plays_day_layout(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
     path = f"{session.run_folder(session.storage_root(spark), 'layout')}/fact_streams"
     (
-        _fact(t)
+        fact_plays(t)
         .repartitionByRange("date_id", "artist_id", "listened_at")
         .sortWithinPartitions("date_id", "artist_id", "listened_at")
         .write.mode("overwrite")
@@ -200,16 +202,16 @@ def plays_day_layout(spark: SparkSession, folder: str) -> DataFrame:
 
 def daily_artist_listeners(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
-    return wh.daily_artist_listeners(_fact(t), _history(t))
+    return wh.daily_artist_listeners(fact_plays(t), _history(t))
 
 
 def monthly_artist_listeners(spark: SparkSession, folder: str) -> DataFrame:
-    return wh.monthly_artist_listeners(_fact(_tables(spark, folder)))
+    return wh.monthly_artist_listeners(fact_plays(_tables(spark, folder)))
 
 
 def artist_dau_mau(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
-    return _store_mart(spark, "artist_dau_mau", wh.artist_dau_mau(_fact(t), _history(t)))
+    return store_mart(spark, "artist_dau_mau", wh.artist_dau_mau(fact_plays(t), _history(t)))
 
 
 def artist_dau_mau_all_versions(spark: SparkSession, folder: str) -> DataFrame:
@@ -220,21 +222,21 @@ def artist_dau_mau_all_versions(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
     history = _history(t)
     began = history.groupBy("artist_id").agg(date_id(F.min("valid_from")).alias("began"))
-    covered = _fact(t).join(began, "artist_id").where("date_id >= began").drop("began")
+    covered = fact_plays(t).join(began, "artist_id").where("date_id >= began").drop("began")
     return wh.artist_dau_mau(covered, history)
 
 
 def retention_by_plan(spark: SparkSession, folder: str) -> DataFrame:
     """Do users who start on a paid plan come back more often?"""
     t = _tables(spark, folder)
-    return wh.retention_by_plan(_fact(t), t.subscription_events)
+    return wh.retention_by_plan(fact_plays(t), t.subscription_events)
 
 
 def genre_listening(spark: SparkSession, folder: str) -> DataFrame:
     """Which genres are heard, month by month? Stored as the genre mart."""
     t = _tables(spark, folder)
     first = catalogue.deduplicate_tracks(t.catalog_tracks).select("track_id", missing_to_null("track_genre").alias("track_genre"))
-    return _store_mart(spark, "genre_listening", wh.genre_listening(_fact(t), first))
+    return store_mart(spark, "genre_listening", wh.genre_listening(fact_plays(t), first))
 
 
 def artist_snapshot_changes(spark: SparkSession, folder: str) -> DataFrame:
@@ -244,34 +246,34 @@ def artist_snapshot_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def user_active_days(spark: SparkSession, folder: str) -> DataFrame:
-    return wh.user_active_days(_fact(_tables(spark, folder)))
+    return wh.user_active_days(fact_plays(_tables(spark, folder)))
 
 
 def user_cohorts(spark: SparkSession, folder: str) -> DataFrame:
-    return wh.user_cohorts(_fact(_tables(spark, folder)))
+    return wh.user_cohorts(fact_plays(_tables(spark, folder)))
 
 
 def user_retention(spark: SparkSession, folder: str) -> DataFrame:
-    mart = wh.user_retention(_fact(_tables(spark, folder)))
-    return _store_mart(spark, "user_retention", mart)
+    mart = wh.user_retention(fact_plays(_tables(spark, folder)))
+    return store_mart(spark, "user_retention", mart)
 
 
 def user_retention_date_key(spark: SparkSession, folder: str) -> DataFrame:
-    return wh.user_retention(_fact(_tables(spark, folder)), date_math="key")
+    return wh.user_retention(fact_plays(_tables(spark, folder)), date_math="key")
 
 
 def track_completion(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
     # The mart needs only the tracks' latest attributes, not their keys.
     tracks = wh.latest_track_rows(t.track_meta)
-    mart = wh.track_completion(_fact(t), _history(t), tracks)
-    stored = _store_mart(spark, "top_tracks", mart)
+    mart = wh.track_completion(fact_plays(t), _history(t), tracks)
+    stored = store_mart(spark, "top_tracks", mart)
     return stored.orderBy(F.col("total_streams").desc(), "track_id", "artist_name")
 
 
 def conversion_funnel(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
-    return _store_mart(spark, "conversion_funnel", subs.conversion_funnel(subs.subscription_facts(t.subscription_events)))
+    return store_mart(spark, "conversion_funnel", subs.conversion_funnel(subs.subscription_facts(t.subscription_events)))
 
 
 # ----------------------------------------------------------------------------------------------
@@ -293,7 +295,7 @@ def load_row_counts(spark: SparkSession, folder: str) -> DataFrame:
 
     t = _tables(spark, folder)
     counts = catalogue_job.stage_counts(t.catalog_tracks, t.chart_songs, t.watch_terms)
-    plays = [("plays_read", t.plays), ("facts_loaded", _fact(t))]
+    plays = [("plays_read", t.plays), ("facts_loaded", fact_plays(t))]
     return counts.unionByName(catalogue_job.count_stages(plays))
 
 

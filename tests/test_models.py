@@ -12,7 +12,7 @@ from .conftest import data_dir
 def test_completion_model_auc(spark):
     folder = data_dir("sf0.01")
     plays = read_table(spark, folder, "plays")
-    pred = models.completion_model(plays, read_table(spark, folder, "track_meta"))
+    pred = models.completion_model(plays)
     labels = plays.where("completed IS NOT NULL").select("stream_id", F.col("completed").cast("double").alias("label"))
     scored = pred.join(labels.dropDuplicates(["stream_id"]), "stream_id")
     assert scored.where("stream_id % 5 != 0").isEmpty()
