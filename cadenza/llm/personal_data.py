@@ -57,7 +57,7 @@ def fixed_forms(text: str) -> list[tuple[str, int, int]]:
     """(kind, start, end) of every e-mail and IP address, card and phone number, in order."""
     found = [("email", *span) for span in _emails(text)]
     if _DIGIT.search(text):
-        found += [("ip", *m.span()) for m in _IP.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p) < 256 for p in m[0].split("."))]
+        found += [("ip", *m.span()) for m in _IP.finditer(text) if all(int(p.lstrip("0")[:4] or 0) < 256 for p in m[0].split("."))]
         for m in _CARD.finditer(text):
             digits = m[0].replace(" ", "").replace("-", "")
             if 12 <= len(digits) <= 19 and luhn(digits):

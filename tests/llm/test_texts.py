@@ -151,6 +151,13 @@ def test_fixed_forms_equal_their_patterns():
         assert personal_data.fixed_forms(text) == [(k, s, e) for s, _, k, e in sorted(want)]
 
 
+def test_an_address_may_have_any_number_of_leading_zeros():
+    zeros = "0" * 5000
+    assert personal_data.fixed_forms(f"x 1.2.3.{zeros}7") == [("ip", 2, 5009)]
+    assert personal_data.fixed_forms(f"x 1.2.3.{zeros} 1.2.3.{zeros}256") == [("ip", 2, 5008)]
+    assert personal_data.fixed_forms("x 1.2.3." + "9" * 5000) == []
+
+
 def test_identifiers_are_learned_from_their_context(spark):
     # Made-up contacts: the member numbers have no fixed form, but stand where addresses do.
     texts = [f"{prose(i, 5)} reach me under m{i}@mail.example for more" for i in range(8)]
