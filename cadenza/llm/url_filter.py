@@ -1,18 +1,18 @@
 """URL filter: explicit host and path rules, and a character model for the URLs they don't cover.
 
 Two variable-order Markov models over characters are counted by Spark, one on URLs that the rules
-allow and one on those they block. A URL without a rule is judged by the difference of its mean
-log-likelihoods per character, against a threshold calibrated on URLs the models haven't seen.
+allow and one on those they block. Both are one table, which grows with the URLs: each run of
+characters with how much it speaks for an allowed URL. A URL without a rule is judged by the mean
+of its runs, against a threshold calibrated on URLs the models haven't seen.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cadenza.llm.storage import stored, table
@@ -21,56 +21,16 @@ from cadenza.llm.storage import stored, table
 RULES = (
     ("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"), ("block", "net/es/"), ("block", "net/fr/"),
 )
-#: Longest run of characters that is counted; each character is predicted from up to ORDER - 1 before it.
+#: Bytes in a run: each one is predicted from up to ORDER - 1 before it. A run fits a long up to 7.
 ORDER = 5
-#: Runs are counted in so many slots by a hash, which bounds a model's size whatever the corpus.
-SLOT_BITS = 18
 #: Weight of the shorter context's prediction.
 SMOOTHING = 2.0
+#: Evidence is added up in whole billionths, so that the order of adding doesn't matter.
+UNIT = 1e9
 #: Calibration sees differences in steps of this size, and no further than 10 from zero.
 STEP = 0.01
-
-
-def _slots(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """For every character of the texts: the slots of the runs of 1 to ORDER that end there, and its text."""
-    raw = [b"\0" * (ORDER - 1) + t.encode("utf-8", "surrogatepass") for t in texts]
-    data = np.frombuffer(b"".join(raw), np.uint8).astype(np.uint64)
-    sizes = np.array([len(x) for x in raw], np.int64)
-    owner = np.repeat(np.arange(len(raw)), sizes)
-    real = np.arange(len(data)) - np.repeat(np.cumsum(sizes) - sizes, sizes) >= ORDER - 1
-    run, slots = np.zeros(len(data), np.uint64), []
-    for i in range(ORDER):
-        run |= np.roll(data, i) << np.uint64(8 * i)
-        mixed = (run + np.uint64((i + 1) << 56)) * np.uint64(0x9E3779B97F4A7C15)
-        slots.append(((mixed ^ (mixed >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9) >> np.uint64(64 - SLOT_BITS)).astype(np.int64))
-    return np.array(slots)[:, real], owner[real]
-
-
-class UrlModel(NamedTuple):
-    """Run counts of allowed (0) and blocked (1) URLs by slot, and the threshold between them."""
-
-    counts: np.ndarray
-    threshold: float
-
-    def difference(self, texts: list[str]) -> np.ndarray:
-        """Mean log-likelihood per character as an allowed URL, less that as a blocked one."""
-        slots, owner = _slots(texts)
-        total = np.zeros(len(texts))
-        for sign, counts in zip((1, -1), self.counts):
-            chance = np.full(slots.shape[1], 1 / 256)
-            seen = counts.sum() / ORDER  # how often the context occurred: at first, all characters
-            for i in range(ORDER):
-                chance = (counts[slots[i]] + SMOOTHING * chance) / (np.maximum(seen, counts[slots[i]]) + SMOOTHING)
-                seen = _before(counts[slots[i]], owner)
-            total += sign * np.bincount(owner, np.log(chance), len(texts))
-        return total / np.maximum(1, np.bincount(owner, minlength=len(texts)))
-
-
-def _before(counts: np.ndarray, owner: np.ndarray) -> np.ndarray:
-    """For each character, the count at the character before it in the same text."""
-    moved = np.roll(counts, 1)
-    moved[np.diff(owner, prepend=-1) != 0] = 0
-    return moved
+#: Runs that a task hands over at a time.
+ROWS = 1 << 18
 
 
 def parsed(urls: DataFrame, url: str = "url") -> DataFrame:
@@ -82,7 +42,7 @@ def parsed(urls: DataFrame, url: str = "url") -> DataFrame:
     })
 
 
-def _first_rule(rules: tuple[tuple[str, str], ...], value: int) -> F.Column:
+def _first_rule(rules: tuple[tuple[str, str], ...], value: int) -> Column:
     """Of the longest rule that fits, its verdict (0) or its text (1)."""
     found = None
     for rule in sorted(rules, key=lambda r: -len(r[1])):
@@ -92,71 +52,106 @@ def _first_rule(rules: tuple[tuple[str, str], ...], value: int) -> F.Column:
     return F.lit(None).cast("string") if found is None else found
 
 
-def _text() -> F.Column:
+def _text() -> Column:
     return F.regexp_replace(F.concat("host", "path"), "[0-9]+", "0")
 
 
-def fit(known: DataFrame) -> UrlModel:
-    """A model from rows of ``text`` and ``verdict``; a tenth of them, by hash, set the threshold.
+def runs(texts: DataFrame) -> DataFrame:
+    """(id, run, n, allowed, blocked): how often each run of bytes ends in a text of (id, text, allowed, blocked).
 
-    The threshold is where the shares of misjudged allowed and blocked URLs add up to least. With
-    URLs of only one verdict, or none, it is 0.
+    ``run`` holds the last ``ORDER`` bytes, the latest lowest, with zeros before the text's start.
+    ``allowed`` and ``blocked`` are the text's own, times ``n``.
     """
-    known = known.select("text", (F.col("verdict") == "block").cast("int").alias("kind"))
-    learned, apart = (known.where(f"(pmod(xxhash64(text), 10) = 0) = {x}") for x in ("false", "true"))
 
-    def count(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((2, 1 << SLOT_BITS), np.int64)
+    def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
         for part in parts:
-            kind = part.column(1).to_numpy(zero_copy_only=False)
-            slots, owner = _slots(part.column(0).to_pylist())
-            for k in (0, 1):
-                sums[k] += np.bincount(slots[:, kind[owner] == k].ravel(), minlength=1 << SLOT_BITS)
-        for k in (0, 1):
-            at = np.flatnonzero(sums[k])
-            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(at), k, np.int32)), pa.array(at), pa.array(sums[k][at])], names=["kind", "slot", "n"])
-
-    rows = learned.mapInArrow(count, "kind int, slot bigint, n bigint").groupBy("kind", "slot").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros((2, 1 << SLOT_BITS), np.int64)
-    counts[rows["kind"].to_numpy(), rows["slot"].to_numpy()] = rows["n"].to_numpy()
-    model = UrlModel(counts, 0.0)
+            for i, text, *known in zip(*(c.to_pylist() for c in part.columns)):
+                data = np.frombuffer(bytes(ORDER - 1) + text.encode("utf-8", "surrogatepass"), np.uint8).astype(np.int64)
+                run, n = np.unique(sum(data[ORDER - 1 - k:len(data) - k] << 8 * k for k in range(ORDER)), return_counts=True)
+                held.append(np.array([np.full(len(run), i), run, n, n * known[0], n * known[1]]))
+                size += len(run)
+                if size >= ROWS:
+                    yield batch(held)
+                    held, size = [], 0
+        if held:
+            yield batch(held)
+
+    def batch(held: list[np.ndarray]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in np.concatenate(held, axis=1)], names=["id", "run", "n", "allowed", "blocked"])
+
+    return texts.select("id", "text", "allowed", "blocked").mapInArrow(batches, "id bigint, run bigint, n bigint, allowed bigint, blocked bigint")
+
+
+def evidence(found: DataFrame) -> DataFrame:
+    """(run, weight) for each run in ``found``: its log-likelihood as allowed less that as blocked.
+
+    A byte's chance after a context is its share there, smoothed by its chance after the context
+    that is one byte shorter. A context has at most 256 continuations, so no group is large.
+    """
+    counts = stored(found.groupBy("run").agg(F.sum("allowed").alias("allowed"), F.sum("blocked").alias("blocked")))
+    chances = None
+    for size in range(1, ORDER + 1):
+        level = counts.groupBy(F.col("run").bitwiseAND((1 << 8 * size) - 1).alias("run")).agg(F.sum("allowed").alias("allowed"), F.sum("blocked").alias("blocked"))
+        if chances is None:
+            level = level.withColumns({"p_allowed": F.lit(1 / 256), "p_blocked": F.lit(1 / 256)})
+        else:
+            level = level.withColumn("shorter", F.col("run").bitwiseAND((1 << 8 * (size - 1)) - 1)).join(chances, "shorter")
+        context = Window.partitionBy(F.shiftright("run", 8))
+        share = lambda kind: (F.col(kind) + SMOOTHING * F.col(f"p_{kind}")) / (F.sum(kind).over(context) + SMOOTHING)
+        level = level.select("run", share("allowed").alias("p_allowed"), share("blocked").alias("p_blocked"))
+        chances = level.withColumnRenamed("run", "shorter")
+    return level.select("run", F.round((F.ln("p_allowed") - F.ln("p_blocked")) * UNIT).cast("bigint").alias("weight"))
+
+
+def threshold(seen: DataFrame) -> float:
+    """Where the shares of misjudged allowed and blocked URLs add up to least.
+
+    ``seen`` holds (difference, allowed, blocked). With URLs of only one verdict, or none, it is 0.
+    """
     step = F.greatest(F.lit(-1000), F.least(F.lit(1000), F.floor(F.col("difference") / STEP)))
-    steps = differences(apart, model).groupBy(step.alias("step"), "kind").count().toPandas()
-    table_ = np.zeros((2, 2002))
-    table_[steps["kind"], steps["step"].astype(int) + 1000] = steps["count"]
-    if not table_.sum(axis=1).all():
-        return model
-    shares = np.c_[[0, 0], (table_ / table_.sum(axis=1, keepdims=True)).cumsum(axis=1)]
+    steps = seen.groupBy(step.cast("int").alias("step")).agg(F.sum("allowed").alias("allowed"), F.sum("blocked").alias("blocked")).toPandas()
+    counts = np.zeros((2, 2002))
+    counts[:, steps["step"].to_numpy(int) + 1000] = steps[["allowed", "blocked"]].to_numpy(float).T
+    if not counts.sum(axis=1).all():
+        return 0.0
+    shares = np.c_[[0, 0], (counts / counts.sum(axis=1, keepdims=True)).cumsum(axis=1)]
     wrong = shares[0] + 1 - shares[1]  # allowed URLs below the cut, blocked ones at or above it
     best = np.flatnonzero(wrong <= wrong.min() + 1e-12)
-    return UrlModel(counts, float(best[len(best) // 2] - 1000) * STEP)
+    return float(best[len(best) // 2] - 1000) * STEP
 
 
-def differences(urls: DataFrame, model: UrlModel) -> DataFrame:
-    """``urls`` with ``difference``, how much more its ``text`` is like an allowed URL."""
-    held = urls.sparkSession.sparkContext.broadcast(model)
+def differences(texts: DataFrame) -> DataFrame:
+    """(text, allowed, blocked, difference) for the texts that no rule decides and a tenth of the others.
 
-    def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in parts:
-            found = held.value.difference(part.column("text").to_pylist()) if part.num_rows else np.zeros(0)
-            yield pa.RecordBatch.from_arrays([*part.columns, pa.array(found)], names=[*part.schema.names, "difference"])
-
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in urls.schema)
-    return urls.mapInArrow(batches, f"{schema}, difference double")
+    ``texts`` holds distinct texts with how many of their URLs are allowed, blocked and undecided.
+    The tenth, drawn by hash, is kept from the models.
+    """
+    apart = F.expr("pmod(xxhash64(text), 10) = 0")
+    named = stored(texts.withColumns({"id": F.monotonically_increasing_id(), "apart": apart}))
+    learned = named.withColumns({c: F.when(F.col("apart"), 0).otherwise(F.col(c)) for c in ("allowed", "blocked")})
+    asked = named.where("apart OR undecided > 0")
+    sums = runs(asked).join(evidence(runs(learned)), "run").groupBy("id").agg((F.sum(F.col("n") * F.col("weight")) / F.sum("n") / UNIT).alias("difference"))
+    return stored(asked.join(sums, "id", "left").select(
+        "text", *(F.when(F.col("apart"), F.col(c)).otherwise(0).alias(c) for c in ("allowed", "blocked")), F.coalesce("difference", F.lit(0.0)).alias("difference")))
 
 
 def judge(urls: DataFrame, key: str = "page_id", url: str = "url", rules: tuple[tuple[str, str], ...] = RULES) -> DataFrame:
     """(key, host, path, rule, verdict, difference) per row.
 
-    The longest rule that fits gives the verdict. Without one, the character models do. A null
-    url, or one without ``://``, has an empty host and path and is judged as an empty text, whose
-    difference is 0. Repeated rows are judged alike.
+    The longest rule that fits gives the verdict, and ``difference`` is null. Without one, the
+    character models decide: ``difference`` is how much more the URL is like an allowed one, per
+    character. A null url, or one without ``://``, has an empty host and path and is judged as an
+    empty text, whose difference is 0. Repeated rows are judged alike.
     """
     split = parsed(urls.select(urls[key].alias("key"), urls[url].alias("url")))
     ruled = stored(split.select("key", "host", "path", _first_rule(rules, 1).alias("rule"), _first_rule(rules, 0).alias("verdict"), _text().alias("text")))
-    model = fit(ruled.where("verdict IS NOT NULL"))
-    other = F.when(F.col("difference") >= model.threshold, "allow").otherwise("block")
-    return differences(ruled, model).select(F.col("key").alias(key), "host", "path", "rule", F.coalesce("verdict", other).alias("verdict"), "difference")
+    is_ = lambda verdict: F.count_if(F.col("verdict").eqNullSafe(F.lit(verdict)))
+    judged = differences(ruled.groupBy("text").agg(is_("allow").alias("allowed"), is_("block").alias("blocked"), is_(None).alias("undecided")))
+    verdict = F.when(F.col("difference") >= threshold(judged), "allow").otherwise("block")
+    others = ruled.where("verdict IS NULL").join(judged.select("text", "difference"), "text").withColumn("verdict", verdict)
+    decided = ruled.where("verdict IS NOT NULL").withColumn("difference", F.lit(None).cast("double"))
+    return decided.unionByName(others).select(F.col("key").alias(key), "host", "path", "rule", "verdict", "difference")
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:

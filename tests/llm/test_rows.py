@@ -2,6 +2,8 @@
 
 import base64
 import hashlib
+import math
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -25,6 +27,26 @@ def test_longest_rule_wins_and_the_model_judges_the_rest(spark):
     assert [(got[u].host, got[u].path, got[u].rule) for u in (None, "no-scheme.com/x")] == [("", "", None)] * 2
 
 
+def test_evidence_equals_a_model_counted_by_hand(spark):
+    texts = [("a.com/ab", 3, 0), ("a.com/é", 1, 0), ("b.net/ba", 0, 2), ("c.org/ab", 0, 0)]
+    counts = [Counter(), Counter()]
+    for text, *known in texts:
+        raw = bytes(4) + text.encode()
+        for at in range(4, len(raw)):
+            for size in range(5):
+                for count, n in zip(counts, known):
+                    count[raw[at - size:at + 1]] += n
+                    count[raw[at - size:at], "next"] += n
+
+    def chance(count, run):
+        return (count[run] + 2 * (chance(count, run[1:]) if len(run) > 1 else 1 / 256)) / (count[run[:-1], "next"] + 2)
+
+    rows = spark.createDataFrame([(i, *t) for i, t in enumerate(texts)], "id bigint, text string, allowed bigint, blocked bigint")
+    got = {int(r.run).to_bytes(5): r.weight / url_filter.UNIT for r in url_filter.evidence(url_filter.runs(rows)).collect()}
+    want = {run: math.log(chance(counts[0], run) / chance(counts[1], run)) for run in {(bytes(4) + t.encode())[i:i + 5] for t, *_ in texts for i in range(len(t.encode()))}}
+    assert got == pytest.approx(want, abs=1e-8)
+
+
 def test_archives_read_back(spark, tmp_path):
     texts = ["<p>é</p>", None, "", "<p>é</p>", "WARC/1.1\r\n\r\nWARC-Type: x\r\n", "<p>é</p>"]
     pages = spark.createDataFrame([(i, f"http://h/{i} x", t) for i, t in enumerate(texts)], "page_id bigint, url string, html string")
