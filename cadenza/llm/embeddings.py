@@ -6,6 +6,9 @@ Links of at least the threshold connect families. A vector whose whole list lies
 threshold may have more links than its list holds, so lists are enlarged to the family: its
 members are compared tile by tile, which counts every link. After each round a stated sample is
 compared with all vectors, and rounds go on until enough of its links are found.
+
+Equal vectors are one vector with a number of copies throughout, so that even a third of all rows
+being copies of one vector adds no work.
 """
 
 from __future__ import annotations
@@ -141,19 +144,19 @@ def _sample_links(vectors: DataFrame, least: float) -> DataFrame:
 
 
 def _family_links(members: DataFrame, least: float) -> DataFrame:
-    """(id, n_links) from (id, root, vector): links within each family, counted tile by tile."""
+    """(id, n_links) from (id, root, vector, copies): links to other vectors' copies within each family, tile by tile."""
     sizes = members.groupBy("root").agg(F.expr(f"CAST(ceil(count(*) / {TILE}) AS INT)").alias("tiles"))
     own = members.join(sizes, "root").withColumn("own", F.expr("CAST(pmod(xxhash64(id), tiles) AS INT)"))
     tiles = own.withColumn("other", F.explode(F.expr("sequence(0, tiles - 1)"))).select(
-        F.xxhash64("root", F.least("own", "other"), F.greatest("own", "other")).alias("tile"), "id", "vector", "root", "own", "other")
+        F.xxhash64("root", F.least("own", "other"), F.greatest("own", "other")).alias("tile"), "id", "vector", "root", "own", "other", "copies")
 
     def count(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for run in _runs(parts):
             ids, unit = run.column(1).to_numpy(), _unit(run.column(2))
-            root, own, other = (run.column(i).to_numpy() for i in (3, 4, 5))
+            root, own, other, copies = (run.column(i).to_numpy() for i in (3, 4, 5, 6))
             near = (unit @ unit.T >= least) & (root[:, None] == root) & (own[:, None] == other) & (other[:, None] == own)
             np.fill_diagonal(near, False)
-            yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(near.sum(axis=1))], names=["id", "n"])
+            yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(near @ copies)], names=["id", "n"])
 
     counted = tiles.repartition("tile").sortWithinPartitions("tile").mapInArrow(count, "id bigint, n bigint")
     return counted.groupBy("id").agg(F.sum("n").alias("n_links"))
@@ -165,11 +168,18 @@ def near_duplicates(rows: DataFrame, key: str = "vec_id", vector: str = "embeddi
     Vectors with equal, non-null labels and equal lengths are linked when their cosine, in double
     precision, is at least ``least``. A vector that is null or empty, has only zeros, or holds a
     null or a number that isn't finite has no links. ``component_id`` is the smallest key
-    reachable over links. Repeated rows are vectors of their own that link with each other.
+    reachable over links. Repeated rows are vectors of their own that link with each other. ``rows``
+    is read twice.
     """
-    all_rows = stored(rows.select(rows[key].alias("key"), rows[vector].cast("array<float>").alias("vector"), rows[label].alias("label")).withColumn("id", F.monotonically_increasing_id()))
-    sound = "label IS NOT NULL AND size(vector) > 0 AND forall(vector, x -> x IS NOT NULL AND abs(x) < CAST('Infinity' AS FLOAT)) AND exists(vector, x -> x <> 0)"
-    vectors = stored(all_rows.where(sound).select("id", F.xxhash64("label", F.size("vector")).alias("space"), "vector"))
+    sound = F.expr("label IS NOT NULL AND size(vector) > 0 AND forall(vector, x -> x IS NOT NULL AND abs(x) < CAST('Infinity' AS FLOAT)) AND exists(vector, x -> x <> 0)")
+    # A vector is named by 128 bits of hashes; without a space it links with nothing.
+    same = ["space", "h1", "h2"]
+    all_rows = rows.select(rows[key].alias("key"), rows[vector].cast("array<float>").alias("vector"), rows[label].alias("label")).select(
+        "key", "vector", F.when(sound, F.xxhash64("label", F.size("vector"))).alias("space"), F.xxhash64("vector").alias("h1"), F.xxhash64(F.lit(1), "vector").alias("h2"))
+    distinct = stored(
+        all_rows.where("space IS NOT NULL").groupBy(*same).agg(F.first("vector").alias("vector"), F.min("key").alias("least"), F.count("*").alias("copies"))
+        .withColumn("id", F.monotonically_increasing_id()))
+    vectors = distinct.select("id", "space", "vector")
     truth = _sample_links(vectors, least)
     lists = _kept(_first_lists(vectors))
     for _ in range(ROUNDS):
@@ -180,12 +190,14 @@ def near_duplicates(rows: DataFrame, key: str = "vec_id", vector: str = "embeddi
         if recall is None or recall >= RECALL:
             break
     families = roots.withColumnRenamed("node", "id")
-    links = _family_links(vectors.join(families, "id").select("id", "root", "vector"), least)
-    named = all_rows.join(families, "id").groupBy("root").agg(F.min("key").alias("component_id"))
+    links = _family_links(distinct.join(families, "id").select("id", "root", "vector", "copies"), least)
+    named = distinct.join(families, "id").groupBy("root").agg(F.min("least").alias("component_id"))
     linked = families.join(named, "root").join(links, "id").select("id", "component_id", "n_links")
-    return all_rows.select("id", "key").join(linked, "id", "left").select(
+    known = distinct.join(linked, "id", "left").select(
+        *same, (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component_id", "least").alias("component_id"))
+    return all_rows.select("key", *same).join(known, same, "left").select(
         F.col("key").alias(key), F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("component_id", "key").alias("component_id"),
-        F.coalesce(F.col("key") == F.coalesce("component_id", "key"), F.lit(True)).alias("kept"))
+        F.col("key").eqNullSafe(F.coalesce("component_id", "key")).alias("kept"))
 
 
 def embedding_families(spark: SparkSession, folder: str) -> DataFrame:

@@ -92,16 +92,17 @@ def test_vector_families_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(embeddings, "TILE", 8)
     draw = np.random.default_rng(1)
     centres = draw.normal(size=(60, 16))
-    vectors = np.concatenate([centres, centres[:30] + draw.normal(size=(30, 16)) * 0.05, centres[:1] + draw.normal(size=(40, 16)) * 0.12]).astype(np.float32)
+    vectors = np.concatenate([centres, centres[:30] + draw.normal(size=(30, 16)) * 0.05, centres[:1] + draw.normal(size=(40, 16)) * 0.12])
+    vectors = np.concatenate([vectors, np.repeat(vectors[[2, 50, 100]], [60, 4, 6], axis=0)]).astype(np.float32)
     rows = [(i, v.tolist(), i % 2) for i, v in enumerate(vectors)]
     rows += [(1000, None, 0), (1001, [0.0] * 16, 0), (1002, [float("nan")] * 16, 0), (1003, [], 1), (1004, rows[0][1], None), (1005, [1.0, None], 1)]
     got = {r.vec_id: r for r in embeddings.near_duplicates(spark.createDataFrame(rows, "vec_id bigint, embedding array<float>, label int")).collect()}
     unit = vectors.astype(float) / np.linalg.norm(vectors.astype(float), axis=1, keepdims=True)
-    near = (unit @ unit.T >= 0.98) & (np.arange(130)[:, None] % 2 == np.arange(130) % 2) & ~np.eye(130, dtype=bool)
-    assert [got[i].n_links for i in range(130)] == near.sum(axis=1).tolist()
+    near = (unit @ unit.T >= 0.98) & (np.arange(200)[:, None] % 2 == np.arange(200) % 2) & ~np.eye(200, dtype=bool)
+    assert [got[i].n_links for i in range(200)] == near.sum(axis=1).tolist()
     from tests.llm.test_texts import families
 
-    assert {i: got[i].component_id for i in range(130)} == families({i: np.flatnonzero(near[i]).tolist() for i in range(130)})
+    assert {i: got[i].component_id for i in range(200)} == families({i: np.flatnonzero(near[i]).tolist() for i in range(200)})
     assert all(got[i].n_links == 0 and got[i].component_id == i and got[i].kept for i in range(1000, 1006))
 
 
