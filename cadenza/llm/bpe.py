@@ -175,9 +175,17 @@ def _reassembled(texts: pa.Table, words: pa.Table) -> pa.Table:
     return pa.table({"key": texts["key"], "ids": flat})
 
 
-def encode(docs: DataFrame, ranks: dict[bytes, int], key: str = "doc_id", text: str = "text") -> DataFrame:
+def _decoded(ids: pa.Array | pa.ChunkedArray, tokens: dict[int, bytes]) -> pa.Array:
+    """The bytes that each list of ids stands for; a null list stands for none."""
+    return pa.array([b"".join(map(tokens.__getitem__, x.values.to_pylist())) if x.is_valid else b"" for x in ids], pa.binary())
+
+
+def encode(docs: DataFrame, ranks: dict[bytes, int], key: str = "doc_id", text: str = "text", decoded: bool = False) -> DataFrame:
     """(key, ids) per row of ``docs``, the ids that the whole text has without special tokens.
 
+    With ``decoded`` there is a third column of that name, the bytes that the ids decode to. It is
+    made where the ids are put in order, which takes half the Python workers of a later ``decode``.
+
     ``docs`` is read twice and must give the same rows in each partition both times, as a stored
     table does; a difference ends the job. Null and empty texts have no ids. Repeated rows and
     keys stay as they are.
@@ -189,19 +197,30 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], key: str = "doc_id", text:
     encoded = words.repartition("part").sortWithinPartitions("part").mapInArrow(
         _encoded_words(spark.sparkContext.broadcast(ranks)), "block bigint, numbers binary, sizes binary, ids binary")
     texts = rows.mapInArrow(_placed_texts, f"block bigint, key {kind}, at binary")
-    return texts.groupBy("block").cogroup(encoded.groupBy("block")).applyInArrow(_reassembled, f"key {kind}, ids array<int>").withColumnRenamed("key", key)
+    blocks = texts.groupBy("block").cogroup(encoded.groupBy("block"))
+    if not decoded:
+        return blocks.applyInArrow(_reassembled, f"key {kind}, ids array<int>").withColumnRenamed("key", key)
+    tokens = _token_table(spark, ranks)
+
+    def both_ways(texts: pa.Table, words: pa.Table) -> pa.Table:
+        found = _reassembled(texts, words)
+        return found.append_column("decoded", _decoded(found["ids"], tokens.value))
+
+    return blocks.applyInArrow(both_ways, f"key {kind}, ids array<int>, decoded binary").withColumnRenamed("key", key)
+
+
+def _token_table(spark: SparkSession, ranks: dict[bytes, int]) -> Broadcast:
+    return spark.sparkContext.broadcast({rank: token for token, rank in ranks.items()})
 
 
 def decode(encoded: DataFrame, ranks: dict[bytes, int], ids: str = "ids") -> DataFrame:
     """``encoded`` with the bytes its ids stand for, as ``decoded`` in place of ``ids``."""
-    tokens = encoded.sparkSession.sparkContext.broadcast({rank: token for token, rank in ranks.items()})
+    tokens = _token_table(encoded.sparkSession, ranks)
     others = [f for f in encoded.schema if f.name != ids]
 
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
-            token = tokens.value.__getitem__
-            found = [b"".join(map(token, x.values.to_pylist())) if x.is_valid else b"" for x in part.column(ids)]
-            yield pa.RecordBatch.from_arrays([*(part.column(f.name) for f in others), pa.array(found, pa.binary())], names=[*(f.name for f in others), "decoded"])
+            yield pa.RecordBatch.from_arrays([*(part.column(f.name) for f in others), _decoded(part.column(ids), tokens.value)], names=[*(f.name for f in others), "decoded"])
 
     return encoded.mapInArrow(batches, ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in others) + ", decoded binary")
 
@@ -217,6 +236,6 @@ def token_digests(docs: DataFrame, path: str | None = None) -> DataFrame:
     ``path`` is a ``.tiktoken`` file; the default is the multilingual one in ``$TOKENIZER_DIR``.
     """
     ranks = read_ranks(path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
-    counted = encode(docs, ranks).select(
-        "doc_id", F.size("ids").cast("bigint").alias("n_tokens"), F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"), "ids")
-    return decode(counted, ranks).select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
+    return encode(docs, ranks, decoded=True).select(
+        "doc_id", F.size("ids").cast("bigint").alias("n_tokens"), F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -37,8 +37,8 @@ def private_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """(doc_id, n_tokens, ids, decoded): each text as token ids, and the text that they decode to."""
     ranks = bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
-    encoded = bpe.encode(docs, ranks).select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"), "ids", F.col("ids").alias("again"))
-    return bpe.decode(encoded, ranks, "again").withColumn("decoded", F.col("decoded").cast("string"))
+    return bpe.encode(docs, ranks, decoded=True).select(
+        "doc_id", F.size("ids").cast("bigint").alias("n_tokens"), "ids", F.col("decoded").cast("string"))
 
 
 STAGES = [

@@ -182,6 +182,7 @@ def test_tokens_equal_the_library_and_decode_to_the_text(spark):
     got = bpe.decode(bpe.encode(docs, ranks).withColumn("kept", F.col("ids")), ranks).collect()
     want = sorted((i % 150, model.encode_ordinary(t or ""), (t or "").encode()) for i, t in enumerate(odd))
     assert sorted((r.doc_id, r.kept, bytes(r.decoded)) for r in got) == want
+    assert sorted((r.doc_id, r.ids, bytes(r.decoded)) for r in bpe.encode(docs, ranks, decoded=True).collect()) == want
 
 
 def test_long_texts_are_split_between_tokens(monkeypatch):
