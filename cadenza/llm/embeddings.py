@@ -1,11 +1,12 @@
 """Near-duplicate embeddings by NN-descent: a neighbour of a neighbour is likely a neighbour.
 
-Each vector starts with its nearest ones among those that fall on the same side of random planes.
-Rounds of joins then compare all vectors that meet at a common neighbour and keep each one's best.
-Links of at least the threshold connect families. A vector whose whole list lies above the
-threshold may have more links than its list holds, so lists are enlarged to the family: its
-members are compared tile by tile, which counts every link. After each round a stated sample is
-compared with all vectors, and rounds go on until enough of its links are found.
+In every round each vector meets its nearest ones among those that fall on the same side of new
+random planes, and all that share a neighbour with it. Links of at least the threshold connect
+families, and a family once connected stays so. A vector keeps its best partners inside its family
+and, in a list of their own, its best ones outside: however many links it has inside, it goes on
+looking for other families to join. Rounds go on until no families merge and enough links of a
+sample, which is compared with all vectors, are found. Then the members of each family are
+compared tile by tile, which counts every link.
 
 Equal vectors are one vector with a number of copies throughout, so that even a third of all rows
 being copies of one vector adds no work.
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from cadenza.llm.components import components
 from cadenza.llm.storage import stored, table
 
-#: Neighbours in a list, and independent sets of random planes for the first lists.
+#: Neighbours in a list, and independent sets of random planes in a round.
 NEIGHBOURS, PLANES = 10, 4
 #: Vectors compared with each other at the start, and per side of a tile at the end.
 LEAF, TILE = 256, 512
@@ -31,6 +32,7 @@ LEAF, TILE = 256, 512
 AUDITED, RECALL, ROUNDS = 200, 0.99, 8
 
 _VECTOR = "id bigint, space bigint, vector array<float>"
+_PARTNER = "a bigint, b bigint, near double, inside boolean"
 
 
 def _runs(parts: Iterator[pa.RecordBatch], most: int | None = None) -> Iterator[pa.RecordBatch]:
@@ -64,18 +66,25 @@ def _pairs(a: np.ndarray, b: np.ndarray, near: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), pa.array(near)], names=["a", "b", "near"])
 
 
-def _best(ids: np.ndarray, near: np.ndarray, floor: np.ndarray | None = None) -> pa.RecordBatch:
-    """Each row's best partners of a square table of cosines, above the row's ``floor`` if given."""
+def _best(ids: np.ndarray, roots: np.ndarray, near: np.ndarray, floors: tuple[np.ndarray, ...] | None = None) -> pa.RecordBatch:
+    """Each row's best partners of a square table of cosines, outside its family and inside it.
+
+    ``floors`` are the cosines that a partner outside and one inside must exceed, for each row.
+    """
     np.fill_diagonal(near, -2)
-    k = min(NEIGHBOURS, len(ids) - 1)
-    best = np.argpartition(-near, k - 1, axis=1)[:, :k] if k > 0 else np.zeros((len(ids), 0), int)
-    a, b = np.repeat(np.arange(len(ids)), best.shape[1]), best.ravel()
-    keep = near[a, b] > (floor[a] if floor is not None else -2)
-    return _pairs(ids[a[keep]], ids[b[keep]], near[a[keep], b[keep]])
+    same, k = roots[:, None] == roots, min(NEIGHBOURS, len(ids) - 1)
+    found = []
+    for inside in (False, True) if k > 0 else ():
+        side = np.where(same == inside, near, -2)
+        a, b = np.repeat(np.arange(len(ids)), k), np.argpartition(-side, k - 1, axis=1)[:, :k].ravel()
+        keep = side[a, b] > (floors[inside][a] if floors else -2)
+        found.append((a[keep], b[keep], np.full(keep.sum(), inside)))
+    a, b, inside = (np.concatenate(x) for x in zip(*found)) if found else (np.zeros(0, int), np.zeros(0, int), np.zeros(0, bool))
+    return _pairs(ids[a], ids[b], near[a, b]).append_column("inside", pa.array(inside))
 
 
-def _first_lists(vectors: DataFrame) -> DataFrame:
-    """(a, b, near): partners among about ``LEAF`` vectors on the same side of random planes."""
+def _leaf_partners(known: DataFrame, turn: int) -> DataFrame:
+    """(a, b, near, inside): partners among about ``LEAF`` vectors on the same side of the round's random planes."""
 
     def sides(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
@@ -84,43 +93,56 @@ def _first_lists(vectors: DataFrame) -> DataFrame:
                 rows = part.take(pa.array(np.flatnonzero(sizes == size)))
                 unit = _unit(rows.column(2))
                 for t in range(PLANES):
-                    planes = np.random.default_rng([int(size), t]).normal(size=(int(size), 62))
+                    planes = np.random.default_rng([int(size), turn * PLANES + t]).normal(size=(int(size), 62))
                     code = ((unit @ planes > 0) << np.arange(61, -1, -1, dtype=np.int64)).sum(axis=1)
-                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(rows), t, np.int32)), pa.array(code), *rows.columns], names=["tree", "code", "id", "space", "vector"])
+                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(rows), t, np.int32)), pa.array(code), *rows.columns], names=["tree", "code", "id", "space", "vector", "root"])
 
     def leaves(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for run in _runs(parts, LEAF):
             unit = _unit(run.column(2))
-            yield _best(run.column(1).to_numpy(), unit @ unit.T)
+            yield _best(run.column(1).to_numpy(), run.column(3).to_numpy(), unit @ unit.T)
 
     # Sorted by side, a leaf is a run of the order; a crowded side is simply several runs.
-    order = vectors.mapInArrow(sides, f"tree int, code bigint, {_VECTOR}").withColumn("key", F.xxhash64("tree", "space"))
+    order = known.select("id", "space", "vector", "root").mapInArrow(sides, f"tree int, code bigint, {_VECTOR}, root bigint").withColumn("key", F.xxhash64("tree", "space"))
     ordered = order.repartitionByRange("key", "code", "id").sortWithinPartitions("key", "code", "id")
-    return ordered.select("key", "id", "vector").mapInArrow(leaves, "a bigint, b bigint, near double")
+    return ordered.select("key", "id", "vector", "root").mapInArrow(leaves, _PARTNER)
 
 
 def _kept(lists: DataFrame) -> DataFrame:
-    """Each vector's ``NEIGHBOURS`` best distinct partners."""
-    rank = F.row_number().over(Window.partitionBy("a").orderBy(F.desc("near"), "b"))
-    return stored(lists.groupBy("a", "b").agg(F.max("near").alias("near")).withColumn("rank", rank).where(F.col("rank") <= NEIGHBOURS).drop("rank"))
+    """Each vector's ``NEIGHBOURS`` best distinct partners inside its family, and as many outside."""
+    rank = F.row_number().over(Window.partitionBy("a", "inside").orderBy(F.desc("near"), "b"))
+    return stored(lists.groupBy("a", "b", "inside").agg(F.max("near").alias("near")).withColumn("rank", rank).where(F.col("rank") <= NEIGHBOURS).drop("rank"))
 
 
-def _refined(lists: DataFrame, vectors: DataFrame) -> DataFrame:
-    """The lists after every vector has introduced its neighbours, either way, to each other."""
-    rank = F.row_number().over(Window.partitionBy("hub").orderBy(F.desc("near"), "id"))
-    back = lists.select(F.col("b").alias("hub"), F.col("a").alias("id"), "near").withColumn("rank", rank).where(F.col("rank") <= NEIGHBOURS)
+def _met(lists: DataFrame, known: DataFrame) -> DataFrame:
+    """(a, b, near, inside): better partners, after every vector has introduced its neighbours, either way, to each other."""
+    rank = F.row_number().over(Window.partitionBy("hub", "inside").orderBy(F.desc("near"), "id"))
+    back = lists.select(F.col("b").alias("hub"), F.col("a").alias("id"), "near", "inside").withColumn("rank", rank).where(F.col("rank") <= NEIGHBOURS)
     guests = lists.select(F.col("a").alias("hub"), F.col("b").alias("id")).union(back.select("hub", "id")).distinct()
-    floor = lists.groupBy("a").agg(F.when(F.count("*") >= NEIGHBOURS, F.min("near")).otherwise(-2.0).alias("floor"))
-    known = vectors.join(floor, F.col("id") == F.col("a"), "left").select("id", "vector", F.coalesce("floor", F.lit(-2.0)).alias("floor"))
+    worst = lambda side: F.when(F.count_if(side) >= NEIGHBOURS, F.min(F.when(side, F.col("near")))).otherwise(-2.0)
+    floors = lists.groupBy("a").agg(worst(~F.col("inside")).alias("outer"), worst(F.col("inside")).alias("inner"))
+    floored = known.join(floors, F.col("id") == F.col("a"), "left").select(
+        "id", "vector", "root", F.coalesce("outer", F.lit(-2.0)).alias("outer"), F.coalesce("inner", F.lit(-2.0)).alias("inner"))
 
     def meet(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for run in _runs(parts):
             if run.num_rows > 1:
                 unit = _unit(run.column(2))
-                yield _best(run.column(1).to_numpy(), unit @ unit.T, run.column(3).to_numpy())
+                yield _best(run.column(1).to_numpy(), run.column(3).to_numpy(), unit @ unit.T, (run.column(4).to_numpy(), run.column(5).to_numpy()))
+
+    met = guests.join(floored, "id").select("hub", "id", "vector", "root", "outer", "inner").repartition("hub").sortWithinPartitions("hub")
+    return met.mapInArrow(meet, _PARTNER)
+
 
-    met = guests.join(known, "id").select("hub", "id", "vector", "floor").repartition("hub").sortWithinPartitions("hub")
-    return _kept(lists.unionByName(met.mapInArrow(meet, "a bigint, b bigint, near double")))
+def _refined(lists: DataFrame | None, vectors: DataFrame, roots: DataFrame, turn: int) -> DataFrame:
+    """The lists after a round, with ``inside`` as the families in ``roots`` have it."""
+    known = vectors.join(roots.withColumnRenamed("node", "id"), "id", "left").withColumn("root", F.coalesce("root", "id"))
+    found = _leaf_partners(known, turn)
+    if lists is not None:
+        root = lambda end: known.select(F.col("id").alias(end), F.col("root").alias(f"root_{end}"))
+        lists = _kept(lists.drop("inside").join(root("a"), "a").join(root("b"), "b").select("a", "b", "near", F.expr("root_a = root_b").alias("inside")))
+        found = found.unionByName(lists).unionByName(_met(lists, known))
+    return _kept(found)
 
 
 def _sample_links(vectors: DataFrame, least: float) -> DataFrame:
@@ -181,13 +203,17 @@ def near_duplicates(rows: DataFrame, key: str = "vec_id", vector: str = "embeddi
         .withColumn("id", F.monotonically_increasing_id()))
     vectors = distinct.select("id", "space", "vector")
     truth = _sample_links(vectors, least)
-    lists = _kept(_first_lists(vectors))
-    for _ in range(ROUNDS):
-        lists = _refined(lists, vectors)
-        roots = components(lists.where(F.col("near") >= least), "a", "b")
+    lists, joined = None, -1
+    roots = vectors.select(F.col("id").alias("node"), F.col("id").alias("root"))
+    for turn in range(ROUNDS):
+        lists = _refined(lists, vectors, roots, turn)
+        links = lists.where(F.col("near") >= least).select(F.col("a").alias("node"), F.col("b").alias("root"))
+        roots = components(roots.unionByName(links), "node", "root")
+        # Each merge of two families, or of a single vector with one, leaves one root less.
+        before, joined = joined, roots.where("node <> root").count()
         found = truth.join(roots.toDF("a", "ra"), "a", "left").join(roots.toDF("b", "rb"), "b", "left")
         recall = found.agg(F.avg(F.coalesce(F.col("ra") == F.col("rb"), F.lit(False)).cast("int"))).first()[0]
-        if recall is None or recall >= RECALL:
+        if joined == before and (recall is None or recall >= RECALL):
             break
     families = roots.withColumnRenamed("node", "id")
     links = _family_links(distinct.join(families, "id").select("id", "root", "vector", "copies"), least)

@@ -106,6 +106,20 @@ def test_vector_families_equal_brute_force(spark, monkeypatch):
     assert all(got[i].n_links == 0 and got[i].component_id == i and got[i].kept for i in range(1000, 1006))
 
 
+def test_tight_groups_with_links_between_them_are_one_family(spark):
+    draw = np.random.default_rng(3)
+    centres = np.zeros((2, 32))
+    centres[0, 0], centres[1, :2] = 1, (0.988, math.sqrt(1 - 0.988**2))
+    groups = np.repeat(centres, 15, axis=0) + draw.normal(size=(30, 32)) * 0.002
+    vectors = np.concatenate([groups, draw.normal(size=(300, 32))])
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    near = unit[:30] @ unit[:30].T
+    assert near.min() > 0.981 and near[:15, :15].min() > near[:15, 15:].max()
+    rows = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(vectors)], "vec_id bigint, embedding array<float>, label int")
+    got = {r.vec_id: (r.component_id, r.n_links) for r in embeddings.near_duplicates(rows).collect()}
+    assert [got[i] for i in range(30)] == [(0, 29)] * 30 and got[40] == (40, 0)
+
+
 DOCS = "doc_id bigint, text string, lang string, source string, n_chars bigint, key string, id int, score int, content string, label int"
 
 
