@@ -4,9 +4,10 @@ In every round each vector meets its nearest ones among those that fall on the s
 random planes, and all that share a neighbour with it. Links of at least the threshold connect
 families, and a family once connected stays so. A vector keeps its best partners inside its family
 and, in a list of their own, its best ones outside: however many links it has inside, it goes on
-looking for other families to join. Rounds go on until no families merge and enough links of a
-sample, which is compared with all vectors, are found. Then the members of each family are
-compared tile by tile, which counts every link.
+looking for other families to join. Rounds go on until no families merge and an audit finds enough
+links known: a sample, drawn until enough families are in it, is compared with all vectors. A search
+that misses its target fails. Then the members of each family are compared tile by tile, which
+counts every link.
 
 Equal vectors are one vector with a number of copies throughout, so that even a third of all rows
 being copies of one vector adds no work.
@@ -14,6 +15,7 @@ being copies of one vector adds no work.
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,8 +30,10 @@ from cadenza.llm.storage import stored, table
 NEIGHBOURS, PLANES = 10, 4
 #: Vectors compared with each other at the start, and per side of a tile at the end.
 LEAF, TILE = 256, 512
-#: Vectors audited after each round, the share of their links to be found, and the most rounds.
-AUDITED, RECALL, ROUNDS = 200, 0.99, 8
+#: Vectors audited at first and at most, and the linked families that make an audit sure.
+AUDITED, MOST_AUDITED, FAMILIES = 200, 12_800, 50
+#: The share of a family's links to be found, on average over families, and the most rounds.
+RECALL, ROUNDS = 0.99, 8
 
 _VECTOR = "id bigint, space bigint, vector array<float>"
 _PARTNER = "a bigint, b bigint, near double, inside boolean"
@@ -134,9 +138,14 @@ def _met(lists: DataFrame, known: DataFrame) -> DataFrame:
     return met.mapInArrow(meet, _PARTNER)
 
 
+def _rooted(vectors: DataFrame, roots: DataFrame) -> DataFrame:
+    """The vectors with their family's root; one without links is its own."""
+    return vectors.join(roots.withColumnRenamed("node", "id"), "id", "left").withColumn("root", F.coalesce("root", "id"))
+
+
 def _refined(lists: DataFrame | None, vectors: DataFrame, roots: DataFrame, turn: int) -> DataFrame:
     """The lists after a round, with ``inside`` as the families in ``roots`` have it."""
-    known = vectors.join(roots.withColumnRenamed("node", "id"), "id", "left").withColumn("root", F.coalesce("root", "id"))
+    known = _rooted(vectors, roots)
     found = _leaf_partners(known, turn)
     if lists is not None:
         root = lambda end: known.select(F.col("id").alias(end), F.col("root").alias(f"root_{end}"))
@@ -145,24 +154,59 @@ def _refined(lists: DataFrame | None, vectors: DataFrame, roots: DataFrame, turn
     return _kept(found)
 
 
-def _sample_links(vectors: DataFrame, least: float) -> DataFrame:
-    """(a, b) links of at most ``AUDITED`` vectors, each compared with all vectors."""
-    drawn = vectors.orderBy(F.xxhash64("id")).limit(AUDITED).toArrow()
-    asked = {(s, len(v)): [] for s, v in zip(drawn["space"].to_pylist(), drawn["vector"].to_pylist())}
-    for i, s, v in zip(*(drawn[c].to_pylist() for c in ("id", "space", "vector"))):
-        asked[s, len(v)].append((i, v))
+def _sample_links(known: DataFrame, size: int, least: float) -> DataFrame:
+    """(a, own, other, n): how many links each of ``size`` vectors has to each family, from comparing it with all vectors."""
+    drawn = known.select("id", "space", "vector", "root").orderBy(F.xxhash64("id")).limit(size).toArrow().combine_chunks()
+    ids, space, root = (drawn[c].to_numpy() for c in ("id", "space", "root"))
+    asked = {s: (ids[at], root[at], _unit(drawn["vector"].take(pa.array(at)).combine_chunks())) for s in np.unique(space) for at in [np.flatnonzero(space == s)]}
 
     def compare(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
             space = part.column(1).to_numpy()
-            for (s, _), queries in asked.items():
+            for s in np.unique(space):
+                if s not in asked:
+                    continue
                 rows = part.take(pa.array(np.flatnonzero(space == s)))
-                if rows.num_rows:
-                    near = _unit(pa.array([v for _, v in queries], pa.list_(pa.float32()))) @ _unit(rows.column(2)).T
-                    q, r = np.nonzero(near >= least)
-                    yield _pairs(np.array([i for i, _ in queries])[q], rows.column(0).to_numpy()[r], near[q, r])
+                unit, (roots, place) = _unit(rows.column(2)), np.unique(rows.column(3).to_numpy(), return_inverse=True)
+                for start in range(0, len(asked[s][0]), TILE):
+                    a, own, queries = (x[start:start + TILE] for x in asked[s])
+                    q, r = np.nonzero((queries @ unit.T >= least) & (a[:, None] != rows.column(0).to_numpy()))
+                    met, n = np.unique(q * len(roots) + place[r], return_counts=True)
+                    q, r = np.divmod(met, len(roots))
+                    yield pa.RecordBatch.from_arrays([pa.array(x) for x in (a[q], own[q], roots[r], n)], names=["a", "own", "other", "n"])
+
+    return stored(known.select("id", "space", "vector", "root").mapInArrow(compare, "a bigint, own bigint, other bigint, n bigint"))
 
-    return stored(vectors.mapInArrow(compare, "a bigint, b bigint, near double").where("a <> b"))
+
+def _families(vectors: DataFrame, least: float) -> DataFrame:
+    """(node, root) of every vector that has links. Links that an audit finds are used too."""
+    total, size = vectors.count(), AUDITED
+    lists, joined = None, -1
+    roots = vectors.select(F.col("id").alias("node"), F.col("id").alias("root"))
+    for turn in range(ROUNDS):
+        lists = _refined(lists, vectors, roots, turn)
+        links = lists.where(F.col("near") >= least).select(F.col("a").alias("node"), F.col("b").alias("root"))
+        roots = components(roots.unionByName(links), "node", "root")
+        # Each merge of two families, or of a single vector with one, leaves one root less.
+        before, joined = joined, roots.where("node <> root").count()
+        if joined != before and turn < ROUNDS - 1:
+            continue
+        while True:
+            audit = _sample_links(_rooted(vectors, roots), size, least)
+            share = F.sum(F.when(F.col("own") == F.col("other"), F.col("n")).otherwise(0)) / F.sum("n")
+            # Averaged over families, so that a large one doesn't hide small ones that were missed.
+            shares = audit.groupBy("own", "a").agg(share.alias("share")).groupBy("own").agg(F.avg("share").alias("share"))
+            n, recall = shares.agg(F.count("*"), F.avg("share")).first()
+            if n >= FAMILIES or size >= min(total, MOST_AUDITED):
+                break
+            size = min(2 * size, MOST_AUDITED)
+        if size >= total or n >= FAMILIES and recall >= RECALL:
+            break
+    else:
+        if n and recall < RECALL:
+            raise RuntimeError(f"after {ROUNDS} rounds, {recall:.1%} of the links of {size} audited vectors are found, not {RECALL:.0%}")
+        warnings.warn(f"only {n} families are among {size} audited vectors of {total}: too few to tell which share of links is found")
+    return components(roots.unionByName(audit.select(F.col("a").alias("node"), F.col("other").alias("root"))), "node", "root")
 
 
 def _family_links(members: DataFrame, least: float) -> DataFrame:
@@ -189,7 +233,8 @@ def near_duplicates(rows: DataFrame, key: str = "vec_id", vector: str = "embeddi
 
     Vectors with equal, non-null labels and equal lengths are linked when their cosine, in double
     precision, is at least ``least``. A vector that is null or empty, has only zeros, or holds a
-    null or a number that isn't finite has no links. ``component_id`` is the smallest key
+    null or a number that isn't finite has no links. An error is raised if the search misses links
+    that an audit finds, and a warning given if links are too rare to audit. ``component_id`` is the smallest key
     reachable over links. Repeated rows are vectors of their own that link with each other. ``rows``
     is read twice.
     """
@@ -202,20 +247,7 @@ def near_duplicates(rows: DataFrame, key: str = "vec_id", vector: str = "embeddi
         all_rows.where("space IS NOT NULL").groupBy(*same).agg(F.first("vector").alias("vector"), F.min("key").alias("least"), F.count("*").alias("copies"))
         .withColumn("id", F.monotonically_increasing_id()))
     vectors = distinct.select("id", "space", "vector")
-    truth = _sample_links(vectors, least)
-    lists, joined = None, -1
-    roots = vectors.select(F.col("id").alias("node"), F.col("id").alias("root"))
-    for turn in range(ROUNDS):
-        lists = _refined(lists, vectors, roots, turn)
-        links = lists.where(F.col("near") >= least).select(F.col("a").alias("node"), F.col("b").alias("root"))
-        roots = components(roots.unionByName(links), "node", "root")
-        # Each merge of two families, or of a single vector with one, leaves one root less.
-        before, joined = joined, roots.where("node <> root").count()
-        found = truth.join(roots.toDF("a", "ra"), "a", "left").join(roots.toDF("b", "rb"), "b", "left")
-        recall = found.agg(F.avg(F.coalesce(F.col("ra") == F.col("rb"), F.lit(False)).cast("int"))).first()[0]
-        if joined == before and (recall is None or recall >= RECALL):
-            break
-    families = roots.withColumnRenamed("node", "id")
+    families = _families(vectors, least).withColumnRenamed("node", "id")
     links = _family_links(distinct.join(families, "id").select("id", "root", "vector", "copies"), least)
     named = distinct.join(families, "id").groupBy("root").agg(F.min("least").alias("component_id"))
     linked = families.join(named, "root").join(links, "id").select("id", "component_id", "n_links")

@@ -120,6 +120,21 @@ def test_tight_groups_with_links_between_them_are_one_family(spark):
     assert [got[i] for i in range(30)] == [(0, 29)] * 30 and got[40] == (40, 0)
 
 
+def test_rare_links_are_found_or_their_loss_is_an_error(spark, monkeypatch):
+    for name, value in {"LEAF": 2, "PLANES": 1, "AUDITED": 4, "ROUNDS": 1}.items():
+        monkeypatch.setattr(embeddings, name, value)
+    draw = np.random.default_rng(4)
+    vectors = draw.normal(size=(600, 16))
+    vectors[300:330] = vectors[:30] + draw.normal(size=(30, 16)) * 0.1
+    rows = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(vectors)], "vec_id bigint, embedding array<float>, label int")
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    want = {i: int(n) - 1 for i, n in enumerate((unit @ unit.T >= 0.98).sum(axis=1))}
+    assert {r.vec_id: r.n_links for r in embeddings.near_duplicates(rows).collect()} == want and sum(want.values()) > 20
+    monkeypatch.setattr(embeddings, "MOST_AUDITED", 400, raising=False)
+    with pytest.raises(RuntimeError, match="links"):
+        embeddings.near_duplicates(rows)
+
+
 DOCS = "doc_id bigint, text string, lang string, source string, n_chars bigint, key string, id int, score int, content string, label int"
 
 
