@@ -3,6 +3,8 @@
 The standard library's parser streams a page's events. Every block of the page is one line with
 its text length per tag. The ratios are smoothed with a Gaussian, a threshold between the two
 clusters of smoothed values is found, and the regions whose lines lie above it are the content.
+Without an article element, regions are dropped only where the clusters are clearly apart, and
+blocks between content blocks of the same ancestor are content too.
 """
 
 from __future__ import annotations
@@ -39,6 +41,8 @@ MARKS = frozenset(
 REGIONS = frozenset("div section td blockquote body".split())
 #: Width of the Gaussian, in lines.
 SIGMA = 1.5
+#: How many times the text per tag of the lower cluster the upper one has, where they are clearly apart.
+APART = 4
 
 _WORD = re.compile(r"[a-z]+")
 
@@ -51,7 +55,9 @@ class _Lines(HTMLParser):
         self.lines: list[tuple[str, int, int, bool]] = []
         self.open: list[tuple[str, int, bool, bool]] = []  # element, region, left out, in an article
         self.pieces: list[str] = []
-        self.tags = self.regions = 0
+        self.tags = 0
+        self.parents = [0]  # the region around each region
+        self.articles: set[int] = set()
 
     def end_line(self) -> None:
         text = " ".join("".join(self.pieces).split())
@@ -91,8 +97,10 @@ class _Lines(HTMLParser):
             if out:
                 self.end_line()
         if not article and (tag in REGIONS or tag in ("article", "main")):
-            self.regions += 1
-            region, article = self.regions, tag in ("article", "main")
+            self.parents.append(region)
+            region, article = len(self.parents) - 1, tag in ("article", "main")
+            if article:
+                self.articles.add(region)
         self.open.append((tag, region, out, article))
 
     def handle_endtag(self, tag: str) -> None:
@@ -142,8 +150,35 @@ def main_text(html: str | None) -> str:
             size[region] += len(text)
             above[region] += len(text) * (value >= cut)
     best = max(size, key=lambda r: (above[r], size[r], -r))
-    content = {r for r in size if r == best or 2 * above[r] > size[r]}
-    return "\n".join(text for text, _, region, out in lines if not out and region in content)
+    if any(r in parser.articles for r in size):
+        content = {r for r in size if r == best or 2 * above[r] > size[r]}
+        return "\n".join(text for text, _, region, out in lines if not out and region in content)
+    inside = np.array([not out for *_, out in lines])
+    low, high = smooth[inside & (smooth < cut)], smooth[inside & (smooth >= cut)]
+    if not len(low) or not len(high) or high.mean() - low.mean() < np.log(APART):
+        return "\n".join(text for text, *_, out in lines if not out)
+    around = _shared_ancestors(parser.parents, [region for _, _, region, out in lines if not out])
+    reach = {}
+    for i, (_, _, region, out) in enumerate(lines):
+        if not out and (region == best or 2 * above[region] > size[region]):
+            reach[region] = reach.get(region, (i, i))[0], i
+            reach[around[region]] = reach.get(around[region], (i, i))[0], i
+    between = lambda i, r: r in reach and reach[r][0] <= i <= reach[r][1]
+    return "\n".join(text for i, (text, _, region, out) in enumerate(lines) if not out and (between(i, region) or between(i, around[region])))
+
+
+def _shared_ancestors(parents: list[int], regions: list[int]) -> list[int]:
+    """For each region, the nearest one around it that holds other text too."""
+    held = [0] * len(parents)
+    for region in regions:
+        held[region] += 1
+    for region in range(len(parents) - 1, 0, -1):
+        held[parents[region]] += held[region] > 0
+    around = [0] * len(parents)
+    for region in range(1, len(parents)):
+        parent = parents[region]
+        around[region] = around[parent] if held[parent] == 1 else parent
+    return around
 
 
 def extract(pages: DataFrame, html: str = "html", keep: tuple[str, ...] = ("page_id", "url")) -> DataFrame:

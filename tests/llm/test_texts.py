@@ -98,6 +98,15 @@ def test_plain_and_broken_pages():
     assert len(html_text.main_text("<div>" * 3000 + "deep")) == 4
 
 
+@pytest.mark.parametrize("sizes", [(700, 500, 300, 400, 800, 900, 300, 250, 600), (400,) * 10])
+def test_paragraphs_in_blocks_of_their_own_are_one_text(sizes):
+    texts = [prose(i, n)[:n].strip() for i, n in enumerate(sizes)]
+    body = "".join(f"<div><p>{t}</p></div>" for t in texts)
+    assert html_text.main_text(f"<html><body>{body}</body></html>") == "\n".join(texts)
+    links = "<div><ul>" + "<li><a href='/'><b>Go</b></a></li>" * 12 + "</ul></div>"
+    assert html_text.main_text(f"<html><body>{links}<div>{body}</div>{links}</body></html>") == "\n".join(texts)
+
+
 def test_edit_distance_equals_the_full_table():
     def slow(item, text):
         row = [0] * (len(text) + 1)
