@@ -33,27 +33,39 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 #: Elements that end an open element of the same kind (or a paragraph) when they begin.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
         "th": {"td", "th"}, "option": {"option"}, "body": {"head"}}
-#: Words in an element's class, id or role that mark it as no part of an article.
+#: Names in an element's class, id or role that mark it as no part of an article.
 MARKS = frozenset(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer "
     "masthead menu modal nav navbar navigation newsletter notice pagination popup promo promoted related replies share "
     "sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
+#: Words that may stand beside these in a name, as in "sidebar-left" or "comment-list".
+BESIDE_MARKS = frozenset("area bar block bottom box inner item items left links list post posts primary right secondary section site top".split())
 REGIONS = frozenset("div section td blockquote body".split())
 #: Width of the Gaussian, in lines.
 SIGMA = 1.5
 #: How many times the text per tag of the lower cluster the upper one has, where they are clearly apart.
 APART = 4
 
+#: Why a line may be left out: it is in a form, in a marked element, or in one that never holds an article.
+#: ``AGAIN`` is an article inside a form or marked element.
+IN, AGAIN, FORM, MARKED, NEVER = range(5)
+
 _WORD = re.compile(r"[a-z]+")
 
 
+def _marked(names: str) -> bool:
+    """Whether one of an element's names consists of marks, and not only contains one."""
+    words = (set(_WORD.findall(name)) for name in names.lower().split())
+    return any(w & MARKS and w <= MARKS | BESIDE_MARKS for w in words)
+
+
 class _Lines(HTMLParser):
-    """Collects (text, tags, region, left out) for each block, in page order."""
+    """Collects (text, tags, region, why left out) for each block, in page order."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, int, bool]] = []
-        self.open: list[tuple[str, int, bool, bool]] = []  # element, region, left out, in an article
+        self.lines: list[tuple[str, int, int, int]] = []
+        self.open: list[tuple[str, int, int, bool]] = []  # element, region, why left out, in an article
         self.pieces: list[str] = []
         self.tags = 0
         self.parents = [0]  # the region around each region
@@ -62,7 +74,7 @@ class _Lines(HTMLParser):
     def end_line(self) -> None:
         text = " ".join("".join(self.pieces).split())
         if text:
-            _, region, out, _ = self.open[-1] if self.open else ("", 0, False, False)
+            _, region, out, _ = self.open[-1] if self.open else ("", 0, IN, False)
             self.lines.append((text, self.tags, region, out))
             self.tags = 0
         self.pieces.clear()
@@ -90,12 +102,20 @@ class _Lines(HTMLParser):
         self.tags += 1
         if tag in VOID:
             return
-        _, region, out, article = self.open[-1] if self.open else ("", 0, False, False)
-        if not out:
-            marks = {w for k, v in attrs if v and k in ("class", "id", "role") for w in _WORD.findall(v.lower())}
-            out = tag in LEFT_OUT or tag == "header" and not article or tag not in ("body", "html", "article", "main") and bool(marks & MARKS)
-            if out:
-                self.end_line()
+        _, region, out, article = self.open[-1] if self.open else ("", 0, IN, False)
+        marked = any(v and k in ("class", "id", "role") and _marked(v) for k, v in attrs)
+        before = out
+        if tag in ("article", "main"):
+            if out in (FORM, MARKED) and not article and not marked:
+                out = AGAIN
+        elif tag == "form" and not article:
+            out = max(out, FORM)
+        elif tag in LEFT_OUT or tag == "header" and not article:
+            out = NEVER
+        elif marked and tag not in ("body", "html"):
+            out = max(out, MARKED)
+        if out != before:
+            self.end_line()
         if not article and (tag in REGIONS or tag in ("article", "main")):
             self.parents.append(region)
             region, article = len(self.parents) - 1, tag in ("article", "main")
@@ -126,6 +146,23 @@ def _threshold(values: np.ndarray) -> float:
     return cut
 
 
+def _with_reasons_settled(parser: _Lines) -> list[tuple[str, int, int, bool]]:
+    """(text, tags, region, left out) for each block.
+
+    An article inside a form or marked element counts where the page has no other; elsewhere it may
+    be a reader's comment. A form counts where it holds most of the page's text.
+    """
+    lengths = [0] * 5
+    for text, _, _, why in parser.lines:
+        lengths[why] += len(text)
+    wanted = {IN}
+    if not any(why == IN and region in parser.articles for _, _, region, why in parser.lines):
+        wanted.add(AGAIN)
+        if lengths[FORM] > lengths[IN] + lengths[AGAIN] and not lengths[AGAIN]:
+            wanted.add(FORM)
+    return [(text, tags, region, why not in wanted) for text, tags, region, why in parser.lines]
+
+
 def main_text(html: str | None) -> str:
     """The article of a page: its blocks, one per line, without markup and page furniture.
 
@@ -136,7 +173,7 @@ def main_text(html: str | None) -> str:
     parser.feed(html or "")
     parser.close()
     parser.end_line()
-    lines = parser.lines
+    lines = _with_reasons_settled(parser)
     if not any(not out for *_, out in lines):
         return ""
     ratio = np.array([0.0 if out else len(text) / (tags + 1) for text, tags, _, out in lines])
@@ -150,7 +187,7 @@ def main_text(html: str | None) -> str:
             size[region] += len(text)
             above[region] += len(text) * (value >= cut)
     best = max(size, key=lambda r: (above[r], size[r], -r))
-    if any(r in parser.articles for r in size):
+    if not parser.articles.isdisjoint(size):
         content = {r for r in size if r == best or 2 * above[r] > size[r]}
         return "\n".join(text for text, _, region, out in lines if not out and region in content)
     inside = np.array([not out for *_, out in lines])

@@ -107,6 +107,19 @@ def test_paragraphs_in_blocks_of_their_own_are_one_text(sizes):
     assert html_text.main_text(f"<html><body>{links}<div>{body}</div>{links}</body></html>") == "\n".join(texts)
 
 
+@pytest.mark.parametrize("wrapper", ['div class="has-sidebar"', 'div id="page" class="no-comments"', 'div class="sidebar"', "form"])
+def test_an_article_counts_inside_any_wrapper(wrapper):
+    end = wrapper.split()[0]
+    page = f"<body><{wrapper}><nav>Menu</nav><article><p>{prose(1)}</p><form>Your name</form></article></{end}><footer>nobody</footer>"
+    assert html_text.main_text(page) == prose(1)
+
+
+def test_forms_and_comments_around_articles():
+    assert html_text.main_text(f"<body><form><nav>Menu</nav><div><p>{prose(1)}</p></div></form>") == prose(1)
+    comment = f"<div class='comment-list'><article><p>{prose(2)}</p></article></div>"
+    assert html_text.main_text(f"<body><article><p>{prose(1)}</p></article>{comment}") == prose(1)
+
+
 def test_edit_distance_equals_the_full_table():
     def slow(item, text):
         row = [0] * (len(text) + 1)
