@@ -3,12 +3,14 @@
 E-mail addresses, IP addresses, card and phone numbers are found by their form. They seed a
 bootstrap: the words beside them are patterns, and other identifier-like tokens are instances.
 Spark scores patterns by their instances and instances by their patterns, in turns. Patterns that
-end with high confidence mark the unknown identifiers they stand beside.
+end with high confidence show which unknown identifiers are personal, and these are marked wherever
+they occur.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -21,6 +23,8 @@ from cadenza.llm.storage import stored, table
 KINDS = ("email", "ip", "card", "phone")
 #: Turns of scoring, the confidence a pattern needs, and how many different seeds it must have met.
 TURNS, CONFIDENT, SEEDS = 3, 0.8, 5
+#: The share of a single word's occurrences that must stand before identifiers for it to be a pattern.
+CUE = 0.5
 
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 _LOCAL = re.compile(r"[A-Za-z0-9._%+-]+\Z")
@@ -85,10 +89,10 @@ def _identifiers(text: str, known: list[tuple[str, int, int]]) -> Iterator[tuple
 
 
 def patterns_beside(text: str, start: int, end: int) -> list[str]:
-    """The lexical patterns of a span: two words before it, and the words on either side."""
+    """The lexical patterns of a span: one and two words before it, and the words on either side."""
     before = _BESIDE.findall(text[max(0, start - 80):start].lower())[-2:]
     after = _BESIDE.findall(text[end:end + 40].lower())[:1]
-    return ([" ".join(before) + " _"] if len(before) == 2 else []) + ([f"{before[-1]} _ {after[0]}"] if before and after else [])
+    return [" ".join(before[i:]) + " _" for i in range(len(before))] + ([f"{before[-1]} _ {after[0]}"] if before and after else [])
 
 
 _SPANS = "array<struct<kind:string,start:int,end:int>>"
@@ -115,16 +119,35 @@ def _read(docs: DataFrame, key: str, text: str) -> DataFrame:
     return rows.mapInArrow(batches, f"key {docs.schema[key].dataType.simpleString()}, content bigint, base {_SPANS}, seen {_SEEN}")
 
 
+def _without_common_words(met: DataFrame, docs: DataFrame, text: str) -> DataFrame:
+    """``met`` without the one-word patterns whose word mostly stands elsewhere, like "the"."""
+    single = F.col("pattern").rlike(r"^\S+ _$")
+    beside = met.where(single).groupBy("pattern").agg(F.count("*").alias("beside"), F.count_distinct("instance").alias("instances"))
+    often = {r.pattern[:-2]: r.beside for r in beside.where(F.col("instances") >= SEEDS).toLocalIterator()}
+
+    def count(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = Counter()
+        for part in parts:
+            for value in part.column(0):
+                total.update(w for w in _BESIDE.findall((value.as_py() or "").lower()) if w in often)
+        yield pa.RecordBatch.from_arrays([pa.array(list(total), pa.string()), pa.array(list(total.values()), pa.int64())], names=["word", "n"])
+
+    counted = docs.select(docs[text]).mapInArrow(count, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n")).collect() if often else []
+    cues = [(f"{r.word} _",) for r in counted if often[r.word] >= CUE * r.n]
+    kept = met.sparkSession.createDataFrame(cues, "pattern string")
+    return met.where(~single).unionByName(met.where(single).join(F.broadcast(kept), "pattern", "left_semi"))
+
+
 def confident_patterns(met: DataFrame) -> DataFrame:
     """(pattern) from (pattern, instance, known): those that stand beside personal data.
 
-    A known instance scores 1. A pattern scores the mean of its instances, an unknown instance
+    A known instance scores 1, and an unknown one counts as a seed once its score is high. A pattern scores the mean of its instances, an unknown instance
     the best of its patterns, damped each turn. Only distinct pairs count, so that many copies of
     a text weigh no more than one.
     """
     pairs = stored(met.groupBy("pattern", "instance").agg(F.max("known").alias("known")).withColumn("score", F.col("known").cast("double")))
     for turn in range(TURNS):
-        scored = pairs.groupBy("pattern").agg(F.avg("score").alias("confidence"), F.count_if("known").alias("seeds"))
+        scored = pairs.groupBy("pattern").agg(F.avg("score").alias("confidence"), F.count_if(F.col("score") >= CONFIDENT).alias("seeds"))
         if turn < TURNS - 1:
             best = pairs.join(scored.where(F.col("seeds") >= SEEDS), "pattern").groupBy("instance").agg((F.max("confidence") * 0.9).alias("best"))
             pairs = stored(pairs.join(best, "instance", "left").select("pattern", "instance", "known", F.when(F.col("known"), 1.0).otherwise(F.coalesce("best", F.lit(0.0))).alias("score")))
@@ -139,10 +162,11 @@ def find(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     rows get equal spans.
     """
     read = stored(_read(docs, key, text))
-    seen = read.where("size(seen) > 0").select("key", "content", F.explode("seen").alias("s")).select("key", "content", "s.*").withColumn("pattern", F.explode("patterns"))
-    good = confident_patterns(seen.select("pattern", F.xxhash64("value").alias("instance"), "known"))
+    seen = read.where("size(seen) > 0").select("key", "content", F.explode("seen").alias("s")).select("key", "content", "s.*").withColumn("instance", F.xxhash64("value"))
+    met = _without_common_words(seen.select(F.explode("patterns").alias("pattern"), "instance", "known"), docs, text)
+    personal = met.where("NOT known").join(confident_patterns(met), "pattern").select("instance").distinct()
     learned = (
-        seen.where("NOT known").join(good, "pattern").groupBy("key", "content")
+        seen.where("NOT known").join(personal, "instance", "left_semi").groupBy("key", "content")
         .agg(F.collect_set(F.struct(F.lit("identifier").alias("kind"), "start", "end")).alias("learned"))
     )
     # Null keys are matched too; most documents have no learned span, so this side stays small.

@@ -193,6 +193,19 @@ def test_identifiers_are_learned_from_their_context(spark):
     assert clean[8] == "You reach me under [IDENTIFIER] for more" and clean[10] is None and "[EMAIL]" in clean[3]
 
 
+def test_identifiers_are_learned_from_one_word_and_from_each_other(spark):
+    # Made-up numbers: "tel" is the only constant word, and five member numbers also stand after "badge".
+    words = [prose(i, 2) for i in range(80)]
+    texts = [f"{words[i]} tel +49 30 {100000 + i} {words[i + 1]}" for i in range(60)]
+    texts += [f"{words[i]} tel KX-4471-{i} {words[i + 5]}" for i in range(60, 65)]
+    texts += [f"{words[i]} badge KX-4471-{i} {words[i + 7]}" for i in range(60, 65)]
+    texts += [f"{words[70]} badge QZ-9035-77 {words[71]}", f"QZ-9035-77 {words[72]}", f"the build 2024-10-17-b {words[73]}"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    got = {r.doc_id: [texts[r.doc_id][s.start:s.end] for s in r.spans if s.kind == "identifier"] for r in personal_data.find(docs).collect()}
+    assert [got[i] for i in range(60, 70)] == [[f"KX-4471-{i}"] for i in range(60, 65)] * 2
+    assert got[70] == got[71] == ["QZ-9035-77"] and got[72] == got[0] == []
+
+
 def test_tokens_equal_the_library_and_decode_to_the_text(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
     ranks = bpe.read_ranks(path)
