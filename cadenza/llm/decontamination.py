@@ -20,8 +20,10 @@ from cadenza.llm.storage import stored, table
 
 #: One edit is allowed for so many characters of an item.
 CHARACTERS_PER_EDIT = 16
-#: Shorter items are left out: they are phrases that any text may hold.
+#: Shorter items are found only as whole words and without edits.
 SHORTEST = 24
+#: Items of fewer words don't remove a document: any text may hold them.
+TELLING_WORDS = 3
 #: Characters of test items that are sent to the executors at a time.
 BLOCK = 2_000_000
 
@@ -61,11 +63,17 @@ def least_distance(masks: dict[str, int], size: int, text: str) -> int:
     return best
 
 
+def _whole_words(text: str, start: int, end: int) -> bool:
+    """Whether no word goes on beyond either end of a stretch of text."""
+    beside = text[max(0, start - 1):start + 1], text[end - 1:end + 1]
+    return not any(len(pair) == 2 and pair.isalnum() for pair in beside)
+
+
 class Items:
     """Test items with an automaton over their pieces."""
 
     def __init__(self, items: list[tuple[object, str]]) -> None:
-        self.items = [(key, text, len(text) // CHARACTERS_PER_EDIT, letter_masks(text)) for key, text in items]
+        self.items = [(key, text, len(text) // CHARACTERS_PER_EDIT if len(text) >= SHORTEST else 0, letter_masks(text)) for key, text in items]
         places = defaultdict(list)
         for i, (_, text, edits, _) in enumerate(self.items):
             cuts = [len(text) * p // (edits + 1) for p in range(edits + 2)]
@@ -84,6 +92,10 @@ class Items:
                 hits[i].add(end + 1 - offset)
         for i, starts in hits.items():
             key, item, edits, masks = self.items[i]
+            if len(item) < SHORTEST:
+                if any(_whole_words(text, start, start + len(item)) for start in starts):
+                    yield key, 0
+                continue
             if item in text:
                 yield key, 0
                 continue
@@ -106,7 +118,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str
     Letter case and white space don't count. Test items are read in blocks of bounded size, and
     every block is searched in all documents. Null texts and items hold nothing. Repeated
     documents or items are reported as often as they occur. Items below ``SHORTEST`` characters
-    are left out.
+    must occur exactly, as whole words.
     """
     kinds = docs.schema[key].dataType.simpleString(), benchmark.schema[item].dataType.simpleString()
     rows = docs.select(docs[key], docs[text])
@@ -131,12 +143,12 @@ def leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str
     return reduce(DataFrame.unionByName, found, empty)
 
 
-def _item_blocks(items: DataFrame) -> Iterator[list[tuple[object, str]]]:
+def _item_blocks(items: DataFrame, least_words: int = 1) -> Iterator[list[tuple[object, str]]]:
     """The items in lists of bounded size, as plain texts."""
     block, size = [], 0
     for key, text in items.toLocalIterator():
         words = plain(text)
-        if len(words) >= SHORTEST:
+        if words and words.count(" ") + 1 >= least_words:
             block.append((key, words))
             size += len(words)
         if size >= BLOCK:
@@ -153,8 +165,11 @@ def _arrow(df: DataFrame, column: str) -> pa.DataType:
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", item_text: str = "text") -> DataFrame:
-    """The documents that hold no test item, with all their columns, in one pass without a shuffle."""
-    for block in _item_blocks(benchmark.select(F.lit(None), benchmark[item_text])):
+    """The documents that hold no test item, with all their columns, in one pass without a shuffle.
+
+    Items of fewer than ``TELLING_WORDS`` words don't count. Null and empty texts stay.
+    """
+    for block in _item_blocks(benchmark.select(F.lit(None), benchmark[item_text]), TELLING_WORDS):
         docs = _apart_from(docs, text, block)
     return docs
 

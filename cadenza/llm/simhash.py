@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadenza.llm.components import components
-from cadenza.llm.storage import stored, table
+from cadenza.llm.storage import free_name, numbered, stored, table
 
 BITS = 2
 #: First bit and width of each segment on the ring.
@@ -144,12 +144,13 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
 def one_of_each(docs: DataFrame, text: str = "text", words: int = 3) -> DataFrame:
     """One document of each family of near copies, with all its columns.
 
-    ``docs`` is read twice and must be a stored table. The first of a family in the table's order
-    stays, whatever its other columns hold.
+    The row with the smallest place in the table's files stays, whatever its other columns hold.
+    Null and empty texts are a family of their own, and an empty table stays empty.
     """
-    rows = docs.withColumn("_row", F.monotonically_increasing_id())
-    first = near_duplicates(rows, "_row", text, words).where("_row = component_id").select("_row")
-    return rows.join(first, "_row", "left_semi").select(*docs.columns)
+    row = free_name("row", docs.columns)
+    rows = numbered(docs, row)
+    first = near_duplicates(rows, row, text, words).where(F.col(row) == F.col("component_id")).select(row)
+    return rows.join(first, row, "left_semi").select(*docs.columns)
 
 
 def document_families(spark: SparkSession, folder: str) -> DataFrame:

@@ -148,6 +148,30 @@ def test_edited_passages_are_found_and_others_are_not(spark):
     assert {r.doc_id for r in decontamination.without_leaks(docs, items).collect()} == {3, 4, 5}
 
 
+def test_short_items_are_found_as_whole_words(spark):
+    texts = ["So 7 + 5 = 12, they say.", "7 + 5 = 120 and 27 + 5 = 12", "YES", "yesterday", "7 + 5 =  12", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    items = spark.createDataFrame([(1, "7 + 5 = 12"), (2, "yes"), (3, "")], "item_id bigint, text string")
+    assert {(r.doc_id, r.item_id, r.edits) for r in decontamination.leaks(docs, items).collect()} == {(0, 1, 0), (4, 1, 0), (2, 2, 0)}
+    assert {r.doc_id for r in decontamination.without_leaks(docs, items).collect()} == {1, 2, 3, 5}
+
+
+def test_one_of_each_family_stays_when_files_are_cut_anew(spark, tmp_path):
+    docs = [(i, prose(i % 40, 30), "x") for i in range(400)]
+    spark.createDataFrame(docs, "doc_id bigint, text string, row string").repartition(40).write.parquet(str(tmp_path / "docs"))
+    cuts = {"spark.sql.files.openCostInBytes": "1", "spark.sql.leafNodeDefaultParallelism": "2"}
+    try:
+        for name, value in cuts.items():
+            spark.conf.set(name, value)
+        kept = simhash.one_of_each(spark.read.parquet(str(tmp_path / "docs")))
+        spark.conf.set("spark.sql.leafNodeDefaultParallelism", "40")  # as if executors had come
+        again = kept.select("*").collect()
+    finally:
+        for name in cuts:
+            spark.conf.unset(name)
+    assert sorted(r.doc_id % 40 for r in again) == list(range(40)) and again[0].row == "x"
+
+
 FORMS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
     "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
