@@ -135,6 +135,17 @@ def test_rare_links_are_found_or_their_loss_is_an_error(spark, monkeypatch):
         embeddings.near_duplicates(rows)
 
 
+def test_sources_with_a_common_beginning_lie_apart(spark, tmp_path):
+    rows = [(i, "x" * (i % 9), None, f"common_crawl_202{3 + i % 2}", 5, 1, 2) for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string, n_chars int, shard int, slot int")
+    placed = sharding.place(docs, 2)
+    found = {(r.shard, r.source) for r in placed.join(docs.select("doc_id", "source"), "doc_id").collect()}
+    assert len(found) == 2 and len({source for _, source in found}) == 2
+    sharding.write_shards(docs, placed, str(tmp_path / "shards"), 2)
+    back = spark.read.parquet(str(tmp_path / "shards"))
+    assert back.count() == 400 and back.where("source = 'common_crawl_2023'").select("shard_").distinct().count() == 1
+
+
 DOCS = "doc_id bigint, text string, lang string, source string, n_chars bigint, key string, id int, score int, content string, label int"
 
 
