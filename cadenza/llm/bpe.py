@@ -31,8 +31,9 @@ from cadenza.llm.storage import table
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Characters of text in a block, and in a piece of a longer text.
 BLOCK, PIECE = 1 << 24, 1 << 20
-#: Distinct words are dealt into so many parts; a task holds the words of one part at a time.
-PARTS = 1024
+#: Distinct words are dealt into parts, at least so many and one for so many partitions of the
+#: input; a task holds the words of one part at a time.
+PARTS, PARTITIONS = 1024, 16
 
 _BREAK = re.compile(r"(?<=[^\s]) (?=[^\s])")
 _ASTRAL = re.compile("[\U00010000-\U0010ffff]")
@@ -97,14 +98,14 @@ def _blocks(parts: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, _Numbers, li
         yield name.intdigest() >> 1, numbers, keys, rows
 
 
-def _placed_words(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Document rows to (part, block, numbers, words): each block's distinct words, dealt by word."""
+def _placed_words(parts: Iterator[pa.RecordBatch], deal: int) -> Iterator[pa.RecordBatch]:
+    """Document rows to (part, block, numbers, words): each block's distinct words, dealt by word into ``deal`` parts."""
     pack = zstandard.ZstdCompressor(level=3).compress
     for block, numbers, _, _ in _blocks(parts):
         dealt: dict[int, tuple[list, list]] = {}
         for word, number in numbers.items():
             raw = word.encode("utf-8", "surrogatepass")
-            to = dealt.setdefault(zlib.crc32(raw) % PARTS, ([], []))
+            to = dealt.setdefault(zlib.crc32(raw) % deal, ([], []))
             to[0].append(number)
             to[1].append(raw)
         columns = [pa.array(list(dealt), pa.int32()), pa.array([block] * len(dealt), pa.int64()),
@@ -193,7 +194,8 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], key: str = "doc_id", text:
     spark = docs.sparkSession
     rows = docs.select(docs[key].alias("key"), docs[text].alias("text"))
     kind = docs.schema[key].dataType.simpleString()
-    words = rows.mapInArrow(_placed_words, "part int, block bigint, numbers binary, words binary")
+    deal = max(PARTS, rows.rdd.getNumPartitions() // PARTITIONS)
+    words = rows.mapInArrow(functools.partial(_placed_words, deal=deal), "part int, block bigint, numbers binary, words binary")
     encoded = words.repartition("part").sortWithinPartitions("part").mapInArrow(
         _encoded_words(spark.sparkContext.broadcast(ranks)), "block bigint, numbers binary, sizes binary, ids binary")
     texts = rows.mapInArrow(_placed_texts, f"block bigint, key {kind}, at binary")
