@@ -17,7 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadenza.llm.storage import stored, table
+from cadenza.llm.hot_keys import join_unique
+from cadenza.llm.storage import free_name, stored, table
 
 #: Kinds with a fixed form, in the order in which spans that begin together are listed.
 KINDS = ("email", "ip", "card", "phone")
@@ -25,6 +26,8 @@ KINDS = ("email", "ip", "card", "phone")
 TURNS, CONFIDENT, SEEDS = 3, 0.8, 5
 #: The share of a single word's occurrences that must stand before identifiers for it to be a pattern.
 CUE = 0.5
+#: Different words that a task counts before it hands them over.
+WORDS = 1 << 19
 
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 _LOCAL = re.compile(r"[A-Za-z0-9._%+-]+\Z")
@@ -119,33 +122,46 @@ def _read(docs: DataFrame, key: str, text: str) -> DataFrame:
     return rows.mapInArrow(batches, f"key {docs.schema[key].dataType.simpleString()}, content bigint, base {_SPANS}, seen {_SEEN}")
 
 
-def _without_common_words(met: DataFrame, docs: DataFrame, text: str) -> DataFrame:
-    """``met`` without the one-word patterns whose word mostly stands elsewhere, like "the"."""
-    single = F.col("pattern").rlike(r"^\S+ _$")
-    beside = met.where(single).groupBy("pattern").agg(F.count("*").alias("beside"), F.count_distinct("instance").alias("instances"))
-    often = {r.pattern[:-2]: r.beside for r in beside.where(F.col("instances") >= SEEDS).toLocalIterator()}
+def _word_counts(docs: DataFrame, text: str) -> DataFrame:
+    """(word, n): how often each word stands in the texts, in small letters."""
+
+    def rows(total: Counter) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(list(total), pa.string()), pa.array(list(total.values()), pa.int64())], names=["word", "n"])
 
     def count(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = Counter()
         for part in parts:
             for value in part.column(0):
-                total.update(w for w in _BESIDE.findall((value.as_py() or "").lower()) if w in often)
-        yield pa.RecordBatch.from_arrays([pa.array(list(total), pa.string()), pa.array(list(total.values()), pa.int64())], names=["word", "n"])
+                total.update(_BESIDE.findall((value.as_py() or "").lower()))
+            if len(total) >= WORDS:
+                yield rows(total)
+                total = Counter()
+        yield rows(total)
+
+    return docs.select(docs[text]).mapInArrow(count, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
+
 
-    counted = docs.select(docs[text]).mapInArrow(count, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n")).collect() if often else []
-    cues = [(f"{r.word} _",) for r in counted if often[r.word] >= CUE * r.n]
-    kept = met.sparkSession.createDataFrame(cues, "pattern string")
-    return met.where(~single).unionByName(met.where(single).join(F.broadcast(kept), "pattern", "left_semi"))
+def _without_common_words(met: DataFrame, docs: DataFrame, text: str) -> DataFrame:
+    """(pattern, instance, known) without the one-word patterns whose word mostly stands elsewhere, like "the".
+
+    Each pair of a pattern and an instance is one row, with how often they ``met``.
+    """
+    pairs = stored(met.groupBy("pattern", "instance").agg(F.max("known").alias("known"), F.count("*").alias("met")))
+    single = F.col("pattern").rlike(r"^\S+ _$")
+    beside = pairs.where(single).groupBy("pattern").agg(F.sum("met").alias("beside"), F.count("*").alias("instances")).where(F.col("instances") >= SEEDS)
+    cues = beside.withColumn("word", F.substring_index("pattern", " ", 1)).join(_word_counts(docs, text), "word").where(F.col("beside") >= CUE * F.col("n")).select("pattern")
+    kept = join_unique(stored(pairs.where(single)), cues, ["pattern"])
+    return stored(pairs.where(~single).unionByName(kept).drop("met"))
 
 
 def confident_patterns(met: DataFrame) -> DataFrame:
     """(pattern) from (pattern, instance, known): those that stand beside personal data.
 
-    A known instance scores 1, and an unknown one counts as a seed once its score is high. A pattern scores the mean of its instances, an unknown instance
-    the best of its patterns, damped each turn. Only distinct pairs count, so that many copies of
+    A known instance scores 1, and an unknown one counts as a seed once its score is high. A pattern
+    scores the mean of its instances, an unknown instance the best of its patterns, damped each turn. Only distinct pairs count, so that many copies of
     a text weigh no more than one.
     """
-    pairs = stored(met.groupBy("pattern", "instance").agg(F.max("known").alias("known")).withColumn("score", F.col("known").cast("double")))
+    pairs = met.groupBy("pattern", "instance").agg(F.max("known").alias("known")).withColumn("score", F.col("known").cast("double"))
     for turn in range(TURNS):
         scored = pairs.groupBy("pattern").agg(F.avg("score").alias("confidence"), F.count_if(F.col("score") >= CONFIDENT).alias("seeds"))
         if turn < TURNS - 1:
@@ -164,7 +180,7 @@ def find(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     read = stored(_read(docs, key, text))
     seen = read.where("size(seen) > 0").select("key", "content", F.explode("seen").alias("s")).select("key", "content", "s.*").withColumn("instance", F.xxhash64("value"))
     met = _without_common_words(seen.select(F.explode("patterns").alias("pattern"), "instance", "known"), docs, text)
-    personal = met.where("NOT known").join(confident_patterns(met), "pattern").select("instance").distinct()
+    personal = met.join(confident_patterns(met), "pattern").select("instance").distinct()
     learned = (
         seen.where("NOT known").join(personal, "instance", "left_semi").groupBy("key", "content")
         .agg(F.collect_set(F.struct(F.lit("identifier").alias("kind"), "start", "end")).alias("learned"))
@@ -186,12 +202,13 @@ def redact(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFram
     Overlapping spans are replaced as one, by the kind that begins first. Other columns stay.
     """
     names = docs.columns
-    spans = find(docs, key, text).where("size(spans) > 0").select(F.col(key).alias("_key"), F.col("content").alias("_content"), F.col("spans").alias("_spans")).dropDuplicates(["_key", "_content"])
+    own_key, own_content, own_spans = (free_name(c, names) for c in ("own_key", "own_content", "own_spans"))
+    spans = find(docs, key, text).where("size(spans) > 0").select(F.col(key).alias(own_key), F.col("content").alias(own_content), F.col("spans").alias(own_spans)).dropDuplicates([own_key, own_content])
 
     def clean(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
             texts = []
-            for body, marked in zip(part.column(text).to_pylist(), part.column("_spans").to_pylist()):
+            for body, marked in zip(part.column(text).to_pylist(), part.column(own_spans).to_pylist()):
                 pieces, last = [], 0
                 for span in marked or ():
                     if span["start"] >= last:
@@ -201,8 +218,8 @@ def redact(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFram
             columns = [pa.array(texts, pa.string()) if c == text else part.column(c) for c in names]
             yield pa.RecordBatch.from_arrays(columns, names=names)
 
-    same = F.col(key).eqNullSafe(F.col("_key")) & (F.xxhash64(F.col(text)) == F.col("_content"))
-    joined = docs.join(spans, same, "left").select(*names, "_spans")
+    same = F.col(key).eqNullSafe(F.col(own_key)) & (F.xxhash64(F.col(text)) == F.col(own_content))
+    joined = docs.join(spans, same, "left").select(*names, own_spans)
     return joined.mapInArrow(clean, docs.schema)
 
 
