@@ -190,6 +190,12 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return store.exists(at) and any(not f.getPath().getName().startswith(("_", ".")) for f in store.listStatus(at))
 
 
+def folders_in(spark: SparkSession, path: str) -> list[str]:
+    """The names of the folders in ``path``; none where it is missing."""
+    store, at = _folder(spark, path)
+    return sorted(f.getPath().getName() for f in store.listStatus(at) if f.isDirectory()) if store.exists(at) else []
+
+
 def stream_source(spark: SparkSession, folder: str, table: str) -> tuple[str, str]:
     """(folder, file pattern) from which to stream a table kept as one file or as a folder of parts."""
     store, at = _folder(spark, f"{folder.rstrip('/')}/{table}.parquet")
