@@ -156,9 +156,10 @@ def run_catalogue(
 ) -> CatalogueRun:
     """Clean and select tracks, attach chart streams, build and write the marts, publish and
     summarise. Writes ``<out_root>/stage``, ``<out_root>/mart_<name>`` and the run's row counts in
-    ``<out_root>/stage_counts``; replaces the tables in the reporting database when a JDBC URL is
+    ``<out_root>/stage_counts``. The chart may have headers of its own, and no artist column. Replaces the tables in the reporting database when a JDBC URL is
     given."""
     session.prepare(spark)
+    chart_export = cat.with_chart_names(chart_export)
     catalogue = cat.prepare_catalogue(tracks_export, watch_terms)
     chart = cat.prepare_chart(chart_export, watch_terms)
     merged = cat.chart_enrichment(catalogue, chart)

@@ -5,8 +5,8 @@ declared schema). Each micro-batch goes through ``foreachBatch``:
 
 1. drop redelivered copies: inside the batch keep the smallest stream_id per play identity,
    then anti-join against the deduplicated play table. That table is partitioned by UTC play
-   day and the join includes the day, so only the days present in the batch are read (dynamic
-   partition pruning) - however late a copy arrives, it meets its original;
+   day, and the batch's days are named in the filter, so no other day is read - however late a
+   copy arrives, it meets its original;
 2. append the kept rows to the deduplicated play table; should a copy with a smaller stream_id
    come later, it is appended too and wins when the table is read;
 3. refresh each live report for exactly what the batch touched, whether or not its rows were new: the affected day partitions
@@ -21,6 +21,8 @@ in the batch are recomputed from the table, so nothing is lost or counted twice.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -78,20 +80,25 @@ def _first_copies(batch: DataFrame) -> DataFrame:
     return first.withColumn("play_date", utc_day("listened_at"))
 
 
-def _not_kept(spark: SparkSession, first: DataFrame, kept_path: str) -> DataFrame:
+def _values(df: DataFrame, column: str) -> list:
+    """The distinct values of a day column: at most one per day that a batch holds, so they may be named in a plan."""
+    return [r[0] for r in df.select(column).distinct().collect()]
+
+
+def _not_kept(spark: SparkSession, first: DataFrame, kept_path: str, days: list[dt.date]) -> DataFrame:
     """Plays that aren't stored yet, or only as a copy with a larger stream_id."""
     if not files.table_exists(spark, kept_path):
         return first
     identity = [*PLAY_IDENTITY, "play_date"]
-    stored = spark.read.parquet(kept_path).groupBy(*identity).agg(F.min("stream_id").alias("_stored"))
+    stored = spark.read.parquet(kept_path).where(F.col("play_date").isin(days)).groupBy(*identity).agg(F.min("stream_id").alias("_stored"))
     return first.join(stored, identity, "left").where("_stored IS NULL OR stream_id < _stored").drop("_stored")
 
 
-def kept_plays(spark: SparkSession, kept_path: str, days: DataFrame | None = None) -> DataFrame:
+def kept_plays(spark: SparkSession, kept_path: str, days: list[dt.date] | None = None) -> DataFrame:
     """The deduplicated plays, of all days or those in ``days``."""
     rows = spark.read.parquet(kept_path)
     if days is not None:
-        rows = rows.join(F.broadcast(days), "play_date", "left_semi")
+        rows = rows.where(F.col("play_date").isin(days))
     return keep_first(rows, [*PLAY_IDENTITY, "play_date"], [F.col("stream_id").asc()])
 
 
@@ -178,7 +185,7 @@ def _refresh_sessions(spark, kept: DataFrame, fresh: DataFrame, path: str, gap_u
     regions = spans.groupBy("user_id", "_group").agg(F.min("_lo").alias("_lo"), F.max("_hi").alias("_hi"))
     region_days = _by_day(regions, "_lo", "_hi")
     region_plays = (
-        kept.join(F.broadcast(region_days.select("play_date").distinct()), "play_date", "left_semi")
+        kept.where(F.col("play_date").isin(_values(region_days, "play_date")))
         .join(region_days, ["user_id", "play_date"])
         .where(F.unix_micros("listened_at").between(F.col("_lo"), F.col("_hi")))
         .select(*PLAYS.fieldNames())
@@ -207,11 +214,12 @@ def process_play_batch(spark: SparkSession, tables: PlayStreamTables, reports: t
         stage = f"{tables.root}/_incoming/batch={batch_id}"
         _first_copies(batch).write.mode("overwrite").parquet(stage)
         arrived = spark.read.parquet(stage)
-        fresh = _not_kept(spark, arrived, tables.kept)
+        days = _values(arrived, "play_date")
+        fresh = _not_kept(spark, arrived, tables.kept, days)
         fresh.hint("rebalance", "play_date").write.mode("append").partitionBy("play_date").parquet(tables.kept)
         # What a batch touches is taken from the batch itself: after a stop at this point its
         # plays are stored already, but no report counts them yet.
-        touched = kept_plays(spark, tables.kept, arrived.select("play_date").distinct())
+        touched = kept_plays(spark, tables.kept, days)
         if "daily_artist_listeners" in reports:
             _refresh_daily_listeners(touched, tables.report("daily_artist_listeners"))
         if "hourly_track_plays" in reports:
@@ -289,15 +297,13 @@ def start_subscription_stream(
 
     def process(batch: DataFrame, batch_id: int) -> None:
         session.prepare(spark)
-        rows = subscription_facts(batch)
+        stage = f"{fact}_incoming/batch={batch_id}"
+        subscription_facts(batch).write.mode("overwrite").parquet(stage)
+        rows = spark.read.parquet(stage)
         if files.table_exists(spark, fact):
-            loaded = spark.read.parquet(fact).select(*EVENT_KEY, "date_id")
+            loaded = spark.read.parquet(fact).where(F.col("date_id").isin(_values(rows, "date_id"))).select(*EVENT_KEY, "date_id")
             rows = rows.join(loaded, [*EVENT_KEY, "date_id"], "left_anti")
-        stage = f"{fact}_incoming/batch={batch_id}"
-        rows.write.mode("overwrite").parquet(stage)
-        spark.read.parquet(stage).hint("rebalance", "date_id").write.mode("append").partitionBy(
-            "date_id"
-        ).parquet(fact)
+        rows.hint("rebalance", "date_id").write.mode("append").partitionBy("date_id").parquet(fact)
 
     return (
         file_stream(spark, SUBSCRIPTION_EVENTS, source, pattern)

@@ -141,3 +141,16 @@ def test_catalogue_job_from_csv_exports(spark, tmp_path):
     assert run.merged.exceptAll(direct).isEmpty()
     assert set(run.written_marts) <= {"top_tracks", "artist_profile", "genre_profile", "explicit_analysis"}
     assert run.summary.first().track_count == direct.count()
+
+
+def test_catalogue_job_reads_a_chart_with_other_headers(spark, tmp_path):
+    from cadenza.plans import catalogue_job
+    from cadenza.sources.raw import CATALOG_TRACKS
+
+    # Made-up exports.
+    track = dict.fromkeys(CATALOG_TRACKS.fieldNames(), "0.5") | {"track_id": "t1", "artists": "Mist", "track_name": "Song 1"}
+    (tmp_path / "tracks.csv").write_text(",".join(track) + "\n" + ",".join(track.values()) + "\n")
+    (tmp_path / "chart.csv").write_text('Track,Artist,Spotify Streams\nSong 1,Mist,"1,234"\n')
+    terms = spark.createDataFrame([("Mist", "artist")], "term string, kind string")
+    run = catalogue_job.run_catalogue_from_exports(spark, str(tmp_path / "tracks.csv"), str(tmp_path / "chart.csv"), terms, str(tmp_path / "out"))
+    assert [(r.track_id, r.streams) for r in run.merged.collect()] == [("t1", 1234)]

@@ -73,3 +73,30 @@ def test_late_copy_meets_its_original(spark, plays, tmp_path):
         streams.run_to_end(streams.start_play_stream(spark, str(incoming), "*.parquet", root, checkpoint))
     kept = spark.read.parquet(streams.PlayStreamTables(spark, root).kept)
     assert sorted(r.stream_id for r in kept.collect()) == sorted(r.stream_id for r in one.collect())
+
+
+@pytest.mark.parametrize("table, column", [("plays", "listened_at"), ("subscription_events", "event_at")])
+def test_a_batch_reads_only_its_own_days(spark, tmp_path, table, column):
+    rows = read_table(spark, data_dir("sf0.001"), table)
+    at = F.to_date(column)
+    days = sorted(r[0] for r in rows.select(at).distinct().collect())
+    first, other, asked = days[5], days[10], days[20]  # apart from each other, and the first stays readable for its columns
+    incoming, out, checkpoint = tmp_path / "incoming", str(tmp_path / "out"), str(tmp_path / "ckpt")
+    incoming.mkdir()
+
+    def deliver(name, some):
+        some.coalesce(1).write.parquet(str(tmp_path / name))
+        shutil.copy(next(p for p in (tmp_path / name).iterdir() if p.suffix == ".parquet"), incoming / f"{name}.parquet")
+        if table == "plays":
+            reports = ("daily_artist_listeners", "hourly_track_plays", "listening_sessions")
+            streams.run_to_end(streams.start_play_stream(spark, str(incoming), "*.parquet", out, checkpoint, reports))
+        else:
+            streams.run_to_end(streams.start_subscription_stream(spark, str(incoming), "*.parquet", out, checkpoint))
+
+    deliver("a", rows.where(at.isin([first, other])).unionByName(rows.where(at == asked).limit(1)))
+    spoiled = [p for day in (f"date_id={other:%Y%m%d}", f"play_date={other}") for p in (tmp_path / "out").rglob(f"{day}/*.parquet") if "plays_dedup" in str(p) or table != "plays"]
+    assert spoiled
+    for path in spoiled:  # made unreadable for this test: a batch that opens it fails
+        path.write_bytes(b"no parquet file")
+        path.with_name(f".{path.name}.crc").unlink(missing_ok=True)
+    deliver("b", rows.where(at == asked))
