@@ -3,14 +3,15 @@
 The standard library's parser streams a page's events. Every block of the page is one line with
 its text length per tag. The ratios are smoothed with a Gaussian, a threshold between the two
 clusters of smoothed values is found, and the regions whose lines lie above it are the content.
-Without an article element, regions are dropped only where the clusters are clearly apart, and
-blocks between content blocks of the same ancestor are content too.
+Where the page has article elements, only these are regions. Elsewhere, regions are dropped only
+where the clusters are clearly apart, and blocks between content blocks of the same ancestor are
+content too. Runs of links are menus or suggestions wherever they stand.
 """
 
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -50,6 +51,12 @@ APART = 4
 #: ``AGAIN`` is an article inside a form or marked element.
 IN, AGAIN, FORM, MARKED, NEVER = range(5)
 
+#: The share of a line's text inside links, and the links in the line, that make it a link bar.
+#: Lines beside each other that are wholly links are a list of links.
+LINKED, LINKS = 0.75, 3
+#: How the closing lines of a page begin or end that state its rights.
+RIGHTS = re.compile(r"\s*(©|\(c\)|copyright\b)|.*\ball rights reserved\W*$", re.I)
+
 _WORD = re.compile(r"[a-z]+")
 
 
@@ -60,23 +67,25 @@ def _marked(names: str) -> bool:
 
 
 class _Lines(HTMLParser):
-    """Collects (text, tags, region, why left out) for each block, in page order."""
+    """Collects (text, tags, region, why left out, linked share, links) for each block, in page order."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, int, int]] = []
-        self.open: list[tuple[str, int, int, bool]] = []  # element, region, why left out, in an article
+        self.lines: list[tuple[str, int, int, int, float, int]] = []
+        self.open: list[tuple[str, int, int, bool, bool]] = []  # element, region, why left out, in an article, in a link
+        self.names: Counter[str] = Counter()  # of the open elements
         self.pieces: list[str] = []
-        self.tags = 0
+        self.tags = self.linked = self.links = 0
         self.parents = [0]  # the region around each region
         self.articles: set[int] = set()
 
     def end_line(self) -> None:
         text = " ".join("".join(self.pieces).split())
         if text:
-            _, region, out, _ = self.open[-1] if self.open else ("", 0, IN, False)
-            self.lines.append((text, self.tags, region, out))
+            _, region, out, *_ = self.open[-1] if self.open else ("", 0, IN)
+            self.lines.append((text, self.tags, region, out, self.linked / len(text), self.links))
             self.tags = 0
+        self.linked = self.links = 0
         self.pieces.clear()
 
     def close_through(self, names: set[str] | frozenset[str]) -> None:
@@ -85,6 +94,7 @@ class _Lines(HTMLParser):
             if self.open[i][0] in names:
                 if any(x[0] in BLOCKS or x[2] for x in self.open[i:]):
                     self.end_line()
+                self.names.subtract(x[0] for x in self.open[i:])
                 del self.open[i:]
                 return
             if self.open[i][0] in ("table", "ul", "ol", "dl") and "li" in names | {"td"} and self.open[i][0] not in names:
@@ -97,12 +107,12 @@ class _Lines(HTMLParser):
             self.end_line()
             if any(x[0] == "p" for x in self.open[-4:]):
                 self.close_through({"p"})
-        if tag in ENDS and any(x[0] in ENDS[tag] for x in self.open):
+        if tag in ENDS and any(self.names[name] > 0 for name in ENDS[tag]):
             self.close_through(ENDS[tag])
         self.tags += 1
         if tag in VOID:
             return
-        _, region, out, article = self.open[-1] if self.open else ("", 0, IN, False)
+        _, region, out, article, linked = self.open[-1] if self.open else ("", 0, IN, False, False)
         marked = any(v and k in ("class", "id", "role") and _marked(v) for k, v in attrs)
         before = out
         if tag in ("article", "main"):
@@ -121,15 +131,19 @@ class _Lines(HTMLParser):
             region, article = len(self.parents) - 1, tag in ("article", "main")
             if article:
                 self.articles.add(region)
-        self.open.append((tag, region, out, article))
+        self.links += tag == "a"
+        self.names[tag] += 1
+        self.open.append((tag, region, out, article, tag == "a" or linked and tag not in BLOCKS))
 
     def handle_endtag(self, tag: str) -> None:
         self.tags += 1
-        if tag not in VOID and any(x[0] == tag for x in self.open):
+        if tag not in VOID and self.names[tag] > 0:
             self.close_through({tag})
 
     def handle_data(self, data: str) -> None:
         self.pieces.append(data)
+        if self.open and self.open[-1][4]:
+            self.linked += len(data.strip())
 
 
 def _threshold(values: np.ndarray) -> float:
@@ -153,14 +167,26 @@ def _with_reasons_settled(parser: _Lines) -> list[tuple[str, int, int, bool]]:
     be a reader's comment. A form counts where it holds most of the page's text.
     """
     lengths = [0] * 5
-    for text, _, _, why in parser.lines:
+    for text, _, _, why, *_ in parser.lines:
         lengths[why] += len(text)
     wanted = {IN}
-    if not any(why == IN and region in parser.articles for _, _, region, why in parser.lines):
+    if not any(why == IN and region in parser.articles for _, _, region, why, *_ in parser.lines):
         wanted.add(AGAIN)
         if lengths[FORM] > lengths[IN] + lengths[AGAIN] and not lengths[AGAIN]:
             wanted.add(FORM)
-    return [(text, tags, region, why not in wanted) for text, tags, region, why in parser.lines]
+    apart = _links_and_rights(parser)
+    return [(text, tags, region, why not in wanted or i in apart) for i, (text, tags, region, why, *_) in enumerate(parser.lines)]
+
+
+def _links_and_rights(parser: _Lines) -> set[int]:
+    """Lines that are link bars or in lists of links, and what states the rights at the end of a page."""
+    whole = [linked >= LINKED for *_, linked, _ in parser.lines]
+    found = {i for i, (*_, links) in enumerate(parser.lines)
+             if whole[i] and (links >= LINKS or i and whole[i - 1] or i + 1 < len(whole) and whole[i + 1])}
+    for i in range(len(parser.lines) - 1, max(-1, len(parser.lines) - 4), -1):
+        if parser.lines[i][2] not in parser.articles and RIGHTS.match(parser.lines[i][0]):
+            found.add(i)
+    return found
 
 
 def main_text(html: str | None) -> str:
@@ -169,8 +195,10 @@ def main_text(html: str | None) -> str:
     Character references are decoded and white space within a block becomes one space. A null or
     empty page, and one without text, give an empty string.
     """
-    parser = _Lines()
-    parser.feed(html or "")
+    parser, html = _Lines(), html or ""
+    if html.rfind("<!--") > html.rfind("-->"):
+        html += "-->"  # or the parser would search for the end of every open comment
+    parser.feed(html)
     parser.close()
     parser.end_line()
     lines = _with_reasons_settled(parser)
@@ -186,9 +214,10 @@ def main_text(html: str | None) -> str:
         if not out:
             size[region] += len(text)
             above[region] += len(text) * (value >= cut)
-    best = max(size, key=lambda r: (above[r], size[r], -r))
-    if not parser.articles.isdisjoint(size):
-        content = {r for r in size if r == best or 2 * above[r] > size[r]}
+    articles = parser.articles & size.keys()
+    best = max(articles or size, key=lambda r: (above[r], size[r], -r))
+    if articles:
+        content = {r for r in articles if r == best or 2 * above[r] > size[r]}
         return "\n".join(text for text, _, region, out in lines if not out and region in content)
     inside = np.array([not out for *_, out in lines])
     low, high = smooth[inside & (smooth < cut)], smooth[inside & (smooth >= cut)]

@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import time
 
 import pytest
 import tiktoken
@@ -270,3 +271,27 @@ def test_quality_without_two_kinds_of_labels(spark):
     labels = spark.createDataFrame([(1, 1), (2, None), (None, 0)], "doc_id bigint, quality int")
     scores = [r.score for r in quality.score(docs, quality.fit(docs, labels)).collect()]
     assert scores == pytest.approx([2 / 3, 2 / 3])
+
+
+STORY = "<p>" + "This sentence of the story goes on for a while and says something. " * 4 + "</p>"
+
+
+@pytest.mark.parametrize("page, first, lines", [
+    ("<body><div><a href=1>Home</a> <a href=2>News</a> <a href=3>Sport</a></div><h1>Title</h1>" + STORY * 3 + "<p>© 2024 Example</p></body>", "Title", 4),
+    ("<body><div class='werbung'>" + STORY * 2 + "</div><article><h1>T</h1>" + STORY * 3 + "</article></body>", "T", 4),
+    ("<article><h1>T</h1>" + STORY + "<ul class='related-stories'><li><a>Another story</a></li><li><a>One more story</a></li></ul></article>", "T", 2),
+    ("<article><h1>T</h1>" + STORY + "<div class='outbrain'><a>x one</a><a>y two</a><a>z three</a></div></article>", "T", 2),
+])
+def test_link_lists_adverts_and_rights_are_no_text(page, first, lines):
+    found = html_text.main_text(page).split("\n")
+    assert found[0] == first and len(found) == lines
+
+
+@pytest.mark.parametrize("unclosed", ["<b><li>", "<li><b>x", "<!--", "<div><p><a>"])
+def test_pages_of_unclosed_tags_take_time_in_proportion(unclosed):
+    def seconds(repeats):
+        start = time.process_time()
+        html_text.main_text(unclosed * repeats)
+        return time.process_time() - start
+
+    assert seconds(80_000) < 16 * max(seconds(10_000), 0.02)
