@@ -12,29 +12,19 @@ from pyspark.sql import functions as F
 SHARE = 1000
 
 
-def hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame | None:
-    """The combinations of ``keys`` that more than one in ``SHARE`` rows has, or None."""
-    counted = rows.groupBy(*keys).agg(F.count("*").alias("_n")).where(F.col("_n") * SHARE > rows.count())
-    few = counted.drop("_n").collect()
-    return rows.sparkSession.createDataFrame(few, rows.select(*keys).schema) if few else None
-
-
 def join_unique(rows: DataFrame, found: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
     """``rows`` with the other columns of ``found``, which holds each combination of ``keys`` once.
 
-    Nulls match nulls. Rows with a hot key stay where they are and get their match by broadcast;
-    only the others are shuffled by key, so no key fills a task. ``rows`` is read several times
-    and should be stored. ``how`` is "inner" or "left".
+    Nulls match nulls. The rows of a hot key are spread over as many places as a shuffle has
+    partitions, and its one row of ``found`` is sent to each of them, so no key fills a task.
+    ``rows`` is read three times and should be stored. ``how`` is "inner" or "left".
     """
-    few = hot_keys(rows, keys)
-    if few is None:
-        return _join(rows, found, keys, how)
-    beside = _join(few, found, keys, "inner")
-    hot = _join(_join(rows, F.broadcast(few), keys, "left_semi"), F.broadcast(beside), keys, how)
-    return hot.unionByName(_join(_join(rows, F.broadcast(few), keys, "left_anti"), found, keys, how))
-
-
-def _join(rows: DataFrame, found: DataFrame, keys: list[str], how: str) -> DataFrame:
-    named = found.withColumnsRenamed({k: f"_of_{k}" for k in keys})
-    same = reduce(and_, (F.col(k).eqNullSafe(F.col(f"_of_{k}")) for k in keys))
-    return rows.join(named, same, how).drop(*(f"_of_{k}" for k in keys))
+    name = F.xxhash64(*keys)
+    counted = rows.groupBy(name.alias("name")).agg(F.count("*").alias("n"))
+    hot = [r.name for r in counted.where(F.col("n") * SHARE > rows.count()).collect()]
+    places = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) if hot else 1
+    place = F.when(name.isin(hot), F.pmod(F.spark_partition_id(), F.lit(places))).otherwise(0) if hot else F.lit(0)
+    every = F.when(name.isin(hot), F.sequence(F.lit(0), F.lit(places - 1))).otherwise(F.array(F.lit(0))) if hot else F.array(F.lit(0))
+    sent = found.withColumn("_place_sent", F.explode(every)).withColumnsRenamed({k: f"_sent_{k}" for k in keys})
+    same = reduce(and_, (F.col(k).eqNullSafe(F.col(f"_sent_{k}")) for k in keys), F.col("_place") == F.col("_place_sent"))
+    return rows.withColumn("_place", place).join(sent, same, how).drop("_place", "_place_sent", *(f"_sent_{k}" for k in keys))

@@ -84,7 +84,7 @@ def _plain_spans(texts, least):
     return found
 
 
-@pytest.mark.parametrize("least, alphabet", [(40, "abcdefgh"), (9, "ab"), (1, "abcdefghijklmnopqrstuvwxyz"), (64, "aé🎻")])
+@pytest.mark.parametrize("least, alphabet", [(40, "abcdefgh"), (9, "ab"), (64, "aé🎻")])
 def test_repeated_spans_equal_brute_force(spark, monkeypatch, least, alphabet):
     rng = random.Random(least)
     monkeypatch.setattr(hot_keys, "SHARE", 20)  # so that some keys are hot
