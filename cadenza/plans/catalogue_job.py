@@ -49,6 +49,12 @@ def chart_match_suggestions(spark: SparkSession, folder: str) -> DataFrame:
     return cat.match_suggestions(cat.prepare_catalogue(tracks, terms), cat.prepare_chart(chart, terms))
 
 
+def chart_tolerant_match(spark: SparkSession, folder: str) -> DataFrame:
+    """Which tracks may a chart song be, if both its title and its artist are misspelt?"""
+    tracks, chart, _ = _inputs(spark, folder)
+    return cat.tolerant_matches(tracks, chart)
+
+
 def artist_collaborations(spark: SparkSession, folder: str) -> DataFrame:
     """Who makes music together?"""
     return cat.artist_collaborations(_inputs(spark, folder)[0])
