@@ -80,7 +80,8 @@ def erase_listeners(
 
     Raw plays and subscription events, the user dimension and both facts lose their rows, and so do
     deliveries that earlier runs staged. All other rows keep their surrogate keys. The counts of
-    dropped plays and the four audience marts are built anew from what is left. Returns one row per
+    dropped plays and the four audience marts are built anew from what is left, and lists of earlier
+    corrections to them are emptied. Returns one row per
     table: table_name, rows_removed, rows_kept. ``request`` names the run: one that was stopped goes
     on when it is called again with the same name and listeners. ``start`` and ``end`` are the days that
     the play fact covers.
@@ -93,6 +94,9 @@ def erase_listeners(
     job.erase("subscription_fact", wh.dw("fact_subscriptions"), ["date_id"])
     if files.table_exists(spark, f"{wh.dw('late_plays')}/_versions"):
         job.erase_versions("late_plays", wh.dw("late_plays"))
+        version, added = job.counts("late_plays").first().version, VersionedTable(spark, wh.dw("late_plays_added"))
+        if added.current_version() == version - 1:  # nothing was left to add before, so nothing is now
+            added.finish(version)
     for delivery in files.folders_in(spark, f"{root}/_incoming"):
         job.erase(f"incoming_{delivery}", f"{root}/_incoming/{delivery}")
 
@@ -100,5 +104,9 @@ def erase_listeners(
     dropped = warehouse.dropped_plays(spark.read.parquet(wh.raw("plays")), dims, start, end)
     files.write_table(dropped, wh.dw("fact_streams_dropped"))
     warehouse.store_marts(spark, wh, dims)
+    for table in (wh.mart("artist_dau_mau_changes"), wh.mart("artist_dau_mau_corrected")):  # figures from before
+        for version in files.folders_in(spark, table):
+            if version.startswith("v="):
+                _empty(spark, f"{table}/{version}")
     tables = ("raw_plays", "raw_subscriptions", "user_dimension", "play_fact", "subscription_fact")
     return job.counts(*tables).drop("version")

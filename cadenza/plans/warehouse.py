@@ -694,8 +694,8 @@ def refresh_warehouse(
     return with_natural_ids(facts.read())
 
 
-def store_marts(spark: SparkSession, wh: Warehouse, dims: Dimensions) -> dict[str, int]:
-    """Rebuild the four audience marts from the current facts; returns the rows of each."""
+def store_marts(spark: SparkSession, wh: Warehouse, dims: Dimensions, but: tuple[str, ...] = ()) -> dict[str, int]:
+    """Rebuild the four audience marts, or those not in ``but``, from the current facts; returns the rows of each."""
     fact = VersionedTable(spark, wh.dw("fact_streams")).read()
     marts = {
         "artist_dau_mau": artist_dau_mau(fact, dims.artists),
@@ -703,6 +703,8 @@ def store_marts(spark: SparkSession, wh: Warehouse, dims: Dimensions) -> dict[st
         "conversion_funnel": subs.conversion_funnel(spark.read.parquet(wh.dw("fact_subscriptions"))),
         "top_tracks": track_completion(fact, dims.artists, dims.tracks),
     }
+    for name in but:
+        del marts[name]
     for name, mart in marts.items():
         files.write_table(mart, wh.mart(name))
     return {name: spark.read.parquet(wh.mart(name)).count() for name in marts}
@@ -781,14 +783,57 @@ def daily_increment(
     return spark.createDataFrame(list(log.items()), "step string, rows long")
 
 
+def dau_mau_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Rows of ``new`` that ``old`` lacks or has with other figures, beside the old figures."""
+    figures = {"dau": "dau", "mau": "mau", "hours": "listening_hours"}
+    before = old.select("date_id", "artist_id", *(F.col(c).alias(f"old_{name}") for name, c in figures.items()))
+    after = new.select("date_id", "artist_id", *(F.col(c).alias(f"new_{name}") for name, c in figures.items()))
+    same = F.lit(True)
+    for name in figures:
+        same &= F.col(f"old_{name}").eqNullSafe(F.col(f"new_{name}"))
+    return after.join(before, ["date_id", "artist_id"], "left").where(~same).select(
+        "date_id", "artist_id", *(f"{age}_{name}" for name in figures for age in ("old", "new")))
+
+
+def latest_dau_mau_changes(spark: SparkSession, root: str) -> DataFrame:
+    """What the last catch-up of late plays changed in the DAU/MAU mart."""
+    return VersionedTable(spark, Warehouse(root).mart("artist_dau_mau_changes")).read()
+
+
+def restate_dau_mau(spark: SparkSession, root: str, late: DataFrame, version: int) -> DataFrame:
+    """Correct the stored DAU/MAU mart for ``late`` plays that its fact has now; returns what changed.
+
+    A play changes the figures of its artist in its month and no others, so only these are counted
+    again, from the days of those months. Changes and corrected rows are stored under ``version``
+    before the mart is replaced: after a stop, the same call puts them in place and returns them.
+    """
+    wh = Warehouse(root)
+    changes, corrected = (VersionedTable(spark, wh.mart(f"artist_dau_mau_{name}")) for name in ("changes", "corrected"))
+    if changes.current_version() != version:
+        month = (F.col("date_id") / 100).cast("int")
+        touched = late.select(month.alias("month_id"), "artist_id").distinct()
+        # At most one row per month of the period, so the months may be named in the plan.
+        months = [r[0] for r in touched.select("month_id").distinct().collect()]
+        of_touched = lambda rows, how: rows.withColumn("month_id", month).join(touched, ["month_id", "artist_id"], how).drop("month_id")
+        plays = VersionedTable(spark, wh.dw("fact_streams")).read().where(month.isin(months))
+        old = spark.read.parquet(wh.mart("artist_dau_mau"))
+        new = artist_dau_mau(of_touched(plays, "left_semi"), VersionedTable(spark, wh.dw("dim_artist")).read())
+        of_touched(old, "left_anti").select(*old.columns).unionByName(new).write.mode("overwrite").parquet(corrected.folder(version))
+        dau_mau_changes(old, spark.read.parquet(corrected.folder(version))).write.mode("overwrite").parquet(changes.folder(version))
+        changes.finish(version)
+    files.write_table(spark.read.parquet(corrected.folder(version)), wh.mart("artist_dau_mau"))
+    return spark.read.parquet(changes.folder(version))
+
+
 def catch_up_late_plays(
     spark: SparkSession, plays: DataFrame, subscription_events: DataFrame, root: str,
     start: dt.date = PERIOD_START, end: dt.date = PERIOD_END,
 ) -> DataFrame:
     """Add the plays that a warehouse's fact lacks, each to its own listening day; returns them.
 
-    A play is skipped when the fact has one of the same listener and time. The marts are rebuilt
-    from the larger fact. The late plays are stored before any is added, and added by their
+    A play is skipped when the fact has one of the same listener and time. The DAU/MAU mart is
+    corrected, and its changes are kept beside it; the other marts are rebuilt from the larger
+    fact. The late plays are stored before any is added, and added by their
     ``stream_id``, so that a run started again after a stop ends as one uninterrupted run.
     """
     wh = Warehouse(root)
@@ -803,6 +848,7 @@ def catch_up_late_plays(
     there = spark.read.parquet(fact_path).select("date_id", "stream_id")
     missing = late.read().join(there, ["date_id", "stream_id"], "left_anti")
     missing.hint("rebalance", F.col("date_id")).write.mode("append").partitionBy("date_id").parquet(fact_path)
-    store_marts(spark, wh, Dimensions(artists.read(), tracks.read(), users.read()))
+    restate_dau_mau(spark, root, late.read(), late.current_version())
+    store_marts(spark, wh, Dimensions(artists.read(), tracks.read(), users.read()), but=("artist_dau_mau",))
     added.finish(late.current_version())
     return with_natural_ids(late.read())
