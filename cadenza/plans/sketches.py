@@ -82,9 +82,12 @@ def play_sample_by_artist(plays: DataFrame, fraction: float = 0.01, seed: int =
     """
     u = F.xxhash64(F.lit(seed), F.col("stream_id"))
     sizes = plays.groupBy("artist_id").agg(F.count(F.lit(1)).alias("_n"))
-    slices = F.greatest(F.lit(1), F.ceil(F.sqrt(F.col("_n")) / 64)).cast("long")
+    # Only artists with over 64 * 64 plays have more than one slice. They are few enough to be broadcast,
+    # whereas a shuffle by artist would bring all plays of a heavy one together.
+    heavy = sizes.where(F.col("_n") > 64 * 64)
+    slices = F.coalesce(F.ceil(F.sqrt(F.col("_n")) / 64), F.lit(1)).cast("long")
     ranked = (
-        plays.join(sizes, "artist_id")
+        plays.where("artist_id IS NOT NULL").join(F.broadcast(heavy), "artist_id", "left")
         .withColumn("_u", u)
         .withColumn("_slice", F.pmod(F.xxhash64(F.col("_u")), slices))
     )

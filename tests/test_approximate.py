@@ -1,6 +1,7 @@
 """Approximate reports stay inside their stated error bounds; sampling is fair and repeatable."""
 
 import math
+import re
 
 import pandas as pd
 import pytest
@@ -115,3 +116,17 @@ def test_sample_spreads_a_heavy_artist_over_slices(spark):
     counts = dict(sample.groupBy("artist_id").count().collect())
     assert abs(counts["big"] - 2000) <= 3 * math.sqrt(0.0099 * 200_000) + 1
     assert abs(counts.get("small", 0) - 0.5) <= 3 * math.sqrt(0.0099 * 50) + 1
+
+
+def test_sample_spreads_the_plays_of_a_popular_artist(spark, monkeypatch):
+    plays = spark.range(20_000).selectExpr("id AS stream_id", "IF(id % 4 = 0, concat('a', id % 100), 'popular') AS artist_id")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with more artists than Spark broadcasts by itself
+    try:
+        sample = sketches.play_sample_by_artist(plays)
+        plan = sample._jdf.queryExecution().executedPlan().toString()
+        picked = sample.where("artist_id = 'popular'").count()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert re.search(r"hashpartitioning\(artist_id#\d+, _slice#", plan)
+    assert abs(picked - 150) <= 3 * (0.0099 * 15_000) ** 0.5 + 1
