@@ -36,10 +36,14 @@ def qualifying_plays(
     end: dt.date = PERIOD_END,
 ) -> DataFrame:
     """Fact rows (natural ids) of a backfill of ``start``..``end``: plays of known tracks and
-    artists, repeats included."""
+    artists, repeats included.
+
+    Artists are looked up before tracks. Plays joined by artist last would stay dealt out by artist for
+    the reports that group by artist, and one task would hold all plays of a very popular one.
+    """
     p = plays.where(timestamp_range_filter("listened_at", start, end))
-    p = p.join(track_meta.select("track_id").distinct(), "track_id", "left_semi")
     p = p.join(snapshots.select("artist_id").distinct(), "artist_id", "left_semi")
+    p = p.join(track_meta.select("track_id").distinct(), "track_id", "left_semi")
     return p.select(date_id(utc_day("listened_at")).alias("date_id"), *wh.FACT_COLUMNS[1:])
 
 

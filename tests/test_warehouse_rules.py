@@ -2,6 +2,7 @@
 
 import datetime as dt
 import random
+import re
 from collections import Counter
 
 import pytest
@@ -11,6 +12,7 @@ from cadenza.operators import scd2
 from cadenza.operators.keys import assign_keys
 from cadenza.plans import subscriptions as subs
 from cadenza.plans import warehouse as wh
+from cadenza.plans import warehouse_job
 from cadenza.sources.raw import ARTIST_SNAPSHOTS, read_table
 
 from .conftest import data_dir
@@ -265,3 +267,14 @@ def test_materialize_replaces_a_layer_table(spark, tmp_path):
     assert [tuple(r) for r in again.select("date_id", "v").collect()] == [(1, "a")]
     with pytest.raises(ValueError):
         store.materialize(first, "scratch", "t")
+
+
+def test_reports_spread_the_plays_of_a_popular_artist(spark):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with more artists than Spark broadcasts by itself
+    try:
+        mart = warehouse_job.daily_artist_listeners(spark, data_dir("sf0.001"))
+        plan = mart._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert re.search(r"hashpartitioning\(date_id#\d+, artist_id#\d+, user_id#", plan)
