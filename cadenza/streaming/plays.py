@@ -8,7 +8,8 @@ declared schema). Each micro-batch goes through ``foreachBatch``:
    day, and the batch's days are named in the filter, so no other day is read - however late a
    copy arrives, it meets its original;
 2. append the kept rows to the deduplicated play table; should a copy with a smaller stream_id
-   come later, it is appended too and wins when the table is read;
+   come later, it is appended too and wins when the table is read. The days where that happened
+   are listed, so that all others are read as they are;
 3. refresh each live report for exactly what the batch touched, whether or not its rows were new: the affected day partitions
    (daily listeners, hourly track plays) are recomputed from the deduplicated table, and for
    sessions only the kept plays near the new ones are split again; the results replace their
@@ -39,6 +40,9 @@ SESSION_GAP_US = int(SESSION_GAP.total_seconds() * 1_000_000)
 #: Listener buckets partitioning the live session table; a batch rewrites the buckets it touches.
 SESSION_BUCKETS = 128
 
+#: Plays of one day that a task takes at a time.
+DAY_SLICE = 500_000
+
 REPORTS = ("daily_artist_listeners", "hourly_track_plays", "listening_sessions")
 
 
@@ -75,9 +79,11 @@ class PlayStreamTables:
         return f"{self.root}/{name}"
 
 
-def _first_copies(batch: DataFrame) -> DataFrame:
-    first = keep_first(batch, list(PLAY_IDENTITY), [F.col("stream_id").asc()])
-    return first.withColumn("play_date", utc_day("listened_at"))
+def _first_copies(batch: DataFrame, slices: int) -> DataFrame:
+    """One row per play, dealt by day and ``slices`` of it: all copies meet there, and it is the order in which plays are stored."""
+    at = F.pmod(F.xxhash64("user_id", "track_id"), F.lit(slices))
+    dealt = batch.withColumns({"play_date": utc_day("listened_at"), "_slice": at}).repartition("play_date", "_slice")
+    return keep_first(dealt, [*PLAY_IDENTITY, "play_date", "_slice"], [F.col("stream_id").asc()]).drop("_slice")
 
 
 def _values(df: DataFrame, column: str) -> list:
@@ -86,12 +92,31 @@ def _values(df: DataFrame, column: str) -> list:
 
 
 def _not_kept(spark: SparkSession, first: DataFrame, kept_path: str, days: list[dt.date]) -> DataFrame:
-    """Plays that aren't stored yet, or only as a copy with a larger stream_id."""
-    if not files.table_exists(spark, kept_path):
-        return first
+    """Plays that aren't stored yet, or only as a copy with a larger stream_id; ``_again`` tells whether a copy may be stored."""
     identity = [*PLAY_IDENTITY, "play_date"]
-    stored = spark.read.parquet(kept_path).where(F.col("play_date").isin(days)).groupBy(*identity).agg(F.min("stream_id").alias("_stored"))
-    return first.join(stored, identity, "left").where("_stored IS NULL OR stream_id < _stored").drop("_stored")
+    stored = spark.read.parquet(kept_path).where(F.col("play_date").isin(days)).groupBy(*identity).agg(F.min("stream_id").alias("_stored"), F.lit(True).alias("_there"))
+    unknown = F.lit(False)
+    for column in PLAY_IDENTITY:
+        unknown |= F.col(column).isNull()
+    found = first.join(stored, identity, "left").where("_stored IS NULL OR stream_id < _stored")
+    return found.withColumn("_again", F.col("_there").isNotNull() | unknown).drop("_stored", "_there")
+
+
+def _repeated_days(kept_path: str) -> str:
+    return f"{kept_path}_repeated_days"
+
+
+def _store_fresh(spark: SparkSession, arrived: DataFrame, kept_path: str, days: list[dt.date]) -> None:
+    """Add what isn't stored yet. Days that get a second copy of a play are listed before it is there."""
+    listed = _repeated_days(kept_path)
+    if not files.table_exists(spark, kept_path):
+        spark.createDataFrame([], "play_date date").write.mode("overwrite").parquet(listed)
+        arrived.write.mode("append").partitionBy("play_date").parquet(kept_path)  # arrived is stored by day
+        return
+    fresh = _not_kept(spark, arrived, kept_path, days)
+    if files.table_exists(spark, listed):
+        fresh.where("_again").select("play_date").distinct().write.mode("append").parquet(listed)
+    fresh.drop("_again").hint("rebalance", "play_date").write.mode("append").partitionBy("play_date").parquet(kept_path)
 
 
 def kept_plays(spark: SparkSession, kept_path: str, days: list[dt.date] | None = None) -> DataFrame:
@@ -99,7 +124,14 @@ def kept_plays(spark: SparkSession, kept_path: str, days: list[dt.date] | None =
     rows = spark.read.parquet(kept_path)
     if days is not None:
         rows = rows.where(F.col("play_date").isin(days))
-    return keep_first(rows, [*PLAY_IDENTITY, "play_date"], [F.col("stream_id").asc()])
+    first = lambda some: keep_first(some, [*PLAY_IDENTITY, "play_date"], [F.col("stream_id").asc()])
+    if not files.table_exists(spark, _repeated_days(kept_path)):  # stored before days were listed
+        return first(rows)
+    repeated = _values(spark.read.schema("play_date date").parquet(_repeated_days(kept_path)), "play_date")
+    if not repeated:
+        return rows
+    listed = F.col("play_date").isNull() | F.col("play_date").isin([d for d in repeated if d])
+    return rows.where(~listed).unionByName(first(rows.where(listed)))
 
 
 def _overwrite_partitions(df: DataFrame, path: str, column: str) -> None:
@@ -212,11 +244,13 @@ def process_play_batch(spark: SparkSession, tables: PlayStreamTables, reports: t
     def process(batch: DataFrame, batch_id: int) -> None:
         session.prepare(spark)
         stage = f"{tables.root}/_incoming/batch={batch_id}"
-        _first_copies(batch).write.mode("overwrite").parquet(stage)
-        arrived = spark.read.parquet(stage)
-        days = _values(arrived, "play_date")
-        fresh = _not_kept(spark, arrived, tables.kept, days)
-        fresh.hint("rebalance", "play_date").write.mode("append").partitionBy("play_date").parquet(tables.kept)
+        # At most one row per day that the batch holds.
+        sizes = dict(batch.groupBy(utc_day("listened_at")).count().collect())
+        days = list(sizes)
+        first = _first_copies(batch, max(sizes.values(), default=0) // DAY_SLICE + 1)
+        first.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("play_date").parquet(stage)
+        arrived = spark.read.schema(first.schema).parquet(stage)
+        _store_fresh(spark, arrived, tables.kept, days)
         # What a batch touches is taken from the batch itself: after a stop at this point its
         # plays are stored already, but no report counts them yet.
         touched = kept_plays(spark, tables.kept, days)

@@ -75,6 +75,33 @@ def test_late_copy_meets_its_original(spark, plays, tmp_path):
     assert sorted(r.stream_id for r in kept.collect()) == sorted(r.stream_id for r in one.collect())
 
 
+def shuffles(df):
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+
+def test_only_days_with_a_second_copy_are_deduplicated_again(spark, plays, tmp_path):
+    some = plays.where("listened_at >= '2024-05-01' AND listened_at < '2024-05-04'")
+    want = dedupe_plays(some)
+    one = want.orderBy("stream_id").limit(1)
+    earlier = one.withColumn("stream_id", F.lit(-1).cast("bigint"))
+    incoming, root = tmp_path / "incoming", str(tmp_path / "out")
+    incoming.mkdir()
+    kept = streams.PlayStreamTables(spark, root).kept
+    for name, rows in (("a", some), ("b", earlier)):
+        rows.coalesce(1).write.parquet(str(tmp_path / name))
+        shutil.copy(next(p for p in (tmp_path / name).iterdir() if p.suffix == ".parquet"), incoming / f"{name}.parquet")
+        streams.run_to_end(streams.start_play_stream(spark, str(incoming), "*.parquet", root, str(tmp_path / "ckpt")))
+        if name == "a":
+            assert shuffles(streams.kept_plays(spark, kept)) == 0
+    got = streams.kept_plays(spark, kept).select(*plays.columns)
+    expected = want.exceptAll(one).unionByName(earlier)
+    assert got.count() == expected.count() and got.exceptAll(expected).isEmpty()
+
+
+def test_sessions_shuffle_plays_once_and_their_parts_once(plays):
+    assert shuffles(listening.sessions_of(plays)) == 2
+
+
 @pytest.mark.parametrize("table, column", [("plays", "listened_at"), ("subscription_events", "event_at")])
 def test_a_batch_reads_only_its_own_days(spark, tmp_path, table, column):
     rows = read_table(spark, data_dir("sf0.001"), table)
