@@ -127,51 +127,35 @@ def sessions_of(p: DataFrame, gap: dt.timedelta = SESSION_GAP) -> DataFrame:
     """Sessions of already deduplicated plays.
 
     A play opens a session when the previous play of the same listener started more than
-    ``gap`` earlier. The previous play is looked up inside (listener, hour) slots; the first
-    play of a slot looks at the last play of the listener's previous active slot, taken from a
-    per-slot summary. Session starts are carried the same way, so no task ever holds more than
-    one listener-hour of plays, however heavy the listener.
+    ``gap`` earlier. Plays are first joined to parts of sessions inside (listener, hour) slots, so
+    no task sorts more than one listener-hour of plays, however heavy the listener. Then only the
+    parts, a few for each active hour, are brought together by listener and joined to sessions.
     """
     gap_us = int(gap.total_seconds() * 1_000_000)
-    p = p.withColumns(
-        {"_slot": F.date_trunc("hour", "listened_at"), "_us": F.unix_micros("listened_at")}
-    )
-    # stream_id breaks ties between plays starting at the same instant, so every window below
-    # sees the same order.
-    in_slot = Window.partitionBy("user_id", "_slot").orderBy("_us", "stream_id")
-    p = p.withColumn("_prev_us", F.lag("_us").over(in_slot))
-
-    # Per listener-slot: the last play time; the previous active slot's last play comes from a
-    # window over these summaries (one row per listener and active hour).
-    slots = p.groupBy("user_id", "_slot").agg(F.max("_us").alias("_last_us"))
-    by_slot = Window.partitionBy("user_id").orderBy("_slot")
-    slots = slots.withColumn("_carry_us", F.lag("_last_us").over(by_slot))
-
-    p = p.join(slots.select("user_id", "_slot", "_carry_us"), ["user_id", "_slot"])
-    prev = F.coalesce(F.col("_prev_us"), F.col("_carry_us"))
-    p = p.withColumn("_opens", prev.isNull() | ((F.col("_us") - prev) > gap_us))
-
-    # Latest session start at or before each play, first within the slot ...
-    upto = in_slot.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    p = p.withColumn(
-        "_start_in_slot", F.max(F.when(F.col("_opens"), F.col("_us"))).over(upto)
-    )
-    # ... then, for plays before the slot's first opening, the last start of earlier slots.
-    starts = p.groupBy("user_id", "_slot").agg(
-        F.max(F.when(F.col("_opens"), F.col("_us"))).alias("_slot_last_start")
-    )
-    earlier = by_slot.rowsBetween(Window.unboundedPreceding, -1)
-    starts = starts.withColumn(
-        "_earlier_start", F.last("_slot_last_start", ignorenulls=True).over(earlier)
-    )
-    p = p.join(starts.select("user_id", "_slot", "_earlier_start"), ["user_id", "_slot"])
-    p = p.withColumn("_session", F.coalesce("_start_in_slot", "_earlier_start"))
-    return p.groupBy("user_id", "_session").agg(
-        F.min("listened_at").alias("session_start"),
-        F.max("listened_at").alias("session_end"),
-        F.count(F.lit(1)).alias("plays"),
-        F.count_distinct("track_id").alias("distinct_tracks"),
-        F.sum(F.coalesce(F.col("duration_ms").cast("bigint"), F.lit(0))).cast("bigint").alias("listened_ms"),
+
+    def numbered(rows: DataFrame, by: list[str], start: str, end: str, name: str) -> DataFrame:
+        """``rows`` with a number that grows where more than ``gap`` lies between the last ``end`` and ``start``."""
+        order = Window.partitionBy(*by).orderBy(start)
+        silence = F.unix_micros(start) - F.unix_micros(F.lag(end).over(order))
+        opened = rows.withColumn("_opens", (silence > gap_us).cast("int"))
+        return opened.withColumn(name, F.coalesce(F.sum("_opens").over(order.rowsBetween(Window.unboundedPreceding, 0)), F.lit(0)))
+
+    p = p.where("user_id IS NOT NULL AND listened_at IS NOT NULL").select(
+        "user_id", F.date_trunc("hour", "listened_at").alias("_slot"), "listened_at", "track_id", "duration_ms")
+    parts = numbered(p, ["user_id", "_slot"], "listened_at", "listened_at", "_part").groupBy("user_id", "_slot", "_part").agg(
+        F.min("listened_at").alias("_start"), F.max("listened_at").alias("_end"), F.count(F.lit(1)).alias("_plays"),
+        F.collect_set("track_id").alias("_tracks"),
+        F.sum(F.coalesce(F.col("duration_ms").cast("bigint"), F.lit(0))).alias("_ms"))
+    # A row for each track of a part; the part's sums are taken from its first row.
+    tracks = numbered(parts, ["user_id"], "_start", "_end", "_session").select(
+        "user_id", "_session", "_start", "_end", "_plays", "_ms", F.posexplode_outer("_tracks").alias("_at", "_track"))
+    once = lambda column: F.sum(F.when(F.coalesce("_at", F.lit(0)) == 0, F.col(column)).otherwise(0)).cast("bigint")
+    return tracks.groupBy("user_id", "_session").agg(
+        F.min("_start").alias("session_start"),
+        F.max("_end").alias("session_end"),
+        once("_plays").alias("plays"),
+        F.count_distinct("_track").alias("distinct_tracks"),
+        once("_ms").alias("listened_ms"),
     ).drop("_session")
 
 
