@@ -413,19 +413,17 @@ def artist_dau_mau(fact: DataFrame, artist_dim: DataFrame) -> DataFrame:
     Every play of ``fact`` counts, under whichever version of its artist; only the name is that
     of the current version.
     """
-    triples = _user_artist_days(fact)
-    daily = triples.groupBy("date_id", "artist_id").agg(
-        F.count(F.lit(1)).alias("dau"),
-        (F.sum("ms").cast("double") / 3_600_000.0).alias("listening_hours"),
-    )
-    month_key = (F.col("date_id") / 100).cast("int")
-    monthly = (
-        triples.select(month_key.alias("_month"), "artist_id", "user_id")
-        .groupBy("_month", "artist_id")
-        .agg(F.count_distinct("user_id").alias("mau"))
-    )
-    joined = daily.withColumn("_month", month_key).join(monthly, ["_month", "artist_id"])
-    return joined.join(_current_names(artist_dim), "artist_id", "left").select(
+    # The days on which a listener heard an artist in a month are the bits of one number. So a listener
+    # is shuffled once a month, not once a day, and the same rows give both counts.
+    listeners = fact.groupBy((F.col("date_id") / 100).cast("int").alias("month_id"), "artist_id", "user_id").agg(
+        F.expr("bit_or(shiftleft(1L, date_id % 100))").alias("days"))
+    per_day = F.array(*(F.count_if(F.getbit("days", F.lit(day)) == 1) for day in range(32)))
+    monthly = listeners.groupBy("month_id", "artist_id").agg(F.count("user_id").alias("mau"), per_day.alias("dau"))
+    counts = monthly.select("month_id", "artist_id", "mau", F.posexplode("dau").alias("day", "dau")).where("dau > 0")
+    hours = fact.groupBy("date_id", "artist_id").agg(
+        (F.sum(F.col("duration_ms").cast("bigint")).cast("double") / 3_600_000.0).alias("listening_hours"))
+    counted = counts.withColumn("date_id", F.col("month_id") * 100 + F.col("day")).join(hours, ["date_id", "artist_id"])
+    return counted.join(_current_names(artist_dim), "artist_id", "left").select(
         "date_id", "artist_id", "artist_name", "dau", "listening_hours", "mau",
         percent("dau", "mau").alias("dau_mau_ratio"),
     )

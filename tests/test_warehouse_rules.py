@@ -278,3 +278,15 @@ def test_reports_spread_the_plays_of_a_popular_artist(spark):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     assert re.search(r"hashpartitioning\(date_id#\d+, artist_id#\d+, user_id#", plan)
+
+
+def test_listeners_are_shuffled_once_a_month_for_both_counts(spark):
+    rows = [(20240101, "a", "u", 1), (20240101, "a", "u", 2), (20240102, "a", "u", None), (20240102, "a", "v", 4), (20240102, "a", None, 5), (20240201, "a", "v", 6), (20240201, "b", None, 7)]
+    fact = spark.createDataFrame(rows, "date_id int, artist_id string, user_id string, duration_ms int")
+    names = spark.createDataFrame([("a", "A", True), ("b", "B", True)], "artist_id string, artist_name string, is_current boolean")
+    mart = wh.artist_dau_mau(fact, names)
+    got = {(r.date_id, r.artist_id): (r.dau, r.mau) for r in mart.collect()}
+    assert got == {(20240101, "a"): (1, 2), (20240102, "a"): (3, 2), (20240201, "a"): (1, 1), (20240201, "b"): (1, 0)}
+    shuffles = re.findall(r"hashpartitioning\((.*)\)", mart._jdf.queryExecution().executedPlan().toString())
+    by_listener = {keys for keys in shuffles if "user_id" in keys}
+    assert len(by_listener) == 1 and "date_id" not in by_listener.pop()
