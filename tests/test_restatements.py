@@ -46,6 +46,9 @@ def test_mart_equals_a_full_build_and_changes_are_listed_once(spark, tmp_path, m
     assert wh.catch_up_late_plays(spark, t.plays, t.subscription_events, root, *period).isEmpty()
     assert wh.latest_dau_mau_changes(spark, root).isEmpty()
     assert stored().exceptAll(full).isEmpty() and stored().count() == len(new)
+    with monkeypatch.context() as patched:  # nothing is late, so no mart is built again
+        patched.setattr(wh, "store_marts", stop)
+        assert wh.catch_up_late_plays(spark, t.plays, t.subscription_events, root, *period).isEmpty()
 
     one = late.select("user_id").limit(1).collect()[0].user_id
     erasure.erase_listeners(spark, root, spark.createDataFrame([(one,)], "user_id string"), "request", *period)
