@@ -18,6 +18,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cadenza import session
 from cadenza.functions.text import missing_to_null, parse_flag, parse_number, strip_space
 from cadenza.operators.dedup import dedupe_plays, keep_first
 from cadenza.plans.listening import latest_tracks
@@ -157,9 +158,8 @@ def churn_examples(plays: DataFrame, subscription_events: DataFrame) -> DataFram
     """Population with features from plays and events before S + 30 days only."""
     pop = churn_population(subscription_events)
     cutoff = F.col("S") + F.expr("INTERVAL 30 DAYS")
-    p = dedupe_plays(plays).join(pop.select("user_id", "S"), "user_id").where(
-        F.col("listened_at") < cutoff
-    )
+    # Copies of a play share listener and time, so only plays that count need be compared.
+    p = dedupe_plays(plays.join(pop.select("user_id", "S"), "user_id").where(F.col("listened_at") < cutoff))
     play_feats = p.groupBy("user_id").agg(
         F.count_if(F.col("listened_at") < F.col("S")).alias("plays_before"),
         F.count_if(F.col("listened_at") >= F.col("S")).alias("plays_first_month"),
@@ -194,7 +194,11 @@ def churn_examples(plays: DataFrame, subscription_events: DataFrame) -> DataFram
 
 def churn_model(plays: DataFrame, subscription_events: DataFrame) -> DataFrame:
     """Cancel probability of held-out population users (user_id ending in 0-3)."""
-    ex = churn_examples(plays, subscription_events)
+    # Training reads the examples several times, so they are stored: the play log is read once.
+    spark = plays.sparkSession
+    path = session.run_folder(session.checkpoint_root(spark), "churn_examples")
+    churn_examples(plays, subscription_events).write.parquet(path)
+    ex = spark.read.parquet(path)
     held = F.substring("user_id", -1, 1).isin("0", "1", "2", "3")
     imputer, assembler = _imputed_features(CHURN_FEATURES)
     forest = RandomForestClassifier(
@@ -241,7 +245,6 @@ def track_audio_clusters(track_meta: DataFrame, k: int = 8) -> DataFrame:
 
 
 def _tables(spark, folder):
-    from cadenza import session
     from cadenza.sources.raw import RawTables
 
     session.prepare(spark)

@@ -53,3 +53,23 @@ def test_audio_clusters_cover_complete_tracks(spark):
     assert out.count() == complete.count()
     assert out.select("cluster").distinct().count() <= 6
     assert out.where("distance < 0").isEmpty()
+
+
+def test_churn_examples_are_made_once(spark):
+    # Made-up listeners: each starts premium in January 2024, and every third one cancels in April.
+    users = spark.range(60).select(F.format_string("u%03d", "id").alias("user_id"), F.col("id").alias("n"))
+    event = lambda rows, kind, at: rows.select("user_id", F.lit(kind).alias("event_type"), F.lit(at).cast("timestamp").alias("event_at"), F.lit("premium").alias("plan_type"))
+    events = event(users, "premium_start", "2024-01-10").unionByName(event(users, "trial_start", "2024-01-05")).unionByName(event(users.where("n % 3 = 0"), "premium_cancel", "2024-04-01"))
+    read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    plays = users.select(
+        F.col("n").alias("stream_id"), "user_id", F.lit("t").alias("track_id"), F.lit("a").alias("artist_id"),
+        F.lit("2024-01-12").cast("timestamp").alias("listened_at"), F.lit(1000).alias("duration_ms"), F.lit(True).alias("completed"))
+    predicted = models.churn_model(plays.mapInPandas(count, plays.schema), events)
+    assert predicted.count() == 24
+    assert read.value == 60
