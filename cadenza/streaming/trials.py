@@ -38,9 +38,11 @@ def _watch(known_until_us: int):
         trial, premiums, alerted, changes = state.get if state.exists else (None, [], None, 0)
         premiums = set(premiums)
         for rows in batches:  # none when the timer has run out
-            trials = rows.loc[rows.event_type == "trial_start", "event_us"].tolist()
+            # A user has few events. Plain lists take far less time than selecting rows of such small tables.
+            events = list(zip(rows["event_type"].tolist(), rows["event_us"].tolist()))
+            trials = [at for kind, at in events if kind == "trial_start"]
             trial = min(trials + [trial] if trial is not None else trials, default=None)
-            premiums.update(rows.loc[rows.event_type == "premium_start", "event_us"].tolist())
+            premiums.update(at for kind, at in events if kind == "premium_start")
         if trial is None and not premiums:
             return
         now = max(state.getCurrentWatermarkMs() * 1000, known_until_us)
