@@ -244,17 +244,19 @@ def dropped_plays(plays: DataFrame, dims: Dimensions, start: dt.date, end: dt.da
     tracks = dims.tracks.select("track_id").withColumn("_t", F.lit(True))
     artists = dims.artists.where("is_current").select("artist_id").withColumn("_a", F.lit(True))
     in_range = timestamp_range_filter("listened_at", start, end)
-    tagged = plays.join(tracks, "track_id", "left").join(artists, "artist_id", "left")
+    # Plays are counted first, so that a track and artist are looked up once, not once a play.
+    counted = plays.groupBy("track_id", "artist_id", in_range.alias("_in_range")).agg(F.count(F.lit(1)).alias("plays"))
+    tagged = counted.join(tracks, "track_id", "left").join(artists, "artist_id", "left")
     reason = (
-        F.when(~in_range, F.lit("outside_load_range"))
+        F.when(~F.col("_in_range"), F.lit("outside_load_range"))
         .when(F.col("_t").isNull(), F.lit("unknown_track"))
         .when(F.col("_a").isNull(), F.lit("unknown_artist"))
     )
     return (
-        tagged.select(reason.alias("reason"))
+        tagged.select(reason.alias("reason"), "plays")
         .where(F.col("reason").isNotNull())
         .groupBy("reason")
-        .agg(F.count(F.lit(1)).alias("plays"))
+        .agg(F.sum("plays").alias("plays"))
     )
 
 

@@ -290,3 +290,14 @@ def test_listeners_are_shuffled_once_a_month_for_both_counts(spark):
     shuffles = re.findall(r"hashpartitioning\((.*)\)", mart._jdf.queryExecution().executedPlan().toString())
     by_listener = {keys for keys in shuffles if "user_id" in keys}
     assert len(by_listener) == 1 and "date_id" not in by_listener.pop()
+
+
+def test_dropped_plays_are_counted_before_tracks_are_looked_up(spark):
+    day = dt.datetime(2024, 5, 1, tzinfo=dt.timezone.utc)
+    rows = [("t1", "a1", day), ("t2", "a1", day), ("t2", "a1", day), ("t1", "a2", day), (None, "a1", day), ("t2", "a2", None), ("t1", "a1", dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc))]
+    plays = spark.createDataFrame(rows, "track_id string, artist_id string, listened_at timestamp")
+    dims = wh.Dimensions(spark.createDataFrame([("a1", True)], "artist_id string, is_current boolean"), spark.createDataFrame([("t1",)], "track_id string"), plays)
+    dropped = wh.dropped_plays(plays, dims, D(2024, 1, 1), D(2024, 12, 31))
+    assert {r.reason: r.plays for r in dropped.collect()} == {"unknown_track": 4, "unknown_artist": 1, "outside_load_range": 1}
+    plan = dropped._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Aggregate") == 2
