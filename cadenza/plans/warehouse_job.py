@@ -41,8 +41,13 @@ def qualifying_plays(
     Artists are looked up before tracks. Plays joined by artist last would stay dealt out by artist for
     the reports that group by artist, and one task would hold all plays of a very popular one.
     """
+    p = plays.join(snapshots.select("artist_id").distinct(), "artist_id", "left_semi")
+    return _of_known_tracks(p, track_meta, start, end)
+
+
+def _of_known_tracks(plays: DataFrame, track_meta: DataFrame, start: dt.date = PERIOD_START, end: dt.date = PERIOD_END) -> DataFrame:
+    """Fact rows (natural ids) of the plays of known tracks in ``start``..``end``."""
     p = plays.where(timestamp_range_filter("listened_at", start, end))
-    p = p.join(snapshots.select("artist_id").distinct(), "artist_id", "left_semi")
     p = p.join(track_meta.select("track_id").distinct(), "track_id", "left_semi")
     return p.select(date_id(utc_day("listened_at")).alias("date_id"), *wh.FACT_COLUMNS[1:])
 
@@ -225,9 +230,10 @@ def artist_dau_mau_all_versions(spark: SparkSession, folder: str) -> DataFrame:
     """
     t = _tables(spark, folder)
     history = _history(t)
-    began = history.groupBy("artist_id").agg(date_id(F.min("valid_from")).alias("began"))
-    covered = fact_plays(t).join(began, "artist_id").where("date_id >= began").drop("began")
-    return wh.artist_dau_mau(covered, history)
+    began = history.groupBy(F.col("artist_id").alias("known_artist")).agg(F.min("valid_from").alias("began"))
+    # As in qualifying_plays, artists are looked up before tracks.
+    covered = t.plays.join(began, (F.col("artist_id") == F.col("known_artist")) & (utc_day("listened_at") >= F.col("began")), "left_semi")
+    return wh.artist_dau_mau(_of_known_tracks(covered, t.track_meta), history)
 
 
 def retention_by_plan(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,7 +13,7 @@ from cadenza.operators.keys import assign_keys
 from cadenza.plans import subscriptions as subs
 from cadenza.plans import warehouse as wh
 from cadenza.plans import warehouse_job
-from cadenza.sources.raw import ARTIST_SNAPSHOTS, read_table
+from cadenza.sources.raw import ARTIST_SNAPSHOTS, SCHEMAS, read_table
 
 from .conftest import data_dir
 
@@ -301,3 +301,23 @@ def test_dropped_plays_are_counted_before_tracks_are_looked_up(spark):
     assert {r.reason: r.plays for r in dropped.collect()} == {"unknown_track": 4, "unknown_artist": 1, "outside_load_range": 1}
     plan = dropped._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("Aggregate") == 2
+
+
+def test_all_versions_mart_spreads_the_listeners_of_a_popular_artist(spark, tmp_path):
+    at = dt.datetime(2024, 5, 1, tzinfo=dt.timezone.utc)
+    artist = snapshots(spark, [("a", "A", 1, 1, D(2024, 1, 1))])
+    rows = {
+        "plays": [(i, f"u{i}", "t", "a", at, 1000, True, None, None, None, at) for i in range(20)],
+        "track_meta": [("t", "a", *[None] * 10)],
+    }
+    for name, values in rows.items():
+        spark.createDataFrame(values, SCHEMAS[name]).write.parquet(str(tmp_path / f"{name}.parquet"))
+    artist.write.parquet(str(tmp_path / "artist_snapshots.parquet"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        mart = warehouse_job.artist_dau_mau_all_versions(spark, str(tmp_path))
+        plan = mart._jdf.queryExecution().executedPlan().toString()
+        assert [(r.dau, r.mau) for r in mart.collect()] == [(20, 20)]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert re.search(r"hashpartitioning\(\w+#\d+, artist_id#\d+, user_id#", plan)
